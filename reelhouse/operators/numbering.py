@@ -112,3 +112,22 @@ def number_by_rounds(df: DataFrame, round_col: str, key_col: str, out_col: str,
         .withColumn(out_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
         .drop("_b", "_off")
     )
+
+
+def global_rank(df: DataFrame, order_cols: Sequence[Column | str], bucket: Column, out_col: str) -> DataFrame:
+    """Add ``out_col`` = ``row_number()`` over the whole DataFrame by ``order_cols``.
+
+    ``bucket`` is a non-negative integral column that never decreases along
+    the order (for example the minute of the first sort key); bucket sizes
+    are counted, their running sum is two-level, and each bucket is numbered
+    in its own window partition.
+    """
+    d = df.withColumn("_gb", bucket.cast("long"))
+    counts = d.groupBy("_gb").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = exclusive_prefix_sum(counts, "_gb", "_n", "_off").select("_gb", "_off")
+    inside = Window.partitionBy("_gb").orderBy(*_cols(order_cols))
+    return (
+        d.join(offsets, "_gb")
+        .withColumn(out_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
+        .drop("_gb", "_off")
+    )

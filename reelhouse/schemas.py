@@ -143,9 +143,11 @@ SIDECAR_JSON = T.StructType([
     T.StructField("uploader", T.StringType()),
     T.StructField("uploader_id", T.StringType()),
     T.StructField("duration", T.DoubleType()),
-    T.StructField("width", T.LongType()),
-    T.StructField("height", T.LongType()),
-    T.StructField("view_count", T.LongType()),
+    # Numbers are read as doubles so that a value written as 1080.0 does not
+    # mark the whole record unreadable; they are cast to integers later.
+    T.StructField("width", T.DoubleType()),
+    T.StructField("height", T.DoubleType()),
+    T.StructField("view_count", T.DoubleType()),
     T.StructField("description", T.StringType()),
     T.StructField("upload_date", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
