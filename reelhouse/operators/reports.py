@@ -185,6 +185,20 @@ def storage_usage(files: DataFrame) -> DataFrame:
     )
 
 
+def _checked_files(videos: DataFrame, files: DataFrame) -> DataFrame:
+    items = videos.where((F.col("is_physical") == 1)
+                         & (F.col("rel_path").isNull() | (F.col("rel_path") != "")))
+    listed = files.select(F.col("rel_path").alias("_p")).distinct().withColumn("_hit", F.lit(True))
+    checked = items.select("id", "rel_path").join(listed, F.col("rel_path") == F.col("_p"), "left")
+    return checked.select("id", "rel_path", F.coalesce("_hit", F.lit(False)).alias("found"))
+
+
+def file_totals(videos: DataFrame, files: DataFrame) -> DataFrame:
+    """One row: physical items found and missing in the media listing."""
+    return _checked_files(videos, files).agg(_count_if(F.col("found")).alias("found_total"),
+                                              _count_if(~F.col("found")).alias("missing_total"))
+
+
 def reconcile_files(videos: DataFrame, files: DataFrame) -> DataFrame:
     """Every physical item (non-empty path) marked found or missing in the listing.
 
@@ -192,11 +206,5 @@ def reconcile_files(videos: DataFrame, files: DataFrame) -> DataFrame:
     tables); the totals come from a one-row aggregate broadcast back to the
     rows instead of a window over all rows.
     """
-    items = videos.where((F.col("is_physical") == 1)
-                         & (F.col("rel_path").isNull() | (F.col("rel_path") != "")))
-    listed = files.select(F.col("rel_path").alias("_p")).distinct().withColumn("_hit", F.lit(True))
-    checked = items.select("id", "rel_path").join(listed, F.col("rel_path") == F.col("_p"), "left")
-    checked = checked.select("id", "rel_path", F.coalesce("_hit", F.lit(False)).alias("found"))
-    totals = checked.agg(_count_if(F.col("found")).alias("found_total"),
-                         _count_if(~F.col("found")).alias("missing_total"))
-    return checked.crossJoin(F.broadcast(totals))
+    checked = _checked_files(videos, files)
+    return checked.crossJoin(F.broadcast(file_totals(videos, files)))
