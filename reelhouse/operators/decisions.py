@@ -60,14 +60,31 @@ def decision_effects(decisions: DataFrame) -> DataFrame:
     use = _is_use()
     return d.groupBy("id").agg(
         F.max_by(rating, F.when(rating.isNotNull(), F.col("seq"))).alias("rating"),
+        F.max(F.when(rating.isNotNull(), F.col("seq"))).alias("rating_seq"),
         F.count_if(F.col("action") == "toggle_mode1").alias("toggles1"),
         F.count_if(F.col("action") == "toggle_mode2").alias("toggles2"),
         F.count_if(use).alias("uses"),
         F.max_by(F.when(use, F.col("ts")), F.when(use, F.col("seq"))).alias("last_use_ts"),
+        F.max(F.when(use, F.col("seq"))).alias("last_use_seq"),
         F.bool_or(F.col("action").isin(*ROTATIONS)).alias("rotated"),
     )
 
 
+def merge_effects(effects: DataFrame) -> DataFrame:
+    """Combine several partial ``decision_effects`` rows per id into one
+    (ratings and last uses by ``seq``, counts summed)."""
+    return effects.groupBy("id").agg(
+        F.max_by("rating", "rating_seq").alias("rating"),
+        F.max("rating_seq").alias("rating_seq"),
+        F.sum("toggles1").alias("toggles1"),
+        F.sum("toggles2").alias("toggles2"),
+        F.sum("uses").alias("uses"),
+        F.max_by("last_use_ts", "last_use_seq").alias("last_use_ts"),
+        F.max("last_use_seq").alias("last_use_seq"),
+        F.bool_or("rotated").alias("rotated"),
+    )
+
+
 def _toggled(flag: str, count: str) -> Column:
     """A flag after ``count`` flips: 1 -> 0 -> 1 ..., with NULL or 0 -> 1 first."""
     was_on = F.coalesce(F.col(flag) == 1, F.lit(False))
@@ -129,8 +146,17 @@ def confirmed_blocks(decisions: DataFrame, videos: DataFrame) -> DataFrame:
     Presses are numbered per session by ``seq`` without reset between items.
     A long session is split into seq ranges for the numbering.
     """
-    blocks = distinct_decisions(decisions).where(F.col("action") == "block") \
+    return confirm_presses(block_presses(decisions), videos)
+
+
+def block_presses(decisions: DataFrame) -> DataFrame:
+    """All block presses: ``seq, session_id, id, queue``."""
+    return distinct_decisions(decisions).where(F.col("action") == "block") \
         .select("seq", "session_id", "id", "queue")
+
+
+def confirm_presses(blocks: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every second press of each session (by ``seq``), with the shown item's account."""
     numbered = rank_within(blocks, ["session_id"], ["seq"], [F.floor(F.col("seq") / SEQ_BUCKET)], "n")
     confirmed = numbered.where((F.col("n") % 2) == 0).drop("n")
     owners = videos.select(F.col("id").alias("_vid"), F.col("account"))
@@ -147,25 +173,40 @@ def queue_positions(presort_queue: DataFrame, playlist_queue: DataFrame) -> Data
     return pre.unionByName(pl)
 
 
-def advance_cursors(decisions: DataFrame, presort_queue: DataFrame, playlist_queue: DataFrame,
-                    videos: DataFrame) -> DataFrame:
-    """Per queue, the resume cursor: the position of the last advancing
-    decision (by ``seq``) whose item is in that queue, plus 1; else 1."""
-    d = distinct_decisions(decisions)
+def advancing_moves(decisions: DataFrame) -> DataFrame:
+    """Advancing decisions other than block presses: ``seq, queue, id``."""
     advancing = F.lit(False)
     for queue, actions in ADVANCING.items():
         advancing = advancing | ((F.col("queue") == queue) & F.col("action").isin(*actions))
-    moves = d.where(advancing).select("seq", "queue", "id")
-    moves = moves.unionByName(confirmed_blocks(decisions, videos).select("seq", "queue", "id"))
+    return distinct_decisions(decisions).where(advancing).select("seq", "queue", "id")
+
+
+def last_positions(moves: DataFrame, presort_queue: DataFrame, playlist_queue: DataFrame) -> DataFrame:
+    """Per queue, the position of the move with the highest ``seq`` whose
+    item is in that queue: ``queue, seq, pos``."""
     positions = queue_positions(presort_queue, playlist_queue).withColumnRenamed("queue", "_pq")
     placed = moves.join(positions, (F.col("queue") == F.col("_pq")) & (F.col("id") == F.col("video_id")))
-    last = placed.groupBy("queue").agg(F.max_by(F.col("pos"), F.col("seq")).alias("_p"))
-    spark = decisions.sparkSession
+    return placed.groupBy("queue").agg(
+        F.max("seq").alias("seq"), F.max_by(F.col("pos"), F.col("seq")).alias("pos"))
+
+
+def cursors_from(last: DataFrame, spark) -> DataFrame:
+    """Both queues' cursors from their last positions (1 when none)."""
     both = spark.createDataFrame([(q,) for q in QUEUES], "queue string")
-    return both.join(F.broadcast(last), "queue", "left").select(
+    best = last.groupBy("queue").agg(F.max_by("pos", "seq").alias("_p"))
+    return both.join(F.broadcast(best), "queue", "left").select(
         "queue", F.coalesce(F.col("_p") + 1, F.lit(1)).cast("long").alias("cursor"))
 
 
+def advance_cursors(decisions: DataFrame, presort_queue: DataFrame, playlist_queue: DataFrame,
+                    videos: DataFrame) -> DataFrame:
+    """Per queue, the resume cursor: the position of the last advancing
+    decision (by ``seq``) whose item is in that queue, plus 1; else 1."""
+    moves = advancing_moves(decisions).unionByName(
+        confirmed_blocks(decisions, videos).select("seq", "queue", "id"))
+    return cursors_from(last_positions(moves, presort_queue, playlist_queue), decisions.sparkSession)
+
+
 def block_accounts(accounts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Accounts with every account named by ``blocks.account`` set to
     ``is_valid = 0`` (names match ignoring case and trailing spaces)."""

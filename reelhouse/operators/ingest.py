@@ -119,10 +119,19 @@ def upsert_videos(videos: DataFrame, records: DataFrame, backfill: bool = True)
     New ids: one row each, numbered after ``max(videos.id)`` in the order of
     their first records, as pending, physical items.
     """
-    per_item = first_and_last(records, "video_id")
+    return merge_items(videos, first_and_last(records, "video_id"), backfill)
+
+
+def merge_items(videos: DataFrame, per_item: DataFrame, backfill: bool = True) -> DataFrame:
+    """Merge per-item ``first``/``last`` records (``first_and_last``) into the catalog.
+
+    When ``per_item`` has a ``new_id`` column (ids given at first sight by a
+    stream), new rows take it; otherwise they are numbered after
+    ``max(videos.id)`` by first record.
+    """
     known_ids = videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
     fresh = per_item.join(known_ids, F.col("video_id") == F.col("_kv"), "left_anti")
-    matched = per_item.withColumnRenamed("video_id", "_mv")
+    matched = per_item.select(F.col("video_id").alias("_mv"), "first", "last")
 
     # Updates of known rows.
     joined = videos.join(matched, F.col("video_id") == F.col("_mv"), "left")
@@ -148,14 +157,18 @@ def upsert_videos(videos: DataFrame, records: DataFrame, backfill: bool = True)
             cols.append(F.col(f.name))
     updated = joined.select(*cols)
 
-    # New rows, numbered by first record.
-    base = videos.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    first_ts = F.col("first.modified_at")
-    ranked = global_rank(
-        fresh, [first_ts, F.col("first.file_path"), F.col("first.body")], _arrival_bucket(first_ts), "_rank")
+    # New rows, numbered by first record unless ids are given.
+    if "new_id" in per_item.columns:
+        ranked = fresh.withColumn("_new_id", F.col("new_id"))
+    else:
+        base = videos.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+        first_ts = F.col("first.modified_at")
+        ranked = global_rank(
+            fresh, [first_ts, F.col("first.file_path"), F.col("first.body")], _arrival_bucket(first_ts), "_rank")
+        ranked = ranked.crossJoin(F.broadcast(base)).withColumn("_new_id", F.col("_base") + F.col("_rank"))
     zero = F.lit(0).cast("tinyint")
-    new_rows = ranked.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + F.col("_rank")).alias("id"),
+    new_rows = ranked.select(
+        F.col("_new_id").alias("id"),
         F.lit(1).cast("tinyint").alias("init_ytdlp"),
         whole_seconds(F.col("last.modified_at")).alias("id_zeitpunkt_ytdlp"),
         F.col("video_id"),

@@ -36,11 +36,12 @@ def rating_outcomes(ratings: DataFrame) -> DataFrame:
 
 
 def rating_effects(ratings: DataFrame) -> DataFrame:
-    """Per rated external id: the last valid rating and the first valid one
-    (``first_seq``, ``first_account``, ``first_ts``)."""
+    """Per rated external id: the last valid rating (``rating``, ``last_seq``)
+    and the first valid one (struct ``first``: ``seq, account, ts``)."""
     valid = distinct_ratings(ratings).where(F.col("rating").isin(*VALID) & F.col("video_id").isNotNull())
     return valid.groupBy("video_id").agg(
         F.max_by("rating", "seq").alias("rating"),
+        F.max("seq").alias("last_seq"),
         F.min_by(F.struct("seq", "account", "ts"), F.col("seq")).alias("first"))
 
 
@@ -52,18 +53,31 @@ def apply_ratings(videos: DataFrame, ratings: DataFrame) -> DataFrame:
     ``max(videos.id)`` in the order of their first valid rating.  Applying
     the same log twice gives the same table.
     """
-    effects = rating_effects(ratings)
+    return merge_rating_effects(videos, rating_effects(ratings))
+
+
+def merge_rating_effects(videos: DataFrame, effects: DataFrame) -> DataFrame:
+    """Apply per-id rating effects (``rating_effects``) to the catalog.
+
+    When ``effects`` has a ``new_id`` column (ids given at first sight by a
+    stream), stubs take it; otherwise they are numbered after
+    ``max(videos.id)`` by first valid rating.
+    """
     hits = effects.select(F.col("video_id").alias("_rv"), F.col("rating").alias("_rating"))
     known = videos.join(hits, F.col("video_id") == F.col("_rv"), "left")
     updated = known.withColumn("status", F.coalesce(F.col("_rating"), F.col("status"))) \
         .select(*videos.columns)
     known_ids = videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
     fresh = effects.join(known_ids, F.col("video_id") == F.col("_kv"), "left_anti")
-    ranked = global_rank(fresh, [F.col("first.seq")], F.floor(F.col("first.seq") / SEQ_BUCKET), "_rank")
-    base = videos.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    if "new_id" in effects.columns:
+        ranked = fresh
+    else:
+        ranked = global_rank(fresh, [F.col("first.seq")], F.floor(F.col("first.seq") / SEQ_BUCKET), "_rank")
+        base = videos.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+        ranked = ranked.crossJoin(F.broadcast(base)).withColumn("new_id", F.col("_base") + F.col("_rank"))
     zero = F.lit(0)
     values = {
-        "id": F.col("_base") + F.col("_rank"),
+        "id": F.col("new_id"),
         "init_ytdlp": F.lit(1),
         "video_id": F.col("video_id"),
         "duration": zero, "width": zero, "height": zero, "view_count": zero,
@@ -73,6 +87,6 @@ def apply_ratings(videos: DataFrame, ratings: DataFrame) -> DataFrame:
         "mode1": zero, "mode2": zero, "is_transformed": zero, "used_count": zero,
         "is_valid": zero, "is_physical": zero,
     }
-    stubs = ranked.crossJoin(F.broadcast(base)).select(*[
+    stubs = ranked.select(*[
         values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.VIDEOS.fields])
     return updated.unionByName(stubs)
