@@ -15,6 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it back.
+
+    The numbering helpers read their input several times (counts, offsets,
+    rows); without this, every read would recompute the input's joins and
+    windows, because the branches prune different columns and Spark cannot
+    reuse their shuffles.
+    """
+    from reelhouse.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Rounds per block in the two-level running sum: the top level has one row per
 # block, each block's running sum is one window partition of this many rows.
 PREFIX_BLOCK = 4096

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import order_key
 from reelhouse.operators.accounts import attach_accounts
-from reelhouse.operators.numbering import number_by_rounds, rank_within
+from reelhouse.operators.numbering import materialize, number_by_rounds, rank_within
 
 # Statuses a playlist can draw from, each with the setting that switches it on.
 STATUS_SWITCHES = {
@@ -135,7 +135,7 @@ def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfi
     else:
         ranked = rank_within(items, ["account_id"], ["id"], [F.floor(F.col("id") / ID_BUCKET)], "round")
         ranked = ranked.where(F.col("round") <= cap)
-    keyed = ranked.withColumn("order_key", order_key(seed, "username"))
+    keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "sort_order", tiebreak=["account_id"])
     return numbered.select(
         F.col("id").alias("video_id"), "account_id", "username", "rel_path", "sort_order"
@@ -166,7 +166,7 @@ def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: D
         ranked = ranked.where(F.col("round") <= F.lit(max_cap))
     cap = F.coalesce(F.col("cfg_max_per_acc"), F.lit(UNCAPPED_PER_ACCOUNT))
     ranked = ranked.where(F.col("round") <= cap)
-    keyed = ranked.withColumn("order_key", order_key(seed, "username"))
+    keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "sort_order",
                                 tiebreak=["account_id"], partition_cols=["cfg_id"])
     return numbered.select(
@@ -186,13 +186,13 @@ def build_review_queue(videos: DataFrame, accounts: DataFrame, seed: int = 0) ->
     Returns ``video_id`` and a gapless ``queue_pos`` from 1.
     """
     items = videos.where((F.col("status") == "pending") & (F.col("is_physical") == 1))
-    items = _active_items(items.select("id", "account", "id_zeitpunkt_ytdlp"), accounts)
+    items = materialize(_active_items(items.select("id", "account", "id_zeitpunkt_ytdlp"), accounts))
     ts = F.col("id_zeitpunkt_ytdlp")
     ranked = rank_within(
         items, ["account_id"], [ts.asc_nulls_first(), F.col("id")],
         [ts.isNotNull(), F.to_date(ts), F.when(ts.isNull(), F.floor(F.col("id") / ID_BUCKET))],
         "round",
     )
-    keyed = ranked.withColumn("order_key", order_key(seed, "username"))
+    keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "queue_pos", tiebreak=["account_id"])
     return numbered.select(F.col("id").alias("video_id"), "queue_pos")

@@ -20,16 +20,35 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``location`` with its declared column types."""
-    schema = schemas.TABLES[name]
-    raw = spark.read.parquet(table_path(location, name))
-    present = set(raw.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols)
+# Typed readers per session and path.  Stored tables are never rewritten in
+# place (jobs write to fresh locations), so a reader can be reused; this saves
+# the file listing and analysis of the casts on every query.
+_READERS: dict[tuple[int, str, str], DataFrame] = {}
+
+
+def read_table(spark: SparkSession, location: str, name: str, kind: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``location`` with the declared column types of
+    table ``kind`` (``name`` itself by default)."""
+    kind = kind or name
+    path = table_path(location, name)
+    key = (id(spark), path, kind)
+    cached = _READERS.get(key)
+    if cached is not None and cached.sparkSession is spark:
+        return cached
+    schema = schemas.TABLES[kind]
+    raw = spark.read.parquet(path)
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if f.name not in stored:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif stored[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    typed = raw.select(*cols)
+    _READERS[key] = typed
+    return typed
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
