@@ -3,9 +3,9 @@
 Sidecar records link an uploader name (compared ignoring case and trailing
 spaces) with an uploader id.  Links are transitive, so renamed handles end up
 in one group.  Groups are found with iterative minimum-label propagation over
-the de-duplicated link table; the lineage is cut after every round with a
-reliable checkpoint, so a long chain neither grows the plan nor depends on
-recomputing earlier rounds.
+the de-duplicated link table (parsed once and checkpointed); the labels are
+cut after every round with a reliable checkpoint, so a long chain neither
+grows the plan nor recomputes earlier rounds.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.numbering import materialize
+
 # Node labels carry their kind as a one-character prefix so that the
 # smallest label of a group is its smallest uploader name when it has one.
 UPLOADER, UPLOADER_ID = "0", "1"
@@ -24,7 +26,7 @@ def alias_links(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     upid = F.col("j.uploader_id")
     up_node = F.when(up.isNotNull() & (up != ""), F.concat(F.lit(UPLOADER), F.lower(F.rtrim(up))))
     id_node = F.when(upid.isNotNull() & (upid != ""), F.concat(F.lit(UPLOADER_ID), upid))
-    pairs = parsed.select(up_node.alias("a"), id_node.alias("b")).distinct()
+    pairs = materialize(parsed.select(up_node.alias("a"), id_node.alias("b")).distinct())
     nodes = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
     edges = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -40,14 +42,15 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = materialize(nodes.select("node", F.col("node").alias("label")))
     while True:
-        sent = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = merged.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = merged
-        if changed == 0:
+        sent = und.join(labels, und["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old"))
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        merged = materialize(own.unionByName(sent).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")))
+        labels = merged.select("node", "label")
+        if merged.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
 
 

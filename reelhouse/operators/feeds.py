@@ -16,6 +16,7 @@ from reelhouse.functions import formats as fmt
 from reelhouse.functions.names import name_key, order_key
 from reelhouse.functions.paths import media_path, sidecar_of_media
 from reelhouse.operators.accounts import account_directory
+from reelhouse.operators.numbering import materialize
 from reelhouse.operators.reports import per_account
 
 DOWNLOAD_QUOTA = 100
@@ -179,8 +180,8 @@ def listing_stats(feeds: DataFrame, rsd: float = 0.01) -> DataFrame:
     threshold.
     """
     listings = feeds.groupBy("account").agg(F.count(F.lit(1)).alias("listings"))
-    ids = feed_entries(feeds).select("account", F.col("e.id").alias("id")) \
-        .where(F.col("id").isNotNull() & (F.col("id") != ""))
+    ids = materialize(feed_entries(feeds).select("account", F.col("e.id").alias("id"))
+                      .where(F.col("id").isNotNull() & (F.col("id") != "")))
     sketch = ids.groupBy("account").agg(F.count(F.lit(1)).alias("entries"),
                                         F.approx_count_distinct("id", rsd).alias("_hll"))
     small = sketch.where(F.col("_hll") < EXACT_BELOW).select("account")

@@ -20,7 +20,7 @@ from reelhouse import schemas
 from reelhouse.functions.dates import upload_date, whole_seconds
 from reelhouse.functions.names import name_key
 from reelhouse.functions.paths import media_path
-from reelhouse.operators.numbering import global_rank
+from reelhouse.operators.numbering import global_rank, materialize
 
 RECORD_ORDER = ("modified_at", "file_path", "body")
 # Width of the time ranges (in seconds) that split the numbering of new keys.
@@ -81,6 +81,16 @@ def _normalized_columns(keep_body: bool) -> list[Column]:
     return cols
 
 
+def accepted_records(classified: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Normalized records of already classified rows (``classify_sidecars``)."""
+    return classified.where(F.col("reason").isNull()).select(*_normalized_columns(keep_body))
+
+
+def rejected_records(classified: DataFrame) -> DataFrame:
+    """Rejected rows of already classified rows: ``file_path, modified_at, reason``."""
+    return classified.where(F.col("reason").isNotNull()).select("file_path", "modified_at", "reason")
+
+
 def normalize_sidecars(sidecars: DataFrame, keep_body: bool = False) -> DataFrame:
     """Accepted records as typed catalog fields, one row per accepted row.
 
@@ -204,7 +214,7 @@ def register_accounts(accounts: DataFrame, records: DataFrame) -> DataFrame:
     firsts = names.groupBy("name_key").agg(
         F.min_by(F.struct("account", *RECORD_ORDER), order).alias("first"))
     known = accounts.select(name_key("username").alias("_k")).distinct()
-    fresh = firsts.join(known, F.col("name_key") == F.col("_k"), "left_anti")
+    fresh = materialize(firsts.join(known, F.col("name_key") == F.col("_k"), "left_anti"))
     base = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0)).alias("_base"))
     first_ts = F.col("first.modified_at")
     ranked = global_rank(

@@ -70,7 +70,7 @@ FEATURES = ["f_used", "f_was_used", "f_views", "f_duration", "f_width", "f_heigh
             "f_rot", "f_desc", "f_upload"] + [f"f_acc_{s}" for s in LABELS] + ["f_acc_n"]
 
 
-def train_and_score(train: DataFrame, score: DataFrame, seed: int = 0, trees: int = 40, depth: int = 8):
+def train_and_score(train: DataFrame, score: DataFrame, seed: int = 0, trees: int = 20, depth: int = 6):
     """Fit on ``train`` (classified items) and score ``score``.
 
     Returns ``score`` with ``predicted`` and ``p_positive``.
@@ -83,7 +83,9 @@ def train_and_score(train: DataFrame, score: DataFrame, seed: int = 0, trees: in
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                     maxDepth=depth, seed=seed)
+    t = t.persist()
     model = Pipeline(stages=[indexer, assembler, forest]).fit(t)
+    t.unpersist()
     labels = model.stages[0].labels
     scored = model.transform(s)
     probs = vector_to_array("probability")

@@ -151,10 +151,11 @@ class CatalogStream:
         rates = events.where(F.col("kind") == "rating").select(
             "seq", "ts", "video_id", "account", "page_url", "rating")
 
-        self.state.write(ingest.sidecar_rejects(side), "rejects", batch_id)
+        classified = ingest.classify_sidecars(side).persist()
+        self.state.write(ingest.rejected_records(classified), "rejects", batch_id)
         self.state.write(ratings.rating_outcomes(rates).where("fetch"), "fetch_requests", batch_id)
 
-        records = ingest.normalize_sidecars(side, keep_body=True)
+        records = ingest.accepted_records(classified, keep_body=True)
         per_item = ingest.first_and_last(records, "video_id").select(
             "video_id", F.col("first").cast(RECORD).alias("first"), F.col("last").cast(RECORD).alias("last"),
             F.lit(None).cast(RATING_LAST).alias("rlast"), F.lit(None).cast(RATING_FIRST).alias("rfirst"),
@@ -165,12 +166,13 @@ class CatalogStream:
             F.col("first").cast(RATING_FIRST).alias("rfirst"), F.lit(None).cast("long").alias("new_id"))
 
         prev = self.state.read("items", ITEM_STATE, before=batch_id)
-        merged = _give_ids(_merge_items(prev, per_item.unionByName(effects)), base_videos)
-        self.state.write(merged, "items", batch_id)
+        merged = _merge_items(prev, per_item.unionByName(effects)).persist()
+        self.state.write(_give_ids(merged, base_videos), "items", batch_id)
 
         names_prev = self.state.read("names", NAME_STATE, before=batch_id)
         self.state.write(_merge_names(names_prev, records, base_accounts), "names", batch_id)
-        events.unpersist()
+        for df in (merged, classified, events):
+            df.unpersist()
 
     def catalog(self) -> DataFrame:
         """The catalog: base catalog with all processed ratings, then records."""
