@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import queues
-from reelhouse.sources.tables import read_table, write_table
+from reelhouse.sources.tables import read_table, table_exists, write_table
 from reelhouse.sources.exports import write_m3u
 
 PLAYLIST_SCHEMA = T.StructType([
@@ -63,8 +63,8 @@ def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0
     """Job: write the new playlist queue (replacing the old one), reset the
     playlist cursor to 1 and export the queue as an M3U file.
 
-    Writes ``<out>/playlist_queue.parquet``, ``<out>/playlist_cursor.parquet``
-    and ``<out>/playlist.m3u``.  Returns the written queue.
+    Writes ``<out>/playlist_queue.parquet``, ``<out>/cursors.parquet`` and
+    ``<out>/playlist.m3u``.  Returns the written queue.
     """
     created = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     playlist = build_playlist(spark, location, seed)
@@ -75,19 +75,28 @@ def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0
     )
     write_table(table, out, "playlist_queue")
     written = read_table(spark, out, "playlist_queue")
-    write_table(spark.createDataFrame([("playlist", 1)], "queue string, cursor bigint"),
-                out, "playlist_cursor")
+    write_table(reset_cursors(spark, location, ["playlist"]), out, "cursors")
     write_m3u(written, "sort_order", f"{out}/playlist.m3u")
     return written
 
 
+def reset_cursors(spark: SparkSession, location: str, reset: list[str]) -> DataFrame:
+    """Both queues' cursors with the ``reset`` queues at 1; the others keep
+    their stored cursor (1 when the catalog has no cursors table)."""
+    stored = (read_table(spark, location, "cursors") if table_exists(spark, location, "cursors")
+              else spark.createDataFrame([], "queue string, cursor bigint"))
+    both = spark.createDataFrame([("presort",), ("playlist",)], "queue string")
+    kept = both.join(stored.groupBy("queue").agg(F.max("cursor").alias("_c")), "queue", "left")
+    return kept.select("queue", F.when(F.col("queue").isin(*reset), F.lit(1))
+                       .otherwise(F.coalesce("_c", F.lit(1))).cast("long").alias("cursor"))
+
+
 def rebuild_review_queue(spark: SparkSession, location: str, out: str, seed: int = 0) -> DataFrame:
     """Job: write the new review queue (replacing the old one) and reset the
     review cursor to 1."""
     queue = build_review_queue(spark, location, seed).select("queue_pos", "video_id")
     write_table(queue, out, "presort_queue")
-    write_table(spark.createDataFrame([("presort", 1)], "queue string, cursor bigint"),
-                out, "presort_cursor")
+    write_table(reset_cursors(spark, location, ["presort"]), out, "cursors")
     return read_table(spark, out, "presort_queue")
 
 
