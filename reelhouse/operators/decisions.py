@@ -55,7 +55,11 @@ def decision_effects(decisions: DataFrame) -> DataFrame:
     ``toggles2``, ``uses``, ``last_use_ts`` and ``rotated``.  One partial
     aggregate over the de-duplicated log.
     """
-    d = distinct_decisions(decisions).where(F.col("id").isNotNull())
+    # Copies of a seq are identical, so filtering before the de-duplication
+    # keeps all copies or none and shrinks the shuffle to relevant rows.
+    relevant = F.col("id").isNotNull() & F.col("action").isin(
+        *RATINGS, "toggle_mode1", "toggle_mode2", *USES, *ROTATIONS)
+    d = distinct_decisions(decisions.where(relevant))
     rating = F.when(_is_rating(), F.col("action"))
     use = _is_use()
     return d.groupBy("id").agg(
@@ -151,7 +155,7 @@ def confirmed_blocks(decisions: DataFrame, videos: DataFrame) -> DataFrame:
 
 def block_presses(decisions: DataFrame) -> DataFrame:
     """All block presses: ``seq, session_id, id, queue``."""
-    return distinct_decisions(decisions).where(F.col("action") == "block") \
+    return distinct_decisions(decisions.where(F.col("action") == "block")) \
         .select("seq", "session_id", "id", "queue")
 
 
@@ -178,7 +182,7 @@ def advancing_moves(decisions: DataFrame) -> DataFrame:
     advancing = F.lit(False)
     for queue, actions in ADVANCING.items():
         advancing = advancing | ((F.col("queue") == queue) & F.col("action").isin(*actions))
-    return distinct_decisions(decisions).where(advancing).select("seq", "queue", "id")
+    return distinct_decisions(decisions.where(advancing)).select("seq", "queue", "id")
 
 
 def last_positions(moves: DataFrame, presort_queue: DataFrame, playlist_queue: DataFrame) -> DataFrame:
@@ -240,8 +244,8 @@ def cascade_block(before: DataFrame, after: DataFrame, videos: DataFrame,
 def picked_items(decisions: DataFrame, videos: DataFrame) -> DataFrame:
     """Per playlist session, the picked items in pick order: ``session_id,
     pick_no, id, rel_path``; picks of unknown ids drop out."""
-    picks = distinct_decisions(decisions).where(
-        (F.col("queue") == "playlist") & (F.col("action") == "pick")).select("seq", "session_id", "id")
+    picks = distinct_decisions(decisions.where(
+        (F.col("queue") == "playlist") & (F.col("action") == "pick"))).select("seq", "session_id", "id")
     known = picks.join(videos.select("id", "rel_path"), "id")
     numbered = rank_within(known, ["session_id"], ["seq"], [F.floor(F.col("seq") / SEQ_BUCKET)], "pick_no")
     return numbered.select("session_id", F.col("pick_no").cast("int"), "id", "rel_path")

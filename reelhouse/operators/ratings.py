@@ -38,7 +38,7 @@ def rating_outcomes(ratings: DataFrame) -> DataFrame:
 def rating_effects(ratings: DataFrame) -> DataFrame:
     """Per rated external id: the last valid rating (``rating``, ``last_seq``)
     and the first valid one (struct ``first``: ``seq, account, ts``)."""
-    valid = distinct_ratings(ratings).where(F.col("rating").isin(*VALID) & F.col("video_id").isNotNull())
+    valid = distinct_ratings(ratings.where(F.col("rating").isin(*VALID) & F.col("video_id").isNotNull()))
     return valid.groupBy("video_id").agg(
         F.max_by("rating", "seq").alias("rating"),
         F.max("seq").alias("last_seq"),
