@@ -208,3 +208,28 @@ def reconcile_files(videos: DataFrame, files: DataFrame) -> DataFrame:
     """
     checked = _checked_files(videos, files)
     return checked.crossJoin(F.broadcast(file_totals(videos, files)))
+
+
+def orphan_media_files(files: DataFrame, videos: DataFrame) -> DataFrame:
+    """Media and sidecar files whose item the catalog does not know.
+
+    The item's external id is the file's base name without ``.mp4`` or
+    ``.info.json``; other files (partial downloads, images) are not
+    considered.  Returns ``rel_path, video_id, length``.
+    """
+    name = F.substring_index(F.col("rel_path"), "/", -1)
+    media = F.col("rel_path").endswith(".mp4") | F.col("rel_path").endswith(".info.json")
+    ids = F.regexp_replace(name, r"(\.info\.json|\.mp4)$", "")
+    listed = files.where(media).select("rel_path", ids.alias("video_id"), "length")
+    known = videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
+    return listed.join(known, F.col("video_id") == F.col("_kv"), "left_anti")
+
+
+def mark_missing_files(videos: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog with every physical item whose media file is not listed
+    (empty paths skipped) set to ``is_physical = 0``."""
+    missing = _checked_files(videos, files).where(~F.col("found")).select(F.col("id").alias("_mid"))
+    joined = videos.join(missing, F.col("id") == F.col("_mid"), "left")
+    return joined.withColumn(
+        "is_physical", F.when(F.col("_mid").isNotNull(), F.lit(0).cast("tinyint")).otherwise(F.col("is_physical"))
+    ).select(*videos.columns)

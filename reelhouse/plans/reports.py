@@ -65,6 +65,16 @@ def reconcile_files(spark: SparkSession, location: str) -> DataFrame:
                                    read_table(spark, location, "media_files"))
 
 
+def orphan_media_files(spark: SparkSession, location: str) -> DataFrame:
+    return reports.orphan_media_files(read_table(spark, location, "media_files"),
+                                      read_table(spark, location, "videos"))
+
+
+def mark_missing_files(spark: SparkSession, location: str) -> DataFrame:
+    return reports.mark_missing_files(read_table(spark, location, "videos"),
+                                      read_table(spark, location, "media_files"))
+
+
 # Reference SQL (DuckDB) of each report, over the catalog tables as views.
 ACCOUNT_COUNTS_SQL = """
 SELECT count(*) AS total, count(*) FILTER (WHERE is_valid = 1) AS active,
@@ -177,3 +187,21 @@ SELECT id, rel_path, found,
        count(*) FILTER (WHERE NOT found) OVER () AS missing_total
 FROM checked
 """
+
+ORPHAN_MEDIA_FILES_SQL = """
+WITH listed AS (
+  SELECT rel_path, regexp_replace(string_split(rel_path, '/')[-1], '(\\.info\\.json|\\.mp4)$', '') AS video_id,
+         length
+  FROM media_files WHERE ends_with(rel_path, '.mp4') OR ends_with(rel_path, '.info.json'))
+SELECT * FROM listed WHERE video_id NOT IN (SELECT video_id FROM videos WHERE video_id IS NOT NULL)
+"""
+
+MARK_MISSING_FILES_SQL = """
+WITH missing AS (
+  SELECT v.id FROM videos v WHERE v.is_physical = 1 AND (v.rel_path IS NULL OR v.rel_path <> '')
+    AND NOT EXISTS (SELECT 1 FROM media_files m WHERE m.rel_path = v.rel_path))
+SELECT id, init_ytdlp, id_zeitpunkt_ytdlp, video_id, duration, width, height, view_count, upload_date,
+       description, rel_path, account, added_at, status, mode1, mode2, is_transformed, used_count, last_used,
+       is_valid, CASE WHEN id IN (SELECT id FROM missing) THEN 0 ELSE is_physical END AS is_physical
+FROM videos
+"""

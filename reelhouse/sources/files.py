@@ -44,3 +44,18 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("length"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+
+
+def read_feed_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+    """Saved account listings stored as JSON files: ``account, fetched_at, body``.
+
+    The listed account is the document's ``uploader`` (else its ``id``), the
+    fetch time the file's modification time.
+    """
+    raw = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/{pattern}")
+    head = F.from_json("value", "uploader string, id string")
+    return raw.select(
+        F.coalesce(head["uploader"], head["id"]).alias("account"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

@@ -52,3 +52,19 @@ def test_table_round_trip(spark, small, scratch):
     write_table(accounts, scratch, "accounts")
     again = read_table(spark, scratch, "accounts")
     assert again.exceptAll(accounts).count() == 0 and accounts.exceptAll(again).count() == 0
+
+
+def test_feed_files_and_catalog_defaults(spark, scratch):
+    from reelhouse.operators.feeds import typed_entries
+    from reelhouse.sources.tables import write_catalog
+
+    root = os.path.join(scratch, "feeds")
+    os.makedirs(root)
+    # A made-up saved listing for the test.
+    with open(os.path.join(root, "ana.json"), "w") as fh:
+        json.dump({"id": "ana", "uploader": "ana", "entries": [None, {"id": "5", "url": "u"}]}, fh)
+    rows = typed_entries(files.read_feed_files(spark, root)).collect()
+    assert [(r.account, r.entry_pos, r.video_id) for r in rows] == [("ana", 2, "5")]
+    write_catalog({"videos": spark.createDataFrame([(1, "x")], "id long, video_id string")}, scratch)
+    row = read_table(spark, scratch, "videos").first()
+    assert (row.status, row.is_physical, row.duration, row.rel_path) == ("pending", 1, 0, None)
