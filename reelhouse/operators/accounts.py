@@ -58,16 +58,3 @@ def attach_accounts(items: DataFrame, accounts: DataFrame, how: str = "left",
 def active_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts with ``is_valid = 1``; NULL is neither active nor blocked."""
     return accounts.where(F.col("is_valid") == 1)
-
-
-def item_counts_by_account(items: DataFrame, accounts: DataFrame, aggs: list) -> DataFrame:
-    """Aggregate items per account without joining item rows.
-
-    Items are first aggregated per matching name (partial aggregation absorbs
-    a hot account before the shuffle), then the small per-name result is
-    joined to the account directory.  Returns ``account_id`` plus the
-    aggregates; orphans drop out.
-    """
-    per_name = items.groupBy(name_key("account").alias("name_key")).agg(*aggs)
-    directory = account_directory(accounts).select("name_key", "account_id")
-    return per_name.join(directory, "name_key").drop("name_key")

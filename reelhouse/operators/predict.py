@@ -53,14 +53,15 @@ def account_shares(items: DataFrame, labelled: DataFrame) -> DataFrame:
     overall = labelled.agg(F.count(F.lit(1)).alias("_tn"),
                            *[F.count_if(F.col("status") == s).alias(f"_t_{s}") for s in LABELS])
     joined = items.join(counts, name_key("account") == F.col("_nk"), "left").crossJoin(F.broadcast(overall))
-    own = F.col("status").isin(*LABELS) & F.col("_is_train")
+    # Only a training row counted in its account's group subtracts itself.
+    own = F.coalesce(F.col("status").isin(*LABELS) & F.col("_is_train") & F.col("_cn").isNotNull(), F.lit(False))
     n = F.coalesce(F.col("_cn"), F.lit(0)) - F.when(own, 1).otherwise(0)
     cols = []
     for s in LABELS:
         c = F.coalesce(F.col(f"_c_{s}"), F.lit(0)) - F.when(own & (F.col("status") == s), 1).otherwise(0)
         prior = F.col(f"_t_{s}") / F.greatest(F.col("_tn"), F.lit(1))
         cols.append(((c + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)).alias(f"f_acc_{s}"))
-    cols.append(F.log1p(n.cast("double")).alias("f_acc_n"))
+    cols.append(F.log1p(F.greatest(n, F.lit(0)).cast("double")).alias("f_acc_n"))
     keep = [c for c in joined.columns if not c.startswith("_c") and c not in ("_nk", "_tn")
             and not c.startswith("_t_")]
     return joined.select(*keep, *cols)
@@ -80,7 +81,7 @@ def train_and_score(train: DataFrame, score: DataFrame, seed: int = 0, trees: in
     t = account_shares(item_features(t), train)
     s = account_shares(item_features(s), train)
     indexer = StringIndexer(inputCol="status", outputCol="label", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                     maxDepth=depth, seed=seed)
     t = t.persist()

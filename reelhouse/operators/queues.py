@@ -31,6 +31,8 @@ UNCAPPED_PER_ACCOUNT = 999
 # shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).  Larger caps
 # number each account's items with the bucketed ``rank_within`` instead.
 WINDOW_GROUP_LIMIT = 1000
+# Settings tables up to this many rows are broadcast to the item scan.
+BROADCAST_CONFIG_ROWS = 10_000
 # Width of the id ranges that split one account's items during numbering.
 ID_BUCKET = 1 << 16
 
@@ -143,11 +145,13 @@ def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfi
 
 
 def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: DataFrame,
-                              seed: int = 0, max_cap: int | None = None) -> DataFrame:
+                              seed: int = 0, max_cap: int | None = None,
+                              broadcast_configs: bool = False) -> DataFrame:
     """One playlist per ``playlist_config`` row, each under its own options.
 
-    Items are joined to the config rows under the predicate (a theta join:
-    the settings table is small and is broadcast), numbered per
+    Items are joined to the config rows under the predicate (a theta join;
+    ``broadcast_configs`` when the caller measured the settings table as
+    small), numbered per
     ``(config_id, account)`` and interleaved per config.  ``sort_order``
     restarts at 1 in each config.  ``max_cap``, when known, is the largest
     cap of any row; it lets Spark limit each account's rows before the
@@ -159,7 +163,8 @@ def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: D
         "id", "account", "rel_path", "status", "mode1", "mode2", "duration", "width",
         "used_count", "is_transformed")
     items = _active_items(items, accounts)
-    joined = items.join(F.broadcast(cfg_df), playlist_predicate(F.col("status"), cfg))
+    side = F.broadcast(cfg_df) if broadcast_configs else cfg_df
+    joined = items.join(side, playlist_predicate(F.col("status"), cfg))
     by_id = Window.partitionBy("cfg_id", "account_id").orderBy("id")
     ranked = joined.withColumn("round", F.row_number().over(by_id))
     if max_cap is not None and max_cap <= WINDOW_GROUP_LIMIT:

@@ -43,13 +43,18 @@ def build_playlist(spark: SparkSession, location: str, seed: int = 0,
 
 
 def build_playlist_by_config(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
-    """One playlist per stored settings row."""
+    """One playlist per stored settings row.
+
+    The settings table is measured first (one small aggregate): its row
+    count decides whether it is broadcast, and its largest cap lets Spark
+    limit each account's rows before the shuffle.
+    """
     configs = read_table(spark, location, "playlist_config")
-    max_cap = configs.agg(
-        F.max(F.coalesce("max_per_acc", F.lit(queues.UNCAPPED_PER_ACCOUNT)))).first()[0]
+    stats = configs.agg(F.count(F.lit(1)).alias("n"),
+                        F.max(F.coalesce("max_per_acc", F.lit(queues.UNCAPPED_PER_ACCOUNT))).alias("cap")).first()
     return queues.build_playlists_by_config(
         read_table(spark, location, "videos"), read_table(spark, location, "accounts"),
-        configs, seed, max_cap=max_cap)
+        configs, seed, max_cap=stats["cap"], broadcast_configs=stats["n"] <= queues.BROADCAST_CONFIG_ROWS)
 
 
 def build_review_queue(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
