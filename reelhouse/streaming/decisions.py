@@ -65,24 +65,25 @@ class DecisionStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         presort, playlist = self._queues()
-        effects = ops.merge_effects(self.state.read("effects", EFFECTS, batch_id).unionByName(
-            _conform(ops.decision_effects(batch), EFFECTS)))
-        self.state.write(_conform(effects, EFFECTS), "effects", batch_id)
-        blocks = self.state.read("blocks", BLOCKS, batch_id).unionByName(
-            _conform(ops.block_presses(batch), BLOCKS)).dropDuplicates(["seq"])
-        self.state.write(blocks, "blocks", batch_id)
-        moves = self.state.read("moves", MOVES, batch_id).unionByName(
+        fresh = _conform(ops.decision_effects(batch), EFFECTS).persist()
+        prev = self.state.current("effects", EFFECTS, ["id"], before=batch_id, only=fresh)
+        effects = ops.merge_effects(prev.unionByName(fresh))
+        self.state.write(effects, "effects", EFFECTS, ["id"], batch_id)
+        self.state.write(ops.block_presses(batch), "blocks", BLOCKS, ["seq"], batch_id)
+        moves = self.state.current("moves", MOVES, ["queue"], before=batch_id).unionByName(
             _conform(ops.last_positions(ops.advancing_moves(batch), presort, playlist), MOVES))
         moves = moves.groupBy("queue").agg(F.max("seq").alias("seq"), F.max_by("pos", "seq").alias("pos"))
-        self.state.write(_conform(moves, MOVES), "moves", batch_id)
+        self.state.write(moves, "moves", MOVES, ["queue"], batch_id)
+        fresh.unpersist()
         batch.unpersist()
 
     def videos(self) -> DataFrame:
         base = read_table(self.spark, self.base, "videos")
-        return ops.apply_effects(base, self.state.read("effects", EFFECTS))
+        return ops.apply_effects(base, self.state.current("effects", EFFECTS, ["id"]))
 
     def confirmed(self) -> DataFrame:
-        return ops.confirm_presses(self.state.read("blocks", BLOCKS), read_table(self.spark, self.base, "videos"))
+        return ops.confirm_presses(self.state.current("blocks", BLOCKS, ["seq"]),
+                                   read_table(self.spark, self.base, "videos"))
 
     def accounts(self) -> DataFrame:
         return ops.block_accounts(read_table(self.spark, self.base, "accounts"), self.confirmed())
@@ -95,12 +96,12 @@ class DecisionStream:
     def cursors(self) -> DataFrame:
         presort, playlist = self._queues()
         block_moves = ops.last_positions(self.confirmed().select("seq", "queue", "id"), presort, playlist)
-        return ops.cursors_from(self.state.read("moves", MOVES).unionByName(_conform(block_moves, MOVES)),
-                                self.spark)
+        return ops.cursors_from(self.state.current("moves", MOVES, ["queue"]).unionByName(
+            _conform(block_moves, MOVES)), self.spark)
 
 
 def run_stream_decisions(spark: SparkSession, base: str, source: str, root: str | None = None,
-                         max_files: int | None = 1) -> DecisionStream:
+                         max_files: int | None = None) -> DecisionStream:
     """Apply every decision file now in ``source`` to the catalog at ``base``,
     resuming from ``root`` when it holds an earlier run."""
     root = root or f"{checkpoint_dir(spark).rstrip('/')}/decisions-{uuid.uuid4().hex}"

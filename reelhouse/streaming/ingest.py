@@ -100,20 +100,21 @@ def _merge_items(prev: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _give_ids(merged: DataFrame, base_videos: DataFrame) -> DataFrame:
-    """Give ids to ids first seen in this batch that the base catalog lacks."""
+def _give_ids(merged: DataFrame, base_videos: DataFrame, top_new_id) -> DataFrame:
+    """Give ids to ids first seen in this batch that the base catalog lacks,
+    above the base and every id the stream gave before (``top_new_id``)."""
     known = base_videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
     need = merged.where(F.col("new_id").isNull()).join(known, F.col("video_id") == F.col("_kv"), "left_anti")
     have = merged.join(need.select(F.col("video_id").alias("_nv")), F.col("video_id") == F.col("_nv"), "left_anti")
-    top = base_videos.agg(F.max("id").alias("_a")).crossJoin(merged.agg(F.max("new_id").alias("_b"))) \
-        .select(F.greatest(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0))).alias("_base"))
+    top = base_videos.agg(F.max("id").alias("_a")).select(
+        F.greatest(F.coalesce("_a", F.lit(0)), F.lit(top_new_id or 0).cast("long")).alias("_base"))
     ranked = global_rank(need, ["video_id"], _spread("video_id"), "_rank")
     fresh = ranked.crossJoin(F.broadcast(top)).withColumn("new_id", F.col("_base") + F.col("_rank")) \
         .drop("_rank", "_base")
     return have.unionByName(fresh.select(*have.columns))
 
 
-def _merge_names(prev: DataFrame, batch_records: DataFrame, base_accounts: DataFrame) -> DataFrame:
+def _merge_names(prev: DataFrame, batch_records: DataFrame, base_accounts: DataFrame, top_id) -> DataFrame:
     order = F.struct("first.modified_at", "first.file_path", "first.body")
     batch = batch_records.select(
         name_key("account").alias("name_key"),
@@ -125,8 +126,8 @@ def _merge_names(prev: DataFrame, batch_records: DataFrame, base_accounts: DataF
     merged = merged.join(known, F.col("name_key") == F.col("_k"), "left_anti")
     need = merged.where(F.col("account_id").isNull())
     have = merged.where(F.col("account_id").isNotNull())
-    top = base_accounts.agg(F.max("account_id").alias("_a")).crossJoin(merged.agg(F.max("account_id").alias("_b"))) \
-        .select(F.greatest(F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0))).alias("_base"))
+    top = base_accounts.agg(F.max("account_id").alias("_a")).select(
+        F.greatest(F.coalesce("_a", F.lit(0)), F.lit(top_id or 0).cast("long")).alias("_base"))
     fresh = global_rank(need, ["name_key"], _spread("name_key"), "_rank").crossJoin(F.broadcast(top)) \
         .withColumn("account_id", F.col("_base") + F.col("_rank")).select(*have.columns)
     return have.unionByName(fresh)
@@ -152,8 +153,8 @@ class CatalogStream:
             "seq", "ts", "video_id", "account", "page_url", "rating")
 
         classified = ingest.classify_sidecars(side).persist()
-        self.state.write(ingest.rejected_records(classified), "rejects", batch_id)
-        self.state.write(ratings.rating_outcomes(rates).where("fetch"), "fetch_requests", batch_id)
+        self.state.write_log(ingest.rejected_records(classified), "rejects", batch_id)
+        self.state.write_log(ratings.rating_outcomes(rates).where("fetch"), "fetch_requests", batch_id)
 
         records = ingest.accepted_records(classified, keep_body=True)
         per_item = ingest.first_and_last(records, "video_id").select(
@@ -164,20 +165,26 @@ class CatalogStream:
             "video_id", F.lit(None).cast(RECORD).alias("first"), F.lit(None).cast(RECORD).alias("last"),
             F.struct(F.col("last_seq").alias("seq"), "rating").cast(RATING_LAST).alias("rlast"),
             F.col("first").cast(RATING_FIRST).alias("rfirst"), F.lit(None).cast("long").alias("new_id"))
-
-        prev = self.state.read("items", ITEM_STATE, before=batch_id)
-        merged = _merge_items(prev, per_item.unionByName(effects)).persist()
-        self.state.write(_give_ids(merged, base_videos), "items", batch_id)
-
-        names_prev = self.state.read("names", NAME_STATE, before=batch_id)
-        self.state.write(_merge_names(names_prev, records, base_accounts), "names", batch_id)
-        for df in (merged, classified, events):
+        touched = per_item.unionByName(effects).persist()
+
+        # Only the state rows of ids this batch touched are read and rewritten.
+        prev = self.state.current("items", ITEM_STATE, ["video_id"], before=batch_id, only=touched)
+        merged = _merge_items(prev, touched).persist()
+        top = self.state.column_max("items", ITEM_STATE, "new_id", before=batch_id)
+        self.state.write(_give_ids(merged, base_videos, top), "items", ITEM_STATE, ["video_id"], batch_id)
+
+        batch_names = records.select(name_key("account").alias("name_key"))
+        names_prev = self.state.current("names", NAME_STATE, ["name_key"], before=batch_id, only=batch_names)
+        top_account = self.state.column_max("names", NAME_STATE, "account_id", before=batch_id)
+        self.state.write(_merge_names(names_prev, records, base_accounts, top_account),
+                         "names", NAME_STATE, ["name_key"], batch_id)
+        for df in (merged, touched, classified, events):
             df.unpersist()
 
     def catalog(self) -> DataFrame:
         """The catalog: base catalog with all processed ratings, then records."""
         base_videos = read_table(self.spark, self.base, "videos")
-        items = self.state.read("items", ITEM_STATE)
+        items = self.state.current("items", ITEM_STATE, ["video_id"])
         rated = items.where(F.col("rlast").isNotNull()).select(
             "video_id", F.col("rlast.rating").alias("rating"), F.col("rfirst").alias("first"), "new_id")
         with_ratings = ratings.merge_rating_effects(base_videos, rated)
@@ -187,7 +194,7 @@ class CatalogStream:
     def accounts(self) -> DataFrame:
         """Base accounts plus every uploader registered by the stream."""
         base_accounts = read_table(self.spark, self.base, "accounts")
-        names = self.state.read("names", NAME_STATE)
+        names = self.state.current("names", NAME_STATE, ["name_key"])
         zero = F.lit(0)
         new = names.select(
             "account_id", F.col("first.account").alias("username"), F.lit(1).alias("is_valid"),
@@ -230,7 +237,7 @@ def start(job: CatalogStream, events: DataFrame, checkpoint: str, available_now:
 
 
 def run_stream_ingest(spark: SparkSession, base: str, source: str, root: str | None = None,
-                      with_ratings: bool = False, max_files: int | None = 1) -> CatalogStream:
+                      with_ratings: bool = False, max_files: int | None = None) -> CatalogStream:
     """Process every file now in ``source`` (``sidecars`` and, with
     ``with_ratings``, ``ratings``) against the catalog at ``base``; resumes
     from ``root`` when it holds an earlier run.  Returns the job, whose

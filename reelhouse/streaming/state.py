@@ -1,56 +1,100 @@
-"""Versioned state tables for ``foreachBatch`` sinks.
+"""Keyed state tables for ``foreachBatch`` sinks, written as deltas.
 
-State ``name`` lives under ``<root>/<name>/batch=<id>``; a version counts once
-Spark has written its ``_SUCCESS`` marker.  Batch ``n`` reads the newest
-version below ``n`` and overwrites version ``n``, so replaying a batch after
-a failure gives the same result.
+State ``name`` is a set of rows keyed by some columns.  Micro-batch ``n``
+writes only the rows of the keys it touched, as delta ``n``
+(``<root>/<name>/delta/batch=<n>``); every ``compact_every`` batches the
+whole state is also written as snapshot ``n``.  The current state below batch
+``n`` is the newest snapshot below ``n`` plus the later deltas below ``n``,
+keeping the newest row per key.  A version counts once Spark has written its
+``_SUCCESS`` marker, and replaying batch ``n`` rewrites the same delta, so
+a batch applied twice changes nothing.  A batch writes what it touched,
+not the whole state.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMPACT_EVERY = 16
+
 
 class VersionedState:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
 
-    def _fs_path(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, name: str, batch_id: int) -> str:
-        return os.path.join(self.root, name, f"batch={batch_id}")
+    def _path(self, name: str, part: str, batch_id: int) -> str:
+        return os.path.join(self.root, name, part, f"batch={batch_id}")
 
-    def versions(self, name: str) -> list[int]:
-        """Committed batch ids of state ``name``, ascending."""
-        folder, fs = self._fs_path(os.path.join(self.root, name))
+    def _committed(self, name: str, part: str) -> list[int]:
+        folder, fs = self._fs(os.path.join(self.root, name, part))
         if not fs.exists(folder):
             return []
         out = []
         for status in fs.listStatus(folder):
             base = status.getPath().getName()
             if base.startswith("batch="):
-                marker, _ = self._fs_path(os.path.join(status.getPath().toString(), "_SUCCESS"))
+                marker, _ = self._fs(os.path.join(status.getPath().toString(), "_SUCCESS"))
                 if fs.exists(marker):
                     out.append(int(base.split("=", 1)[1]))
         return sorted(out)
 
-    def latest(self, name: str, before: int | None = None) -> int | None:
-        ids = [v for v in self.versions(name) if before is None or v < before]
-        return ids[-1] if ids else None
+    def _parts(self, name: str, before: int | None) -> list[tuple[str, int]]:
+        below = [v for v in self._committed(name, "snapshot") if before is None or v < before]
+        snap = below[-1] if below else None
+        deltas = [v for v in self._committed(name, "delta")
+                  if (snap is None or v > snap) and (before is None or v < before)]
+        parts = [(self._path(name, "snapshot", snap), snap)] if snap is not None else []
+        return parts + [(self._path(name, "delta", v), v) for v in deltas]
+
+    def _rows(self, name: str, schema: T.StructType, before: int | None) -> DataFrame:
+        frames = [self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(v))
+                  for path, v in self._parts(name, before)]
+        if not frames:
+            return self.spark.createDataFrame([], T.StructType(list(schema.fields) + [
+                T.StructField("_version", T.IntegerType())]))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def current(self, name: str, schema: T.StructType, keys: Sequence[str], before: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+        """The newest row per key below batch ``before`` (all batches when
+        ``None``); with ``only``, just the keys present in that frame."""
+        rows = self._rows(name, schema, before)
+        if only is not None:
+            rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
+        values = [f.name for f in schema.fields if f.name not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_row"))
+        return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]) \
+            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def column_max(self, name: str, schema: T.StructType, column: str, before: int | None = None):
+        """Largest value of ``column`` over all stored rows below ``before``."""
+        return self._rows(name, schema, before).agg(F.max(column)).first()[0]
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The newest version below ``before`` (all when ``None``), or an empty table."""
-        version = self.latest(name, before)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, version))
+    def write(self, changed: DataFrame, name: str, schema: T.StructType, keys: Sequence[str],
+              batch_id: int) -> None:
+        """Write the rows of the keys batch ``batch_id`` touched; compact
+        every ``compact_every`` batches."""
+        changed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+            .write.mode("overwrite").parquet(self._path(name, "delta", batch_id))
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            snapshot = self.current(name, schema, keys, before=batch_id + 1)
+            snapshot.write.mode("overwrite").parquet(self._path(name, "snapshot", batch_id))
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+    def write_log(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write a per-batch side output (quarantine, fetch requests)."""
+        df.write.mode("overwrite").parquet(os.path.join(self.root, name, f"batch={batch_id}"))

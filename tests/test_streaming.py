@@ -23,13 +23,26 @@ def test_stream_ingest_equals_batch(spark, medium):
     assert_same_rows(got, sql, medium)
 
 
-def test_stream_ingest_split_with_restart(spark, small, scratch):
-    source = os.path.join(scratch, "in")
-    _split(spark, small, "sidecars", source, 5, 3)
+def test_stream_ingest_split_with_restart(spark, small, scratch, monkeypatch):
+    from reelhouse.streaming import state as state_module
+
+    # Compact every second batch so snapshots and deltas are both exercised.
+    monkeypatch.setattr(state_module, "COMPACT_EVERY", 2)
+    import shutil
+
+    staged = os.path.join(scratch, "staged")
+    _split(spark, small, "sidecars", staged, 5, 3)
+    parts = sorted(f for f in os.listdir(os.path.join(staged, "sidecars.parquet")) if f.endswith(".parquet"))
+    source = os.path.join(scratch, "in", "sidecars.parquet")
+    os.makedirs(source)
     state = os.path.join(scratch, "state")
-    job = stream.run_stream_ingest(spark, small, source, state, max_files=2)
-    # A second run over the same folder resumes and finds nothing new.
-    job = stream.run_stream_ingest(spark, small, source, state, max_files=2)
+    # Files land in two waves; the second run resumes from the checkpoint.
+    for wave in (parts[:2], parts[2:]):
+        for name in wave:
+            shutil.copy(os.path.join(staged, "sidecars.parquet", name), os.path.join(source, name))
+        job = stream.run_stream_ingest(spark, small, os.path.dirname(source), state, max_files=1)
+    # A third run over the same folder finds nothing new.
+    job = stream.run_stream_ingest(spark, small, os.path.dirname(source), state, max_files=1)
     got = job.catalog().where("video_id IS NOT NULL").select(*stream.CATALOG_COLUMNS)
     want = ingest_plans.upsert_videos(spark, small).where("video_id IS NOT NULL").select(*stream.CATALOG_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -53,8 +66,11 @@ def test_stream_ratings_equals_ratings_then_ingest(spark, small, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_stream_decisions_equals_batch_with_copies_across_batches(spark, small, scratch):
+def test_stream_decisions_equals_batch_with_copies_across_batches(spark, small, scratch, monkeypatch):
     from reelhouse.operators import decisions as ops
+    from reelhouse.streaming import state as state_module
+
+    monkeypatch.setattr(state_module, "COMPACT_EVERY", 2)
     from reelhouse.streaming import decisions as dstream
 
     source = os.path.join(scratch, "in")
