@@ -28,7 +28,8 @@ def test_no_python_in_plan(spark, small, query):
 
 
 def test_browse_filters_reach_the_scan(spark, small):
-    plan = _plan(browse.browse_items(spark, small))
+    df = browse.browse_items(spark, small)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "EqualTo(is_physical,1)" in plan
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "description" not in read_schema and "status" in read_schema
