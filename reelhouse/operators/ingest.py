@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.functions.dates import upload_date, whole_seconds
+from reelhouse.functions.dates import minute_number, upload_date, whole_seconds
 from reelhouse.functions.names import name_key
 from reelhouse.functions.paths import media_path
 from reelhouse.operators.numbering import global_rank, materialize
 
 RECORD_ORDER = ("modified_at", "file_path", "body")
-# Width of the time ranges (in seconds) that split the numbering of new keys.
-ARRIVAL_BUCKET_SECONDS = 60
 
 
 def _nonempty(c: Column) -> Column:
@@ -116,7 +114,7 @@ def first_and_last(records: DataFrame, key: str) -> DataFrame:
 
 
 def _arrival_bucket(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(ARRIVAL_BUCKET_SECONDS * 1_000_000))
+    return F.coalesce(minute_number(ts), F.lit(-1))
 
 
 def upsert_videos(videos: DataFrame, records: DataFrame, backfill: bool = True) -> DataFrame:
