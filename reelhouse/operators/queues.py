@@ -117,6 +117,40 @@ def _active_items(items: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def eligible(videos: DataFrame, accounts: DataFrame, config: PlaylistConfig) -> DataFrame:
+    """Items that qualify for a playlist under ``config``: physical, of an
+    active account and passing ``playlist_predicate``; with the owning
+    ``account_id`` and ``username``."""
+    items = videos.where((F.col("is_physical") == 1) & playlist_predicate(F.col("status"), config.columns()))
+    return _active_items(items, accounts)
+
+
+def reviewable(videos: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Pending, physical items of active accounts, with ``account_id`` and ``username``."""
+    items = videos.where((F.col("status") == "pending") & (F.col("is_physical") == 1))
+    return _active_items(items, accounts)
+
+
+def account_order(accounts: DataFrame, seed: int = 0) -> DataFrame:
+    """One shuffle key per active account (``account_id, username, order_key``),
+    the same in every round of a queue."""
+    return accounts.where(F.col("is_valid") == 1).select(
+        "account_id", "username", order_key(seed, "username").alias("order_key"))
+
+
+def rank_in_account(items: DataFrame, order_by: list, cap: int | None = None,
+                    out_col: str = "round") -> DataFrame:
+    """Number each account's items 1, 2, ... by ``order_by``; keep the first
+    ``cap`` when given.  A literal cap up to ``WINDOW_GROUP_LIMIT`` is
+    applied per map partition before the shuffle; larger caps and no cap
+    split each account into id ranges."""
+    if cap is not None and cap <= WINDOW_GROUP_LIMIT:
+        window = Window.partitionBy("account_id").orderBy(*order_by)
+        return items.withColumn(out_col, F.row_number().over(window)).where(F.col(out_col) <= cap)
+    ranked = rank_within(items, ["account_id"], order_by, [F.floor(F.col("id") / ID_BUCKET)], out_col)
+    return ranked if cap is None else ranked.where(F.col(out_col) <= cap)
+
+
 def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfig,
                    seed: int = 0) -> DataFrame:
     """Playlist queue under one set of options.
@@ -127,16 +161,8 @@ def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfi
     the Parquet scan; a cap up to ``WINDOW_GROUP_LIMIT`` is applied per map
     partition before the shuffle, which bounds what a hot account sends.
     """
-    cfg = config.columns()
-    items = videos.where((F.col("is_physical") == 1) & playlist_predicate(F.col("status"), cfg))
-    items = _active_items(items.select("id", "account", "rel_path"), accounts)
-    cap = config.cap
-    if cap <= WINDOW_GROUP_LIMIT:
-        by_id = Window.partitionBy("account_id").orderBy("id")
-        ranked = items.withColumn("round", F.row_number().over(by_id)).where(F.col("round") <= cap)
-    else:
-        ranked = rank_within(items, ["account_id"], ["id"], [F.floor(F.col("id") / ID_BUCKET)], "round")
-        ranked = ranked.where(F.col("round") <= cap)
+    items = eligible(videos, accounts, config).select("id", "rel_path", "account_id", "username")
+    ranked = rank_in_account(items, [F.col("id")], config.cap)
     keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "sort_order", tiebreak=["account_id"])
     return numbered.select(
@@ -190,8 +216,7 @@ def build_review_queue(videos: DataFrame, accounts: DataFrame, seed: int = 0) ->
     so that numbering is split by sync day (id range for NULL times).
     Returns ``video_id`` and a gapless ``queue_pos`` from 1.
     """
-    items = videos.where((F.col("status") == "pending") & (F.col("is_physical") == 1))
-    items = materialize(_active_items(items.select("id", "account", "id_zeitpunkt_ytdlp"), accounts))
+    items = materialize(reviewable(videos, accounts).select("id", "id_zeitpunkt_ytdlp", "account_id", "username"))
     ts = F.col("id_zeitpunkt_ytdlp")
     ranked = rank_within(
         items, ["account_id"], [ts.asc_nulls_first(), F.col("id")],
