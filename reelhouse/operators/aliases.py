@@ -36,9 +36,8 @@ def alias_links(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label``: the smallest node of each connected group.
 
-    Each round sends every node's label across its links and keeps the
-    minimum; it stops when no label changes.  The number of rounds is the
-    longest shortest path in a group.
+    Each round sends every node's label across its links, keeps the minimum
+    and then jumps to the label's own label; it stops when no label changes.
     """
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
@@ -47,8 +46,13 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         sent = und.join(labels, und["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old"))
         own = labels.select("node", "label", F.col("label").alias("_old"))
-        merged = materialize(own.unionByName(sent).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")))
+        merged = own.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        # Pointer jumping: a node also takes its label's label, so a long
+        # chain of renames converges in a logarithmic number of rounds.
+        hop = labels.select(F.col("node").alias("_ln"), F.col("label").alias("_ll"))
+        jumped = merged.join(hop, F.col("label") == F.col("_ln"), "left").select(
+            "node", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+        merged = materialize(jumped)
         labels = merged.select("node", "label")
         if merged.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels

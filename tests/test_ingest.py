@@ -54,3 +54,17 @@ def test_duration_rounds_half_away_from_zero(spark):
         "file_path string, body string").withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
     got = {r.file_path: (r.duration, r.upload_date) for r in ops.normalize_sidecars(df).collect()}
     assert got == {"a": (13, None), "b": (12, None)}
+
+
+def test_alias_groups_on_a_long_chain(spark):
+    from reelhouse.operators import aliases
+
+    # A made-up chain of renames: u0 - i0 - u1 - i1 - ... - u30.
+    n = 30
+    nodes = [(f"0u{i:02d}",) for i in range(n + 1)] + [(f"1i{i:02d}",) for i in range(n)] + [("1lonely",)]
+    edges = [(f"0u{i:02d}", f"1i{i:02d}") for i in range(n)] + [(f"0u{i + 1:02d}", f"1i{i:02d}") for i in range(n)]
+    labels = aliases.connected_labels(spark.createDataFrame(nodes, "node string"),
+                                      spark.createDataFrame(edges, "a string, b string"))
+    got = {r.node: r.label for r in labels.collect()}
+    assert all(v == "0u00" for k, v in got.items() if k != "1lonely")
+    assert got["1lonely"] == "1lonely"
