@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import name_key
 from reelhouse.operators.accounts import account_directory
+from reelhouse.operators.numbering import materialize
 
 
 def _count_if(cond) -> F.Column:
@@ -203,11 +204,14 @@ def reconcile_files(videos: DataFrame, files: DataFrame) -> DataFrame:
     """Every physical item (non-empty path) marked found or missing in the listing.
 
     The listing is joined on the exact path (a shuffle join of two large
-    tables); the totals come from a one-row aggregate broadcast back to the
-    rows instead of a window over all rows.
+    tables) once and checkpointed; the totals come from a one-row aggregate
+    broadcast back to the rows instead of a window over all rows.
     """
-    checked = _checked_files(videos, files)
-    return checked.crossJoin(F.broadcast(file_totals(videos, files)))
+    # The join is written once; rows and totals both read it.
+    checked = materialize(_checked_files(videos, files))
+    totals = checked.agg(_count_if(F.col("found")).alias("found_total"),
+                         _count_if(~F.col("found")).alias("missing_total"))
+    return checked.crossJoin(F.broadcast(totals))
 
 
 def orphan_media_files(files: DataFrame, videos: DataFrame) -> DataFrame:
