@@ -222,6 +222,22 @@ def block_accounts(accounts: DataFrame, blocks: DataFrame) -> DataFrame:
     ).select(*accounts.columns)
 
 
+def cascaded_items(before: DataFrame, after: DataFrame, videos: DataFrame) -> DataFrame:
+    """Ids (``_rid``) of the items of accounts whose ``is_valid`` went exactly
+    from 1 to 0 between the two account versions."""
+    b = before.select("account_id", F.col("is_valid").alias("_before"))
+    a = after.select("account_id", "username", F.col("is_valid").alias("_after"))
+    going = a.join(b, "account_id").where((F.col("_before") == 1) & (F.col("_after") == 0)) \
+        .select(name_key("username").alias("_ck")).distinct()
+    return videos.join(going, name_key("account") == F.col("_ck"), "left_semi").select(F.col("id").alias("_rid"))
+
+
+def without_items(queue: DataFrame, removed: DataFrame) -> DataFrame:
+    """Queue rows (all columns) whose ``video_id`` is not among ``removed``;
+    positions keep their gaps and rows without an item stay."""
+    return queue.join(removed, F.col("video_id") == F.col("_rid"), "left_anti")
+
+
 def cascade_block(before: DataFrame, after: DataFrame, videos: DataFrame,
                   presort_queue: DataFrame, playlist_queue: DataFrame) -> DataFrame:
     """Queue rows left after accounts going exactly from 1 to 0 lose their items.
@@ -229,16 +245,11 @@ def cascade_block(before: DataFrame, after: DataFrame, videos: DataFrame,
     Returns ``queue, pos, video_id``; positions keep their gaps and nothing
     is restored when an account is allowed again.
     """
-    b = before.select("account_id", F.col("is_valid").alias("_before"))
-    a = after.select("account_id", "username", F.col("is_valid").alias("_after"))
-    going = a.join(b, "account_id").where((F.col("_before") == 1) & (F.col("_after") == 0)) \
-        .select(name_key("username").alias("_ck")).distinct()
-    removed = videos.join(going, name_key("account") == F.col("_ck"), "left_semi").select(
-        F.col("id").alias("_rid"))
+    removed = cascaded_items(before, after, videos)
     rows = presort_queue.select(F.lit("presort").alias("queue"), F.col("queue_pos").alias("pos"), "video_id") \
         .unionByName(playlist_queue.select(F.lit("playlist").alias("queue"),
                                            F.col("sort_order").alias("pos"), "video_id"))
-    return rows.join(removed, F.col("video_id") == F.col("_rid"), "left_anti")
+    return without_items(rows, removed)
 
 
 def picked_items(decisions: DataFrame, videos: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import decisions as ops
 from reelhouse.operators import queue_state
@@ -93,15 +92,11 @@ def apply_decision_log(spark: SparkSession, location: str, out: str | None = Non
         return new_videos
     blocks = ops.confirmed_blocks(decisions, videos)
     new_accounts = ops.block_accounts(accounts, blocks)
-    remaining = ops.cascade_block(accounts, new_accounts, videos, presort, playlist)
+    removed = ops.cascaded_items(accounts, new_accounts, videos)
     write_table(new_videos, out, "videos")
     write_table(new_accounts, out, "accounts")
-    write_table(remaining.where("queue = 'presort'").selectExpr("pos AS queue_pos", "video_id"),
-                out, "presort_queue")
-    kept = playlist.join(remaining.where("queue = 'playlist'").selectExpr("video_id AS _v", "pos AS _p"),
-                         (F.col("video_id") == F.col("_v")) & (F.col("sort_order") == F.col("_p")),
-                         "left_semi")
-    write_table(kept, out, "playlist_queue")
+    write_table(ops.without_items(presort, removed), out, "presort_queue")
+    write_table(ops.without_items(playlist, removed), out, "playlist_queue")
     write_table(ops.advance_cursors(decisions, presort, playlist, videos), out, "cursors")
     return read_table(spark, out, "videos")
 

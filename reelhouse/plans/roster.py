@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.functions.names import name_key
 from reelhouse.operators import decisions, roster
@@ -41,16 +40,10 @@ def sync_roster(spark: SparkSession, location: str, valid: int = 1, out: str | N
     write_json(changes.select("name_key", "outcome", "account_id"), f"{out}/outcomes")
     write_table(after.drop("is_new"), out, "accounts")
     if valid == 0:
-        remaining = decisions.cascade_block(
-            accounts, read_table(spark, out, "accounts"), read_table(spark, location, "videos"),
-            read_table(spark, location, "presort_queue"), read_table(spark, location, "playlist_queue"))
-        write_table(remaining.where(F.col("queue") == "presort")
-                    .select(F.col("pos").alias("queue_pos"), "video_id"), out, "presort_queue")
-        playlist = read_table(spark, location, "playlist_queue")
-        kept = remaining.where(F.col("queue") == "playlist").select(
-            F.col("pos").alias("_p"), F.col("video_id").alias("_v"))
-        write_table(playlist.join(kept, (F.col("sort_order") == F.col("_p")) & (F.col("video_id") == F.col("_v")),
-                                  "left_semi"), out, "playlist_queue")
+        removed = decisions.cascaded_items(accounts, read_table(spark, out, "accounts"),
+                                           read_table(spark, location, "videos"))
+        for queue in ("presort_queue", "playlist_queue"):
+            write_table(decisions.without_items(read_table(spark, location, queue), removed), out, queue)
     return result
 
 

@@ -93,3 +93,31 @@ def test_every_second_block_press_is_confirmed(spark):
     got = sorted(r.seq for r in ops.confirmed_blocks(log, videos).collect())
     assert got == [2, 4]
     assert ops.confirmed_blocks(log, videos).where(F.col("account").isNotNull()).count() == 0
+
+
+def test_decision_log_job_writes_cascaded_queues(spark, odd, scratch):
+    import os
+
+    from reelhouse.sources.tables import read_table
+
+    out = os.path.join(scratch, "run")
+    decisions.apply_decision_log(spark, odd, out)
+    remaining = decisions.cascade_block(spark, odd)
+    for queue, table in (("presort", "presort_queue"), ("playlist", "playlist_queue")):
+        assert read_table(spark, out, table).count() == remaining.where(F.col("queue") == queue).count()
+    cursors = {r.queue: r.cursor for r in read_table(spark, out, "cursors").collect()}
+    assert cursors == {r.queue: r.cursor for r in decisions.advance_cursors(spark, odd).collect()}
+
+
+def test_blocking_roster_sync_removes_items_from_queues(spark, medium, scratch):
+    import os
+
+    from reelhouse.plans import roster
+    from reelhouse.sources.tables import read_table
+
+    out = os.path.join(scratch, "block")
+    result = roster.sync_roster(spark, medium, valid=0, out=out)
+    assert result.where("is_new = false").count() == read_table(spark, medium, "accounts").count()
+    before = read_table(spark, medium, "presort_queue").count()
+    after = read_table(spark, out, "presort_queue").count()
+    assert after <= before
