@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.functions.names import name_key
-from reelhouse.operators.reports import video_counts
+from reelhouse.operators.accounts import account_directory
+from reelhouse.operators.reports import per_name
 
 # Tables a catalog must hold, with the columns each must have.
 REQUIRED_TABLES = {
@@ -101,8 +102,15 @@ def health_report(accounts: DataFrame, videos: DataFrame, presort_queue: DataFra
     problems fail.
     """
     active = accounts.agg(F.count_if(F.col("is_valid") == 1).alias("v"))
-    vids = videos.agg(F.count(F.lit(1)).alias("v"),
-                      F.count_if(F.col("status").isin("sehr_gut", "gut")).alias("_good"))
+    # One pass over the catalog: totals per matching name, then the account
+    # state of each name for the pending items of active accounts.
+    names = per_name(videos, F.count(F.lit(1)).alias("_n"),
+                     F.count_if(F.col("status").isin("sehr_gut", "gut")).alias("_g"),
+                     F.count_if((F.col("status") == "pending") & (F.col("is_physical") == 1)).alias("_p"))
+    directory = account_directory(accounts).select("name_key", "is_valid")
+    vids = names.join(directory, "name_key", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("v"), F.coalesce(F.sum("_g"), F.lit(0)).alias("_good"),
+        F.coalesce(F.sum(F.when(F.col("is_valid") == 1, F.col("_p"))), F.lit(0)).alias("_pv"))
     review = presort_queue.agg(F.count(F.lit(1)).alias("v"))
     plist = playlist_queue.agg(F.count(F.lit(1)).alias("v"))
     schema = audit.agg(F.count_if(~F.col("ok")).alias("v"))
@@ -112,12 +120,11 @@ def health_report(accounts: DataFrame, videos: DataFrame, presort_queue: DataFra
                          F.when(warn, "warn").otherwise("ok").alias("severity"),
                          F.col("v").cast("long").alias("value"))
 
-    pending_valid = video_counts(videos, accounts).select(F.col("pending_valid").alias("_pv"))
     rows = [
         check("active_accounts", active, F.col("v") == 0),
         check("total_videos", vids, F.col("v") == 0),
         check("missing_files", missing_total.select(F.col("missing_total").alias("v")), F.col("v") > 0),
-        check("review_queue", review.crossJoin(pending_valid), (F.col("v") == 0) & (F.col("_pv") > 0)),
+        check("review_queue", review.crossJoin(vids.select("_pv")), (F.col("v") == 0) & (F.col("_pv") > 0)),
         check("playlist_queue", plist.crossJoin(vids.select("_good")), (F.col("v") == 0) & (F.col("_good") > 0)),
         schema.select(F.lit("schema").alias("check_name"),
                       F.when(F.col("v") > 0, "fail").otherwise("ok").alias("severity"),

@@ -41,6 +41,25 @@ def test_health_report_flags_schema_and_counts(spark, medium):
     assert got["schema"] == ("fail", 1)
     n = duck_rows("SELECT count(*) FROM videos", medium)[0][0]
     assert got["total_videos"] == ("ok", n)
+    q = duck_rows("SELECT count(*) FROM presort_queue", medium)[0][0]
+    assert got["review_queue"] == ("ok" if q > 0 else "warn", q)
+
+
+def test_health_report_warns_on_empty_queues(spark, medium, scratch):
+    from reelhouse.operators import quality as ops
+    from reelhouse.operators.reports import file_totals, video_counts
+
+    videos = read_table(spark, medium, "videos")
+    accounts = read_table(spark, medium, "accounts")
+    empty_pre = read_table(spark, medium, "presort_queue").limit(0)
+    empty_pl = read_table(spark, medium, "playlist_queue").limit(0)
+    audit = quality.audit_tables(spark, medium)
+    got = {r.check_name: (r.severity, r.value) for r in ops.health_report(
+        accounts, videos, empty_pre, empty_pl, file_totals(videos, read_table(spark, medium, "media_files")),
+        audit).collect()}
+    pending_valid = video_counts(videos, accounts).first().pending_valid
+    assert got["review_queue"] == ("warn" if pending_valid > 0 else "ok", 0)
+    assert got["playlist_queue"][0] == "warn"
 
 
 def test_roster_cleaning_examples(spark):
