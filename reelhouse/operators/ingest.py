@@ -238,3 +238,22 @@ def ingest_summary(before: DataFrame, after: DataFrame) -> DataFrame:
                   F.count_if(F.col("status") == "pending").alias("to_classify"))
     return a.crossJoin(b).select(
         "total_videos", (F.col("total_videos") - F.col("_before")).alias("new_this_run"), "to_classify")
+
+
+def planned_summary(videos: DataFrame, records: DataFrame) -> DataFrame:
+    """``ingest_summary`` of merging ``records`` into ``videos``, without
+    building the merged catalog.
+
+    A merge never changes the status of a known row and adds one pending row
+    per accepted external id the catalog lacks, so counting those ids (a
+    distinct set anti-joined with the catalog's ids) gives the same figures.
+    """
+    known = videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
+    fresh = records.select("video_id").distinct().join(known, F.col("video_id") == F.col("_kv"), "left_anti")
+    added = fresh.agg(F.count(F.lit(1)).alias("new_this_run"))
+    before = videos.agg(F.count(F.lit(1)).alias("_before"),
+                        F.count_if(F.col("status") == "pending").alias("_pending"))
+    return before.crossJoin(added).select(
+        (F.col("_before") + F.col("new_this_run")).alias("total_videos"),
+        F.col("new_this_run"),
+        (F.col("_pending") + F.col("new_this_run")).alias("to_classify"))

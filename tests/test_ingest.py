@@ -68,3 +68,10 @@ def test_alias_groups_on_a_long_chain(spark):
     got = {r.node: r.label for r in labels.collect()}
     assert all(v == "0u00" for k, v in got.items() if k != "1lonely")
     assert got["1lonely"] == "1lonely"
+
+
+def test_planned_summary_equals_summary_of_the_merge(spark, odd):
+    videos = read_table(spark, odd, "videos")
+    records = ops.normalize_sidecars(read_table(spark, odd, "sidecars"), keep_body=True)
+    merged = ops.upsert_videos(videos, records)
+    assert ops.planned_summary(videos, records).collect() == ops.ingest_summary(videos, merged).collect()
