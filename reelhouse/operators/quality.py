@@ -64,9 +64,13 @@ def _duplicates(df: DataFrame, key, table: str, rule: str, row_key: str) -> Data
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(row_key).cast("string").alias("row_key"))
 
 
-def _rule(df: DataFrame, cond, table: str, rule: str, row_key: str) -> DataFrame:
-    return df.where(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                 F.col(row_key).cast("string").alias("row_key"))
+def _rules(df: DataFrame, rules: dict, table: str, row_key: str) -> DataFrame:
+    """Rows breaking any of ``rules`` (name -> condition), one row per broken
+    rule, checked in a single pass over the table."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]),
+                      lambda r: r.isNotNull())
+    return df.select(F.col(row_key).cast("string").alias("row_key"), F.explode(broken).alias("rule")).select(
+        F.lit(table).alias("table_name"), "rule", "row_key")
 
 
 def constraint_violations(accounts: DataFrame, videos: DataFrame, playlist_config: DataFrame,
@@ -75,14 +79,16 @@ def constraint_violations(accounts: DataFrame, videos: DataFrame, playlist_confi
     checks = [
         _duplicates(accounts, F.col("account_id"), "accounts", "dup_key", "account_id"),
         _duplicates(accounts, name_key("username"), "accounts", "dup_username", "account_id"),
-        _rule(accounts, F.char_length("username") > 255, "accounts", "too_long", "account_id"),
+        _rules(accounts, {"too_long": F.char_length("username") > 255}, "accounts", "account_id"),
         _duplicates(videos, F.col("id"), "videos", "dup_key", "id"),
         _duplicates(videos, F.col("video_id"), "videos", "dup_video_id", "id"),
-        _rule(videos, (F.char_length("video_id") > 64) | (F.char_length("account") > 128),
-              "videos", "too_long", "id"),
-        _rule(videos, F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES), "videos", "bad_enum", "id"),
-        _rule(playlist_config, F.col("worklist_mode").isNotNull() & ~F.col("worklist_mode").isin(*WORKLIST_MODES),
-              "playlist_config", "bad_enum", "id"),
+        _rules(videos, {
+            "too_long": (F.char_length("video_id") > 64) | (F.char_length("account") > 128),
+            "bad_enum": F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES),
+        }, "videos", "id"),
+        _rules(playlist_config, {
+            "bad_enum": F.col("worklist_mode").isNotNull() & ~F.col("worklist_mode").isin(*WORKLIST_MODES),
+        }, "playlist_config", "id"),
         _duplicates(playlist_config, F.col("id"), "playlist_config", "dup_key", "id"),
         _duplicates(playlist_queue, F.col("id"), "playlist_queue", "dup_key", "id"),
         _duplicates(presort_queue, F.col("queue_pos"), "presort_queue", "dup_key", "queue_pos"),
