@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.session import checkpoint_dir
@@ -20,3 +23,21 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address, and the folder's path on it."""
+    address = re.sub("^file:/+", "file:///", folder)
+    return fs.FileSystem.from_uri(address if ":/" in address else f"file://{address}")
+
+
+def write_file(folder: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write a file that appears under ``name`` only when it is whole, so that
+    tasks may run again or twice at once."""
+    store, root = open_folder(folder)
+    store.create_dir(root)
+    draft = f"{root}/_{name}-{uuid.uuid4().hex}"
+    with store.open_output_stream(draft) as out:
+        for part in parts:
+            out.write(part)
+    store.move(draft, f"{root}/{name}")

@@ -78,6 +78,14 @@ def slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, n
         first = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the byte spans ``starts`` to ``ends``; equal spans have equal hashes."""
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((LOWER_VALUES if lower else BYTE_VALUES)[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, len(down) - 1)])
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     """All words of a slice; equal words have equal hashes (``lower``: ignoring the case of A-Z)."""
     if not len(data):
@@ -90,11 +98,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Wor
     after[bounds[1:][bounds[1:] > 0] - 1] = True
     starts = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after) + 1
-    size = 1 << max(21, int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((LOWER_VALUES if lower else BYTE_VALUES)[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = span_hashes(data, starts, ends, lower)
     return Words(np.searchsorted(bounds, starts, side="right") - 1, starts, ends, hashes)
 
 
