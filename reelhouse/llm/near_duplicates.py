@@ -1,21 +1,24 @@
 """Near duplicates: an exact Jaccard join of word-shingle sets.
 
-Two texts whose sets overlap by ``percent`` must share a token among the first
-few tokens of each set, whatever one order all sets are sorted by.  Candidates
-must pass that test under several orders: the first one finds them through an
-index, the others are intersected with it before whole sets are compared.
-Every order puts widespread shingles last, so common passages seldom make
-candidates, and deals the rest by its own hash.
+Two texts whose sets overlap by ``percent`` must share tokens among the first
+ones of each set, whatever one order all sets are sorted by.  Candidates must
+pass that test under several orders: the first one finds them through an index,
+the others are intersected with it before whole sets are compared.  The first
+order puts widespread shingles last, so that common passages seldom make
+candidates; the others go by hash alone and ask for as many shared tokens as
+the overlap implies.
 
 Texts with equal sets are one node.  A first round tests each node against the
-smallest node it shares an index entry with; the second round tests only pairs
-whose nodes are still in different groups.  So a large group of near copies
-costs about one comparison a member, and no link between groups is lost.
+smallest node it shares an index entry with.  A second round compares crowds,
+nodes that the same long index entries hold, block by block inside tasks.  A
+third tests the remaining pairs whose nodes are still in different groups.  So
+a large group of near copies emits a few links a member, never all its pairs,
+and no link between groups is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
 from reelhouse.llm.storage import stage
-from reelhouse.llm.words import STEP, add_arrays, find_words, mix, runs, slices, utf8
+from reelhouse.llm.words import STEP, add_arrays, find_words, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
-SPREAD_BITS = 18  # the table of shingle counts has 2**18 cells at every corpus size
+SPREAD_BITS = 23  # the table of shingle counts has 2**23 cells at every corpus size
+COUNT_TOKENS = 2_000_000
 ORDER_SEEDS = np.array([0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0xCBBB9D5DC1059ED8], dtype=np.uint64)
 BUCKET_ENTRIES = 250_000  # index entries that one task should hold
-NODES_BITS = 23
+MARK_BITS = 23
+BLOCK_NODES = 512
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,17 +73,16 @@ def spread_class(counts: np.ndarray | None) -> np.ndarray:
     """How far each cell's count exceeds what rare shingles alone explain, in powers of two."""
     if counts is None:
         return np.zeros(1 << SPREAD_BITS, dtype=np.uint8)
-    usual = float(np.median(counts))
-    excess = np.maximum(counts - usual - 5 * np.sqrt(usual + 1) - 8, 0)
+    usual = float(counts.mean())
+    excess = np.maximum(counts - usual - 3 * np.sqrt(usual) - 1, 0)
     return np.ceil(np.log2(excess + 1)).astype(np.uint8)
 
 
-def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, seed: np.uint64,
-            percent: int) -> np.ndarray:
-    """Marks the tokens that lead their set in one order: every set that
+def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the tokens that lead their set in the first order: every set that
     overlaps it by ``percent`` shares one of them."""
     key = (classes[(hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
-           | mix(hashes ^ seed) >> np.uint64(6))
+           | mix(hashes ^ ORDER_SEEDS[0]) >> np.uint64(6))
     order = np.lexsort((key, rows))
     sizes = np.bincount(rows, minlength=n)
     full = np.flatnonzero(sizes)
@@ -90,16 +94,20 @@ def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, s
 
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SPREAD_BITS, dtype=np.int64)
+        counts, held = np.zeros(1 << SPREAD_BITS, dtype=np.uint32), [np.zeros(0, dtype=np.int64)]
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 rows, hashes = shingle_sets(data, bounds, size)
-                counts += np.bincount((hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64), minlength=len(counts))
+                held.append((hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64))
+                if sum(map(len, held)) >= COUNT_TOKENS:
+                    counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
+                    held = held[:1]
                 sizes, nodes = set_ids(rows, hashes, b - a)
                 yield pa.record_batch([batch.column("doc_id")[a:b], pa.array(sizes), pa.array(nodes),
                                        pa.nulls(b - a, pa.binary())], ["doc_id", "n_shingles", "node", "counts"])
+        counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
         if counts.any():
-            yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()], pa.binary())],
+            yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([pack_array(counts)], pa.binary())],
                                   ["doc_id", "n_shingles", "node", "counts"])
     return run
 
@@ -128,7 +136,7 @@ def _index_entries(size: int, percent: int, classes: np.ndarray, buckets: int):
                 new[np.unique(ids, return_index=True)[1]] = True
                 new &= ~np.isin(ids, seen)
                 seen = np.concatenate((seen, ids[new]))
-                take = leading(rows, hashes, b - a, classes, ORDER_SEEDS[0], percent) & new[rows]
+                take = leading(rows, hashes, b - a, classes, percent) & new[rows]
                 tokens.append(hashes[take])
                 nodes.append(ids[rows[take]])
                 held += int(take.sum())
@@ -161,89 +169,131 @@ def _sharing(table: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(lists[once], length), "node": node[at]})
 
 
-def _whole_sets(size: int, percent: int, classes: np.ndarray, wanted: np.ndarray):
-    """Sets of the nodes marked in ``wanted``, with their leading tokens under the other orders."""
+def _cells(doc_ids: pa.Array) -> np.ndarray:
+    return (mix(doc_ids.fill_null(0).to_numpy().astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
+def _whole_sets(size: int, marks: np.ndarray):
+    """The sets of the documents marked in ``marks``, each with its leading tokens under the other orders."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for a, b, data, bounds in slices(batch.column("text")):
+            cell = _cells(batch.column("doc_id"))
+            wanted = pa.array((marks[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
+            for a, b, data, bounds in slices(batch.column("text").filter(wanted)):
                 rows, hashes = shingle_sets(data, bounds, size)
                 sizes, ids = set_ids(rows, hashes, b - a)
-                new = np.zeros(b - a, dtype=bool)
-                new[np.unique(ids, return_index=True)[1]] = True
-                cell = ids & ((1 << NODES_BITS) - 1)
-                new &= ~np.isin(ids, seen) & (sizes > 0) & ((wanted[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
-                if not new.any():
-                    continue
-                seen = np.concatenate((seen, ids[new]))
-                take = new[rows]
-                rows, hashes = rows[take], hashes[take]
-                picked = np.flatnonzero(new)
 
-                def pack(values: np.ndarray, of: np.ndarray, picked: np.ndarray = picked) -> pa.Array:
-                    cuts = np.searchsorted(of, np.append(picked, b - a))
+                def pack(values: np.ndarray, of: np.ndarray, n: int = b - a) -> pa.Array:
+                    cuts = np.searchsorted(of, np.arange(n + 1))
                     return pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-                lead = [leading(rows, hashes, b - a, classes, seed, percent) for seed in ORDER_SEEDS[1:]]
-                yield pa.record_batch(
-                    [pa.array(ids[new]), pa.array(sizes[new]), pack(hashes, rows)]
-                    + [pack(hashes[x].astype(np.uint32), rows[x]) for x in lead], ["node", "size", "whole", "second", "third"])
+                leads = []
+                for seed in ORDER_SEEDS[1:]:
+                    place = mix(hashes ^ seed)
+                    lead = place < np.uint64(1 << 62)
+                    leads.append(pack(place[lead].astype(np.uint16), rows[lead]))
+                yield pa.record_batch([pa.array(ids), pa.array(sizes), pack(hashes, rows), *leads],
+                                      ["node", "size", "whole", "second", "third"])
     return run
 
 
+def _overlap(x: bytes, y: bytes, dtype: type) -> tuple[int, int, int]:
+    """How many values each side has, and how many they share at most."""
+    a, b = np.frombuffer(x, dtype=dtype), np.frombuffer(y, dtype=dtype)
+    return len(a), len(b), int(max(np.isin(a, b).sum(), np.isin(b, a).sum()))
+
+
 def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets overlap by ``percent``."""
     def side(name: str, *columns: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [all(_overlap(x[f"{o}_a"], x[f"{o}_b"], np.uint32) for o in ("second", "third"))
-                    for x in batch.to_pylist()]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x in batch.to_pylist():
-                both = _overlap(x["whole_a"], x["whole_b"], np.uint64)
-                keep.append(100 * both >= percent * ((len(x["whole_a"]) + len(x["whole_b"])) // 8 - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sized = (pairs.join(side("a", "size", "second", "third"), "a").join(side("b", "size", "second", "third"), "b")
+    def may_link(x: dict) -> bool:
+        # The sets have at least `shared` tokens in common, so few leading tokens of either can be missing in the other.
+        shared = -(-percent * (x["size_a"] + x["size_b"]) // (100 + percent))
+        for order in ("second", "third"):
+            a, b, both = _overlap(x[f"{order}_a"], x[f"{order}_b"], np.uint16)
+            if a - both > x["size_a"] - shared or b - both > x["size_b"] - shared:
+                return False
+        return True
+
+    def links(x: dict) -> bool:
+        a, b, both = _overlap(x["whole_a"], x["whole_b"], np.uint64)
+        return 100 * both >= percent * (a + b - both)
+
+    def only(test: Callable[[dict], bool]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                    yield part.select(["a", "b"]).filter(pa.array([test(x) for x in part.to_pylist()], pa.bool_()))
+        return run
+
+    leads = ("size", "second", "third")
+    sized = (pairs.join(side("a", *leads), "a").join(side("b", *leads), "b")
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
-    near = sized.select("a", "b", "second_a", "second_b", "third_a", "third_b").mapInArrow(shares, "a long, b long")
-    return near.join(side("a", "whole"), "a").join(side("b", "whole"), "b").mapInArrow(verify, "a long, b long")
+    near = stage(sized.mapInArrow(only(may_link), "a long, b long"), "near")
+    return stage(near.join(side("a", "whole"), "a").join(side("b", "whole"), "b").mapInArrow(only(links), "a long, b long"), "links")
 
 
-def _overlap(x: bytes, y: bytes, dtype: type) -> int:
-    both = np.concatenate((np.unique(np.frombuffer(x, dtype=dtype)), np.unique(np.frombuffer(y, dtype=dtype))))
-    both.sort()
-    return int((both[1:] == both[:-1]).sum())
-
-
-def _marked(nodes: DataFrame) -> np.ndarray:
-    """A bit map of fixed size (1 MB) in which each node has a bit; others may share it."""
+def _marked(doc_ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (1 MB) in which each document has a bit; others may share it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << NODES_BITS, dtype=bool)
+        bits = np.zeros(1 << MARK_BITS, dtype=bool)
         for batch in batches:
-            bits[batch.column(0).to_numpy() & ((1 << NODES_BITS) - 1)] = True
+            bits[_cells(batch.column(0))] = True
         yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bits"])
-    maps = nodes.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
+    maps = doc_ids.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
     return maps.treeReduce(np.bitwise_or, depth=3)
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a list's nodes that are in different groups."""
-    for batch in batches:
-        for row in batch.column("members"):
-            node = np.array([(m["label"], m["node"]) for m in row.as_py()], dtype=np.int64)
-            node = node[np.argsort(node[:, 0], kind="stable")]
-            ends = np.searchsorted(node[:, 0], node[:, 0], side="right")
-            for i, end in enumerate(ends):
-                if end < len(node):
-                    other = node[end:, 1]
-                    yield pa.record_batch([pa.array(np.minimum(other, node[i, 1])), pa.array(np.maximum(other, node[i, 1]))],
-                                          ["a", "b"])
+def _compare_blocks(percent: int):
+    """Compare all nodes of two blocks; emits each node with the smallest one that it reaches there."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table.column("node").to_numpy(), return_index=True)[1])
+        node, size = table.column("node").to_numpy(), table.column("size").to_numpy()
+        tokens = np.frombuffer(b"".join(x.as_py() for x in table.column("whole")), dtype=np.uint64)
+        order = np.argsort(tokens)
+        rows = np.repeat(np.arange(len(node)), size)[order]
+        column = np.cumsum(np.concatenate(([0], tokens[order][1:] != tokens[order][:-1])))
+        shared = np.bincount(column)[column] > 1
+        rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
+        both = np.zeros((len(node), len(node)), dtype=np.float32)
+        for first in range(0, column[-1] + 1 if len(column) else 0, 2048):
+            a, b = np.searchsorted(column, (first, first + 2048))
+            held = np.zeros((len(node), 2048), dtype=np.float32)
+            held[rows[a:b], column[a:b] - first] = 1
+            both += held @ held.T
+        linked = 100 * both >= percent * (size[:, None] + size[None, :] - both)
+        np.fill_diagonal(linked, True)
+        least = node.copy()
+        while True:
+            found = np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1)
+            if (found == least).all():
+                return pa.table({"a": least[least != node], "b": node[least != node]})
+            least = found
+    return run
+
+
+def _crowds(lists: DataFrame) -> DataFrame:
+    """``node, crowd``: nodes whose longest lists overlap have the longest of those in common."""
+    sizes = lists.groupBy("list").count()
+    home = lists.join(sizes, "list").groupBy("node").agg(F.max(F.struct("count", "list")).alias("home"))
+    over = lists.join(home, "node").groupBy("list").agg(F.max("home").alias("over"))
+    return home.join(over, F.col("home.list") == F.col("list")).select("node", F.col("over.list").alias("crowd"))
+
+
+def _across(percent: int):
+    """Pairs of a list's nodes that are in different groups and crowds and of similar size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column("members"):
+                members = np.array([(m["label"], m["node"], m["size"], m["crowd"]) for m in row.as_py()], dtype=np.int64)
+                label, node, size, crowd = members[np.argsort(members[:, 0], kind="stable")].T
+                for i, end in enumerate(np.searchsorted(label, label, side="right")):
+                    alike = 100 * np.minimum(size[i], size[end:]) >= percent * np.maximum(size[i], size[end:])
+                    other = node[end:][alike & (crowd[end:] != crowd[i])]
+                    if len(other):
+                        yield pa.record_batch([pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], ["a", "b"])
+    return run
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -265,21 +315,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     lists = stage(texts.mapInArrow(_index_entries(size, percent, classes, buckets), "bucket int, tokens binary, nodes binary")
                   .groupBy("bucket").applyInArrow(_sharing, "list long, node long"), "lists")
 
-    whole = stage(texts.mapInArrow(_whole_sets(size, percent, classes, _marked(lists.select("node"))),
-                                   "node long, size long, whole binary, second binary, third binary")
-                  .dropDuplicates(["node"]), "sets")
+    # One document stands for all with an equal set.
+    standing = lists.select("node").distinct().join(sets, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    whole = stage(texts.mapInArrow(_whole_sets(size, _marked(standing.select("doc_id"))),
+                                   "node long, size long, whole binary, second binary, third binary"), "sets")
     smallest = lists.groupBy("list").agg(F.min("node").alias("a"))
-    first = (lists.join(smallest, "list").where("node <> a").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")))
-    links = stage(_links(whole, first, percent), "links")
+    first = lists.join(smallest, "list").where("node <> a").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
+    links = _links(whole, first, percent)
     labels = smallest_reachable(links)
 
-    named = (lists.join(labels, "node", "left").select("list", "node", F.coalesce("label", "node").alias("label")))
-    split = named.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    pairs = (named.join(split.select("list"), "list").groupBy("list").agg(F.collect_set(F.struct("label", "node")).alias("members"))
-             .select("members").mapInArrow(_across, "a long, b long").distinct())
-    links = links.union(stage(_links(whole, stage(pairs, "pairs"), percent), "links"))
+    crowds = stage(_crowds(lists).join(labels, "node", "left").select("node", "crowd", F.coalesce("label", "node").alias("label")), "crowds")
+    mixed = (crowds.groupBy("crowd").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
+             .where("low <> high").select("crowd", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    dealt = (crowds.join(mixed, "crowd").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("node", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .join(whole.select("node", "size", "whole"), "node"))
+    within = dealt.groupBy("crowd", "low", "high").applyInArrow(_compare_blocks(percent), "a long, b long")
+    links = stage(links.union(within), "links")
     labels = smallest_reachable(links)
 
+    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("size"))
+    named = (lists.join(crowds.drop("label"), "node").join(labels, "node", "left")
+             .select("list", "node", "crowd", F.coalesce("label", "node").alias("label")))
+    split = (named.groupBy("list").agg(*[f(c).alias(n + c) for c in ("label", "crowd") for n, f in (("low_", F.min), ("high_", F.max))])
+             .where("low_label <> high_label and low_crowd <> high_crowd"))
+    pairs = (named.join(split.select("list"), "list").join(sizes, "node")
+             .groupBy("list").agg(F.collect_set(F.struct("label", "node", "size", "crowd")).alias("members"))
+             .select("members").mapInArrow(_across(percent), "a long, b long").distinct())
+    labels = smallest_reachable(links.union(_links(whole, stage(pairs, "pairs"), percent)))
+
     grouped = (sets.join(labels, "node", "left")
                .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).alias("label")))
     least = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import stage
-from reelhouse.llm.words import IS_SPACE, Words, add_arrays, find_words, runs, slices, span_hashes, utf8
+from reelhouse.llm.words import IS_SPACE, Words, add_arrays, find_words, pack_array, runs, slices, span_hashes, utf8
 from reelhouse.sources.tables import table_path
 
 CELL_BITS = 18
@@ -86,7 +86,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, cells = ngram_cells(find_words(data, bounds, lower=True))
             raw += np.bincount(cells, minlength=len(raw))
             trusted += np.bincount(cells[good[a:b][rows]], minlength=len(raw))
-    yield pa.record_batch([pa.array([np.concatenate((raw, trusted)).tobytes()], pa.binary())], ["counts"])
+    yield pa.record_batch([pa.array([pack_array(np.concatenate((raw, trusted)))], pa.binary())], ["counts"])
 
 
 def log_ratios(counts: np.ndarray | None) -> np.ndarray:

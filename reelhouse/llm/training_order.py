@@ -64,6 +64,9 @@ def write_in_order(docs: DataFrame, folder: str, end: int, dtype: str = "uint8",
     rows = docs.select("doc_id", F.coalesce("tokens", F.lit(b"")).alias("tokens")).rdd
     counts = rows.mapPartitions(lambda part: [sum(len(r[1]) // width + 1 for r in part)]).collect()
     first = np.concatenate(([0], np.cumsum(counts))).astype(np.int64)
+    stored = docs.agg(F.coalesce(F.sum(F.floor(F.length("tokens") / width)), F.lit(0)) + F.count(F.lit(1))).first()[0]
+    if stored != first[-1]:
+        raise ValueError("the documents changed while they were read")
     size = -(-int(first[-1]) // length)
     shards = -(-size // per_shard)
     ending = np.array([end], dtype=dtype).tobytes()

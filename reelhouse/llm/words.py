@@ -114,12 +114,30 @@ def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(h)
 
 
-def add_arrays(df: DataFrame, column: str, dtype: str = "int64") -> np.ndarray | None:
-    """The sum of equally long numpy arrays stored as bytes in ``column``.
+def pack_array(values: np.ndarray) -> bytes:
+    """An array of whole numbers as compressed bytes; see ``add_arrays``."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+
+
+def add_arrays(df: DataFrame, column: str) -> np.ndarray | None:
+    """The sum of equally long arrays stored in ``column`` by ``pack_array``.
 
     The arrays have one fixed length, whatever the input's size, and meet in
     a tree of partial sums.  None when there is no row.
     """
-    arrays = df.select(column).rdd.map(lambda r: np.frombuffer(r[0], dtype=dtype))
-    return arrays.treeAggregate(None, lambda a, b: b if a is None else a + b,
-                                lambda a, b: b if a is None else a if b is None else a + b, depth=3)
+    def unpack(body: bytes) -> np.ndarray:
+        size = 4 * int.from_bytes(body[:8], "little")
+        return np.frombuffer(pa.decompress(bytes(body[8:]), size, "zstd", asbytes=True), dtype=np.uint32)
+
+    def fold(bodies: Iterator[bytes]) -> Iterator[bytes]:
+        total = None
+        for body in bodies:
+            total = unpack(body) if total is None else np.minimum(total.astype(np.uint64) + unpack(body), 2**32 - 1)
+        if total is not None:
+            yield pack_array(total)
+
+    parts = df.select(column).rdd.map(lambda r: r[0]).mapPartitions(fold)
+    while parts.getNumPartitions() > 8:
+        parts = parts.coalesce(-(-parts.getNumPartitions() // 8), shuffle=True).mapPartitions(fold)
+    total = next(fold(iter(parts.collect())), None)
+    return None if total is None else unpack(total)
