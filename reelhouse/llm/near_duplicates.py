@@ -30,11 +30,11 @@ from reelhouse.llm.storage import stage
 from reelhouse.llm.words import STEP, add_arrays, find_words, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
-SPREAD_BITS = 23  # the table of shingle counts has 2**23 cells at every corpus size
+SPREAD_BITS = 22  # the table of shingle counts has 2**22 cells at every corpus size
 COUNT_TOKENS = 2_000_000
 ORDER_SEEDS = np.array([0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0xCBBB9D5DC1059ED8], dtype=np.uint64)
 BUCKET_ENTRIES = 250_000  # index entries that one task should hold
-MARK_BITS = 23
+MARK_BITS = 22
 BLOCK_NODES = 512
 
 
@@ -169,17 +169,15 @@ def _sharing(table: pa.Table) -> pa.Table:
     return pa.table({"list": np.repeat(lists[once], length), "node": node[at]})
 
 
-def _cells(doc_ids: pa.Array) -> np.ndarray:
-    return (mix(doc_ids.fill_null(0).to_numpy().astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+def _cells(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(0).to_numpy().astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
 def _whole_sets(size: int, marks: np.ndarray):
     """The sets of the documents marked in ``marks``, each with its leading tokens under the other orders."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = _cells(batch.column("doc_id"))
-            wanted = pa.array((marks[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
-            for a, b, data, bounds in slices(batch.column("text").filter(wanted)):
+            for a, b, data, bounds in slices(batch.column("text").filter(_is_marked(batch.column("doc_id"), marks))):
                 rows, hashes = shingle_sets(data, bounds, size)
                 sizes, ids = set_ids(rows, hashes, b - a)
 
@@ -204,7 +202,7 @@ def _overlap(x: bytes, y: bytes, dtype: type) -> tuple[int, int, int]:
 
 def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets overlap by ``percent``."""
-    def side(name: str, *columns: str) -> DataFrame:
+    def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     def may_link(x: dict) -> bool:
@@ -228,40 +226,81 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         return run
 
     leads = ("size", "second", "third")
-    sized = (pairs.join(side("a", *leads), "a").join(side("b", *leads), "b")
+    sized = (pairs.join(side(sets, "a", *leads), "a").join(side(sets, "b", *leads), "b")
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
     near = stage(sized.mapInArrow(only(may_link), "a long, b long"), "near")
-    return stage(near.join(side("a", "whole"), "a").join(side("b", "whole"), "b").mapInArrow(only(links), "a long, b long"), "links")
+    few = _pick(sets.select("node", "whole"), near.select("a").union(near.select("b")))
+    return stage(near.join(side(few, "a", "whole"), "a").join(side(few, "b", "whole"), "b")
+                 .mapInArrow(only(links), "a long, b long"), "links")
 
 
-def _marked(doc_ids: DataFrame) -> np.ndarray:
-    """A bit map of fixed size (1 MB) in which each document has a bit; others may share it."""
+def _is_marked(ids: pa.Array, marks: np.ndarray) -> pa.Array:
+    cell = _cells(ids)
+    return pa.array((marks[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
+
+
+def _pick(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``sets`` for ``nodes`` and few others, so that a join moves little else."""
+    marks = _marked(nodes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(_is_marked(batch.column("node"), marks))
+    return sets.mapInArrow(run, sets.schema)
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (512 KB) in which each id has a bit; others may share it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(1 << MARK_BITS, dtype=bool)
         for batch in batches:
             bits[_cells(batch.column(0))] = True
         yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bits"])
-    maps = doc_ids.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
+    maps = ids.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
     return maps.treeReduce(np.bitwise_or, depth=3)
 
 
+def _overlaps(bodies: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The size of every set and, for every two sets, how many values they share."""
+    sets = [np.unique(np.frombuffer(x.as_py(), dtype=dtype)) for x in bodies]
+    size = np.array([len(x) for x in sets])
+    tokens = np.concatenate(sets)
+    order = np.argsort(tokens, kind="stable")
+    rows, tokens = np.repeat(np.arange(len(sets)), size)[order], tokens[order]
+    column = np.cumsum(np.concatenate(([0], tokens[1:] != tokens[:-1])))[:len(tokens)]
+    shared = np.bincount(column)[column] > 1
+    rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, column[-1] + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, (first, first + 2048))
+        held = np.zeros((len(sets), 2048), dtype=np.float32)
+        held[rows[a:b], column[a:b] - first] = 1
+        both += held @ held.T
+    return size, both
+
+
+def _once(table: pa.Table) -> pa.Table:
+    return table.take(np.unique(table.column("node").to_numpy(), return_index=True)[1])
+
+
+def _may_link_in_blocks(percent: int):
+    """The nodes of two blocks that may link with a node of another group, by their leading tokens."""
+    def run(table: pa.Table) -> pa.Table:
+        table = _once(table)
+        label, size = table.column("label").to_numpy(), table.column("size").to_numpy()
+        leading, both = _overlaps(table.column("second"), np.uint16)
+        shared = np.ceil(percent * (size[:, None] + size[None, :]) / (100 + percent) - 1e-9)
+        near = (leading[:, None] - both <= size[:, None] - shared) & (label[:, None] != label[None, :])
+        return pa.table({"node": table.column("node").filter(pa.array((near & near.T).any(axis=1)))})
+    return run
+
+
 def _compare_blocks(percent: int):
     """Compare all nodes of two blocks; emits each node with the smallest one that it reaches there."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.take(np.unique(table.column("node").to_numpy(), return_index=True)[1])
-        node, size = table.column("node").to_numpy(), table.column("size").to_numpy()
-        tokens = np.frombuffer(b"".join(x.as_py() for x in table.column("whole")), dtype=np.uint64)
-        order = np.argsort(tokens)
-        rows = np.repeat(np.arange(len(node)), size)[order]
-        column = np.cumsum(np.concatenate(([0], tokens[order][1:] != tokens[order][:-1])))
-        shared = np.bincount(column)[column] > 1
-        rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
-        both = np.zeros((len(node), len(node)), dtype=np.float32)
-        for first in range(0, column[-1] + 1 if len(column) else 0, 2048):
-            a, b = np.searchsorted(column, (first, first + 2048))
-            held = np.zeros((len(node), 2048), dtype=np.float32)
-            held[rows[a:b], column[a:b] - first] = 1
-            both += held @ held.T
+        table = _once(table)
+        node = table.column("node").to_numpy()
+        size, both = _overlaps(table.column("whole"), np.uint64)
         linked = 100 * both >= percent * (size[:, None] + size[None, :] - both)
         np.fill_diagonal(linked, True)
         least = node.copy()
@@ -330,9 +369,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     own = F.pmod(F.xxhash64("node"), "blocks")
     dealt = (crowds.join(mixed, "crowd").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("node", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .join(whole.select("node", "size", "whole"), "node"))
-    within = dealt.groupBy("crowd", "low", "high").applyInArrow(_compare_blocks(percent), "a long, b long")
+             .select("node", "label", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    blocks = ["crowd", "low", "high"]
+    near = stage(dealt.join(whole.select("node", "size", "second"), "node").groupBy(*blocks)
+                 .applyInArrow(_may_link_in_blocks(percent), "node long").distinct(), "near")
+    within = (dealt.join(near, "node").join(_pick(whole.select("node", "whole"), near), "node").groupBy(*blocks)
+              .applyInArrow(_compare_blocks(percent), "a long, b long"))
     links = stage(links.union(within), "links")
     labels = smallest_reachable(links)
 
