@@ -257,7 +257,7 @@ def _marked(ids: DataFrame) -> np.ndarray:
             bits[_cells(batch.column(0))] = True
         yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bits"])
     maps = ids.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
-    return maps.treeReduce(np.bitwise_or, depth=3)
+    return maps.treeAggregate(np.zeros(1 << (MARK_BITS - 3), dtype=np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
 
 
 def _overlaps(bodies: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:

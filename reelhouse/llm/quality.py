@@ -127,7 +127,7 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, slack: float = 3) -> DataF
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("_trusted", F.lit(True)))
     texts = (docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(stage(known, "trusted")), "doc_id", "left")
              .select("doc_id", "text", F.coalesce("_trusted", F.lit(False)).alias("trusted")))
-    ratios = log_ratios(add_arrays(texts.mapInArrow(_count_cells, "counts binary"), "counts"))
+    ratios = log_ratios(add_arrays(stage(texts.mapInArrow(_count_cells, "counts binary"), "counts"), "counts"))
     scored = stage(texts.mapInArrow(_score(ratios), "doc_id long, trusted boolean, n_words long, word_chars long, n_symbols long, "
                                                     "n_dup_lines long, n_repeat_words long, ratio double"), "scored")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)

@@ -17,11 +17,23 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = "1000"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later reads neither repeat
-    its work nor depend on the executors that did it."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    its work nor depend on the executors that did it.
+
+    Python functions in its plan get small batches, since rows may hold long texts.
+    """
+    conf, folder = df.sparkSession.conf, fresh_folder(df.sparkSession, name)
+    before = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -86,12 +86,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, len(down) - 1)])
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """All words of a slice; equal words have equal hashes (``lower``: ignoring the case of A-Z)."""
+def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """All words of a slice; equal words have equal hashes (``lower``: ignoring
+    the case of A-Z).  ``breaks`` marks the bytes that part words."""
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none, none, none, none.astype(np.uint64))
-    space = IS_SPACE[data]
+    space = breaks[data]
     before = np.concatenate(([True], space[:-1]))
     after = np.concatenate((space[1:], [True]))
     before[bounds[:-1][bounds[:-1] < len(data)]] = True
