@@ -57,8 +57,8 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray, words: Words) -> dict[
     breaks = np.flatnonzero(data == 10)
     starts = np.union1d(bounds[:-1], breaks + 1)
     starts = starts[starts < len(data)]
-    ends = np.minimum(np.append(starts[1:], len(data)), len(data))
-    ends = ends - (data[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    ends = ends - (data[ends - 1] == 10)
     filled = np.concatenate(([0], np.cumsum(inside)))
     has_word = filled[ends] > filled[starts]
     starts, ends = starts[has_word], ends[has_word]

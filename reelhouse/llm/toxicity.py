@@ -63,7 +63,7 @@ def _list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("toxic")[a:b], pa.array(lists, pa.list_(pa.int64()))], ["toxic", "cells"])
 
 
-def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: float = 0.05, decay: float = 0.001,
+def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: float = 0.05, decay: float = 0.003,
                 seed: int = 5) -> np.ndarray:
     """Fit intercept, weights and ``FACTORS`` factors per term, in the rows of one
     array, to a table of 0 and 1, by gradient steps with Adam's step sizes."""
