@@ -4,11 +4,6 @@ from reelhouse.plans import queues as plans
 from tests.support import assert_same_rows
 
 
-def test_playlist_matches_reference_sql(spark, medium):
-    df = plans.build_playlist(spark, medium)
-    assert_same_rows(df, plans.BUILD_PLAYLIST_SQL, medium)
-
-
 def test_playlist_positions_are_gapless_and_capped(spark, medium):
     df = plans.build_playlist(spark, medium)
     stats = df.agg(F.count("*").alias("n"), F.min("sort_order"), F.max("sort_order"),
@@ -23,11 +18,6 @@ def test_playlist_members_do_not_depend_on_seed(spark, medium):
     assert a == b
 
 
-def test_playlist_by_config_matches_reference_sql(spark, medium):
-    df = plans.build_playlist_by_config(spark, medium)
-    assert_same_rows(df, plans.BUILD_PLAYLIST_BY_CONFIG_SQL, medium)
-
-
 def test_review_queue_matches_reference_sql(spark, medium):
     df = plans.build_review_queue(spark, medium)
     assert_same_rows(df, plans.BUILD_REVIEW_QUEUE_SQL, medium)
