@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
 from reelhouse.llm.storage import stage
-from reelhouse.llm.words import STEP, add_arrays, find_words, mix, pack_array, runs, slices, utf8
+from reelhouse.llm.words import STEP, add_arrays, find_words, fold_arrays, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
 SPREAD_BITS = 22  # the table of shingle counts has 2**22 cells at every corpus size
-COUNT_TOKENS = 2_000_000
 ORDER_SEEDS = np.array([0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0xCBBB9D5DC1059ED8], dtype=np.uint64)
 BUCKET_ENTRIES = 250_000  # index entries that one task should hold
 MARK_BITS = 22
@@ -94,18 +93,14 @@ def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, p
 
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held = np.zeros(1 << SPREAD_BITS, dtype=np.uint32), [np.zeros(0, dtype=np.int64)]
+        counts = np.zeros(1 << SPREAD_BITS, dtype=np.uint32)
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 rows, hashes = shingle_sets(data, bounds, size)
-                held.append((hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64))
-                if sum(map(len, held)) >= COUNT_TOKENS:
-                    counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
-                    held = held[:1]
+                np.add.at(counts, (hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64), np.uint32(1))
                 sizes, nodes = set_ids(rows, hashes, b - a)
                 yield pa.record_batch([batch.column("doc_id")[a:b], pa.array(sizes), pa.array(nodes),
                                        pa.nulls(b - a, pa.binary())], ["doc_id", "n_shingles", "node", "counts"])
-        counts += np.bincount(np.concatenate(held), minlength=len(counts)).astype(np.uint32)
         if counts.any():
             yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.array([pack_array(counts)], pa.binary())],
                                   ["doc_id", "n_shingles", "node", "counts"])
@@ -255,9 +250,10 @@ def _marked(ids: DataFrame) -> np.ndarray:
         bits = np.zeros(1 << MARK_BITS, dtype=bool)
         for batch in batches:
             bits[_cells(batch.column(0))] = True
-        yield pa.record_batch([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bits"])
-    maps = ids.mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
-    return maps.treeAggregate(np.zeros(1 << (MARK_BITS - 3), dtype=np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
+        marks = np.packbits(bits, bitorder="little")
+        yield pa.record_batch([pa.array([pack_array(marks.view(np.uint32))], pa.binary())], ["marks"])
+    marks = fold_arrays(stage(ids.mapInArrow(run, "marks binary"), "marks"), "marks", np.bitwise_or)
+    return np.zeros(1 << (MARK_BITS - 3), dtype=np.uint8) if marks is None else marks.view(np.uint8)
 
 
 def _overlaps(bodies: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ many texts at once; a text is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -80,7 +80,7 @@ def slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, n
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """Hashes of the byte spans ``starts`` to ``ends``; equal spans have equal hashes."""
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((LOWER_VALUES if lower else BYTE_VALUES)[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[np.minimum(starts, len(down) - 1)])
@@ -116,29 +116,40 @@ def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_array(values: np.ndarray) -> bytes:
-    """An array of whole numbers as compressed bytes; see ``add_arrays``."""
+    """An array of whole numbers as compressed bytes; see ``fold_arrays``."""
     return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.uint32).tobytes(), "zstd", asbytes=True)
 
 
-def add_arrays(df: DataFrame, column: str) -> np.ndarray | None:
-    """The sum of equally long arrays stored in ``column`` by ``pack_array``.
+def _unpack_array(body: bytes) -> np.ndarray:
+    size = 4 * int.from_bytes(body[:8], "little")
+    return np.frombuffer(pa.decompress(body[8:], size, "zstd", asbytes=True), dtype=np.uint32)
 
-    The arrays have one fixed length, whatever the input's size, and meet in
-    a tree of partial sums.  None when there is no row.
-    """
-    def unpack(body: bytes) -> np.ndarray:
-        size = 4 * int.from_bytes(body[:8], "little")
-        return np.frombuffer(pa.decompress(bytes(body[8:]), size, "zstd", asbytes=True), dtype=np.uint32)
 
-    def fold(bodies: Iterator[bytes]) -> Iterator[bytes]:
+def fold_arrays(df: DataFrame, column: str, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """``combine`` over the equally long arrays stored in ``column`` by ``pack_array``.
+
+    The arrays have one fixed length, whatever the input's size, and meet in a
+    tree of partial results, of which the last one is returned.  None when
+    there is no row.  ``df`` should be a stored table.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for body in bodies:
-            total = unpack(body) if total is None else np.minimum(total.astype(np.uint64) + unpack(body), 2**32 - 1)
+        for batch in batches:
+            for body in batch.column(0):
+                part = _unpack_array(body.as_py())
+                total = part if total is None else combine(total, part)
         if total is not None:
-            yield pack_array(total)
+            yield pa.record_batch([pa.array([pack_array(total)], pa.binary())], ["body"])
 
-    parts = df.select(column).rdd.map(lambda r: r[0]).mapPartitions(fold)
-    while parts.getNumPartitions() > 8:
-        parts = parts.coalesce(-(-parts.getNumPartitions() // 8), shuffle=True).mapPartitions(fold)
-    total = next(fold(iter(parts.collect())), None)
-    return None if total is None else unpack(total)
+    tasks = df.rdd.getNumPartitions()
+    parts = df.select(column).mapInArrow(fold, "body binary")
+    while tasks > 1:
+        tasks = -(-tasks // 8)
+        parts = parts.repartition(tasks).mapInArrow(fold, "body binary")
+    last = parts.first()
+    return None if last is None else _unpack_array(bytes(last[0]))
+
+
+def add_arrays(df: DataFrame, column: str) -> np.ndarray | None:
+    """The sum of the arrays stored in ``column``; see ``fold_arrays``."""
+    return fold_arrays(df, column, lambda a, b: np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32))
