@@ -71,10 +71,12 @@ def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: fl
     held[:2] = 0
     mean, square = np.zeros_like(held), np.zeros_like(held)
     for step in range(1, steps + 1):
-        factors = held[2:].T
+        # Products in the table's own precision need no wider copy of it.
+        weights, factors = held[1].astype(known.dtype), held[2:].T.astype(known.dtype)
         sums = known @ factors
-        margin = held[0, 0] + known @ held[1] + (sums**2 - known @ factors**2).sum(axis=1) / 2
+        margin = held[0, 0] + known @ weights + (sums**2 - known @ factors**2).sum(axis=1) / 2
         miss = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) / len(toxic)
+        miss = miss.astype(known.dtype)
         pull = decay * held
         pull[0] = 0
         pull[0, 0] = miss.sum()
@@ -85,13 +87,20 @@ def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: fl
     return held
 
 
-def _fit(cells: np.ndarray):
+def _mark_cells(cells: np.ndarray):
+    """Replaces each text's terms by one bit for each of ``cells``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [np.packbits(np.isin(cells, x.values.to_numpy())).tobytes() for x in batch.column("cells")]
+            yield pa.record_batch([batch.column("toxic"), pa.array(marks, pa.binary())], ["toxic", "marks"])
+    return run
+
+
+def _fit(terms: int):
     """Fits the machine to the bounded set of examples, in one task."""
     def run(table: pa.Table) -> pa.Table:
-        known = np.zeros((len(table), len(cells)), dtype=np.float32)
-        for row, x in enumerate(table.column("cells")):
-            known[row] = np.isin(cells, x.values.to_numpy())
-        held = fit_machine(known, table.column("toxic").to_numpy())
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), dtype=np.uint8).reshape(len(table), -1)
+        held = fit_machine(np.unpackbits(marks, axis=1, count=terms).astype(np.float32), table.column("toxic").to_numpy())
         return pa.table({"held": pa.array([held.tobytes()], pa.binary())})
     return run
 
@@ -114,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     telling = (examples.select("toxic", F.explode("cells").alias("cell")).groupBy("cell").agg((gap * gap / n / (1 - n / (count + 1))).alias("gain"))
                .orderBy(F.desc("gain"), "cell").limit(TERMS))
     cells = np.sort(np.array([r["cell"] for r in telling.collect()], dtype=np.int64))
-    body = examples.groupBy().applyInArrow(_fit(cells), "held binary").first()[0]
+    marked = stage(examples.mapInArrow(_mark_cells(cells), "toxic double, marks binary"), "marked")
+    body = marked.groupBy().applyInArrow(_fit(len(cells)), "held binary").first()[0]
     held = np.frombuffer(body).reshape(FACTORS + 2, -1)
     return Model(cells, held[0, 0], held[1], held[2:].T)
 
