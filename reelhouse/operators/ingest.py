@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.functions.dates import minute_number, upload_date, whole_seconds
@@ -30,21 +31,25 @@ def _nonempty(c: Column) -> Column:
 
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
-    """Sidecar rows with the parsed body as struct column ``j``.
+    """Sidecar rows with the parsed body as struct column ``j``, NULL when the
+    body is not exactly one JSON object.
 
-    ``j._corrupt_record`` is set (or ``j`` is NULL) when the body is not one
-    JSON object.
+    The body is parsed as the first item of a list that ends with a mark: text
+    after the object breaks the list, and a second object moves the mark.
     """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    return sidecars.withColumn("j", F.from_json("body", schemas.SIDECAR_JSON, opts))
+    item = T.StructType([*schemas.SIDECAR_JSON.fields, T.StructField("_end", T.StringType())])
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"_end":"1"}]')), T.ArrayType(item), {"allowSingleQuotes": "false"})
+    # Filters on a generated column stay above the parse, so each body is parsed once.
+    parsed = sidecars.select("*", F.explode_outer(F.array(items)).alias("_items"))
+    whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))["_end"] == "1")
+    return parsed.withColumn("j", F.when(whole, F.get("_items", F.lit(0)))).drop("_items")
 
 
 def _reason() -> Column:
     j = F.col("j")
-    bad = j.isNull() | j["_corrupt_record"].isNotNull()
     no_id = ~_nonempty(j["id"])
     no_uploader = ~_nonempty(j["uploader"]) & ~_nonempty(j["uploader_id"])
-    return (F.when(bad, "bad_json").when(no_id, "no_id").when(no_uploader, "no_uploader"))
+    return (F.when(j.isNull(), "bad_json").when(no_id, "no_id").when(no_uploader, "no_uploader"))
 
 
 def classify_sidecars(sidecars: DataFrame) -> DataFrame:
@@ -58,6 +63,11 @@ def sidecar_rejects(sidecars: DataFrame) -> DataFrame:
         .select("file_path", "modified_at", "reason")
 
 
+def _number(text: Column, kind: str) -> Column:
+    """The number written in ``text``; 0 when there is none or ``kind`` cannot hold it."""
+    return F.coalesce(text.try_cast("double").try_cast(kind), F.lit(0).cast(kind))
+
+
 def _normalized_columns(keep_body: bool) -> list[Column]:
     j = F.col("j")
     account = F.when(_nonempty(j["uploader"]), j["uploader"]).otherwise(j["uploader_id"])
@@ -66,10 +76,10 @@ def _normalized_columns(keep_body: bool) -> list[Column]:
         F.col("modified_at"),
         j["id"].alias("video_id"),
         account.alias("account"),
-        F.coalesce(F.round(j["duration"]), F.lit(0.0)).cast("int").alias("duration"),
-        F.coalesce(j["width"], F.lit(0.0)).cast("int").alias("width"),
-        F.coalesce(j["height"], F.lit(0.0)).cast("int").alias("height"),
-        F.coalesce(j["view_count"], F.lit(0.0)).cast("long").alias("view_count"),
+        _number(F.round(j["duration"].try_cast("double")), "int").alias("duration"),
+        _number(j["width"], "int").alias("width"),
+        _number(j["height"], "int").alias("height"),
+        _number(j["view_count"], "long").alias("view_count"),
         F.coalesce(j["description"], F.lit("")).alias("description"),
         upload_date(j["upload_date"]).alias("upload_date"),
         media_path(account, j["id"]).alias("rel_path"),
@@ -93,8 +103,8 @@ def normalize_sidecars(sidecars: DataFrame, keep_body: bool = False) -> DataFram
     """Accepted records as typed catalog fields, one row per accepted row.
 
     ``account`` is ``uploader`` when non-empty, else ``uploader_id``;
-    ``duration`` is rounded half away from zero; missing numbers are 0 and a
-    missing description is ``''``; ``upload_date`` is NULL unless a real
+    ``duration`` is rounded half away from zero; numbers that are missing,
+    unreadable or too large for their column are 0 and a missing description is ``''``; ``upload_date`` is NULL unless a real
     ``yyyyMMdd`` date; ``rel_path`` is ``VIDEOS/<account>/<video_id>.mp4``.
     With ``keep_body`` the raw body stays as the last tie-break of the order.
     """

@@ -136,22 +136,10 @@ TABLES: dict[str, T.StructType] = {
     "archive_lines": TEXT_LINES,
 }
 
-# Fields of a sidecar metadata record that ingest reads; other keys are
-# ignored.  ``_corrupt_record`` receives bodies that are not one JSON object.
-SIDECAR_JSON = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("uploader", T.StringType()),
-    T.StructField("uploader_id", T.StringType()),
-    T.StructField("duration", T.DoubleType()),
-    # Numbers are read as doubles so that a value written as 1080.0 does not
-    # mark the whole record unreadable; they are cast to integers later.
-    T.StructField("width", T.DoubleType()),
-    T.StructField("height", T.DoubleType()),
-    T.StructField("view_count", T.DoubleType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("upload_date", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
+# Fields of a sidecar record that the catalog uses; others are ignored.  All are
+# read as text, so that no value's type makes a record unreadable.
+SIDECAR_JSON = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "id", "uploader", "uploader_id", "duration", "width", "height", "view_count", "description", "upload_date")])
 
 FORMAT = T.StructType([
     T.StructField("format_id", T.StringType()),

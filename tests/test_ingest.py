@@ -75,3 +75,20 @@ def test_planned_summary_equals_summary_of_the_merge(spark, odd):
     records = ops.normalize_sidecars(read_table(spark, odd, "sidecars"), keep_body=True)
     merged = ops.upsert_videos(videos, records)
     assert ops.planned_summary(videos, records).collect() == ops.ingest_summary(videos, merged).collect()
+
+
+def test_odd_values_and_bodies(spark):
+    # Made-up sidecar bodies for the test, deliberately malformed or with values of the wrong type.
+    bodies = {
+        "text": '{"id": 7, "uploader": "x", "duration": "12", "width": "640"}',
+        "flag": '{"id": "1", "uploader": "x", "width": true, "view_count": {"n": 1}}',
+        "huge": '{"id": "1", "uploader": "x", "duration": 1e12, "view_count": 1e30}',
+        "spaced": ' {"id": "1", "uploader": "x", "height": 1080.0}\n',
+        "junk": '{"id": "1", "uploader": "x"} junk', "two": '{"id": "1", "uploader": "x"}{"id": "2"}',
+        "pair": '{"id": "1", "uploader": "x"},{"id": "2"}', "closed": '{"id": "1", "uploader": "x"}] {}',
+        "null": "null", "empty": "", "none": None, "text only": '"x"'}
+    df = spark.createDataFrame([(k, None, b) for k, b in bodies.items()],
+                               "file_path string, modified_at timestamp_ntz, body string")
+    got = {r.file_path: (r.video_id, r.duration, r.width, r.height, r.view_count) for r in ops.normalize_sidecars(df).collect()}
+    assert got == {"text": ("7", 12, 640, 0, 0), "flag": ("1", 0, 0, 0, 0), "huge": ("1", 0, 0, 0, 0), "spaced": ("1", 0, 0, 1080, 0)}
+    assert {(r.file_path, r.reason) for r in ops.sidecar_rejects(df).collect()} == {(k, "bad_json") for k in bodies.keys() - got.keys()}
