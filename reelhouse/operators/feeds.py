@@ -145,7 +145,10 @@ def fetch_manifest(feeds: DataFrame, accounts: DataFrame, videos: DataFrame, arc
     """Downloads of a fetch run: per planned account, the first
     ``per_account_new`` entries of its latest listing that are not on its
     skip list, with target paths."""
-    plan = fetch_plan(accounts, videos, quota).select(name_key("username").alias("name_key"), "username")
+    # Of accounts that share a name, the owner alone decides whether it is fetched.
+    owners = account_directory(accounts).select("account_id")
+    plan = (fetch_plan(accounts.join(owners, "account_id", "left_semi"), videos, quota)
+            .select(name_key("username").alias("name_key"), "username"))
     listings = latest_listings(feeds).join(plan, "name_key")
     entries = feed_entries(listings, keep=("name_key", "username"))
     ids = entries.select("name_key", "username", "entry_pos", F.col("e.id").alias("video_id")) \

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.functions.names import clean_account_name, name_key
-from reelhouse.operators.accounts import account_directory
 from reelhouse.operators.numbering import global_rank
 
 
@@ -21,15 +20,17 @@ def validity_changes(accounts: DataFrame, names: DataFrame, valid: int = 1) -> D
     """One row per group of matching names: ``name_key, outcome, account_id, name``.
 
     ``NEU``: no account matches; a new id above every existing one is
-    assigned.  ``SKIP``: the matching account already has ``is_valid =
-    valid``.  ``UPDATE``: otherwise (NULL included); the id is kept.
+    assigned.  ``SKIP``: all matching accounts already have ``is_valid =
+    valid``.  ``UPDATE``: otherwise (NULL included).  Both name the smallest
+    matching id.
     ``name`` is the group's smallest spelling, used for new accounts.
     """
     groups = names.groupBy(name_key("name").alias("name_key")).agg(F.min("name").alias("name"))
-    directory = account_directory(accounts).select("name_key", "account_id", "is_valid")
+    directory = accounts.groupBy(name_key("username").alias("name_key")).agg(
+        F.min("account_id").alias("account_id"), F.bool_and(F.col("is_valid").eqNullSafe(valid)).alias("_same"))
     joined = groups.join(directory, "name_key", "left")
     outcome = (F.when(F.col("account_id").isNull(), "NEU")
-               .when(F.col("is_valid") == valid, "SKIP").otherwise("UPDATE"))
+               .when(F.col("_same"), "SKIP").otherwise("UPDATE"))
     marked = joined.withColumn("outcome", outcome)
     # New accounts are few (one per unknown name); number them after the
     # largest id in name order.

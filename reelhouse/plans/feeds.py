@@ -185,7 +185,7 @@ FETCH_MANIFEST_SQL = f"""
 WITH {ACCOUNT_DIRECTORY}, {_LATEST},
 cnt AS (SELECT a.account_id, count(*) AS n FROM videos v JOIN acc a ON a.nk = lower(rtrim(v.account))
         WHERE v.video_id IS NOT NULL GROUP BY a.account_id),
-plan AS (SELECT a.username, lower(rtrim(a.username)) AS nk FROM accounts a
+plan AS (SELECT a.username, a.nk FROM acc a
          LEFT JOIN cnt c ON c.account_id = a.account_id WHERE a.is_valid = 1 AND coalesce(c.n, 0) < 100),
 arr AS (
   SELECT p.username, p.nk,

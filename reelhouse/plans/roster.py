@@ -62,10 +62,9 @@ SELECT name FROM names
 SET_ACCOUNT_VALIDITY_SQL = f"""
 WITH {_NAMES},
 acc AS (
-  SELECT nk, account_id, is_valid FROM (
-    SELECT lower(rtrim(username)) AS nk, account_id, is_valid,
-           row_number() OVER (PARTITION BY lower(rtrim(username)) ORDER BY account_id) AS rn
-    FROM accounts) WHERE rn = 1),
+  SELECT lower(rtrim(username)) AS nk, min(account_id) AS account_id,
+         min(CASE WHEN is_valid = 1 THEN 1 ELSE 0 END) AS is_valid
+  FROM accounts GROUP BY 1),
 g AS (SELECT DISTINCT lower(rtrim(name)) AS name_key FROM names),
 j AS (SELECT g.name_key, a.account_id, a.is_valid FROM g LEFT JOIN acc a ON a.nk = g.name_key)
 SELECT name_key,

@@ -45,3 +45,20 @@ def test_approx_distinct_ids_within_five_percent(spark, medium):
     assert set(got) >= set(exact)
     for account, n in exact.items():
         assert abs(got[account].approx_ids - n) <= 0.05 * n
+
+
+def test_accounts_that_share_a_name(spark):
+    from reelhouse.operators import feeds as ops
+    from reelhouse.operators import roster
+    accounts = spark.createDataFrame([(1, "ana", 1), (2, "ANA", 0), (3, "bob", 1), (4, "Bob ", 1)],
+                                     "account_id long, username string, is_valid int")
+    videos = spark.createDataFrame([(str(i), "Ana") for i in range(120)], "video_id string, account string")
+    feeds = spark.createDataFrame([(n, None, f'{{"entries": [{{"id": "new-{n}"}}]}}') for n in ("ana", "bob")],
+                                  "account string, fetched_at timestamp_ntz, body string")
+    archive = spark.createDataFrame([], "value string")
+    both_active = accounts.replace(0, 1, "is_valid")
+    got = ops.fetch_manifest(feeds, both_active, videos, archive).collect()
+    assert [(r.username, r.video_id) for r in got] == [("bob", "new-bob")]
+    names = spark.createDataFrame([("ana",), ("BOB",)], "name string")
+    got = {(r.name_key, r.outcome, r.account_id) for r in roster.validity_changes(accounts, names).collect()}
+    assert got == {("ana", "UPDATE", 1), ("bob", "SKIP", 3)}
