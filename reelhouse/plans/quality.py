@@ -34,7 +34,7 @@ def health_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the checks.  The audit SQL states the columns the
-# sample catalogs hold and the cursors table they lack.
+# sample catalogs hold.
 AUDIT_TABLES_SQL = """
 SELECT 'accounts' AS table_name, true AS present, (SELECT count(*) FROM accounts) AS rows,
        CAST([] AS VARCHAR[]) AS missing_columns, true AS ok
@@ -42,7 +42,7 @@ UNION ALL SELECT 'videos', true, (SELECT count(*) FROM videos), CAST([] AS VARCH
 UNION ALL SELECT 'presort_queue', true, (SELECT count(*) FROM presort_queue), CAST([] AS VARCHAR[]), true
 UNION ALL SELECT 'playlist_queue', true, (SELECT count(*) FROM playlist_queue), CAST([] AS VARCHAR[]), true
 UNION ALL SELECT 'playlist_config', true, (SELECT count(*) FROM playlist_config), CAST([] AS VARCHAR[]), true
-UNION ALL SELECT 'cursors', false, NULL, CAST([] AS VARCHAR[]), false
+UNION ALL SELECT 'cursors', true, (SELECT count(*) FROM cursors), CAST([] AS VARCHAR[]), true
 """
 
 CONSTRAINT_VIOLATIONS_SQL = """

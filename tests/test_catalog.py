@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import browse as browse_ops
 from reelhouse.operators import predict
 from reelhouse.plans import browse, quality, ratings, roster
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, write_catalog
 from tests.support import assert_same_rows, duck_rows
 
 CASES = [
@@ -34,11 +34,17 @@ def test_audit_of_sample_catalog(spark, medium):
     assert_same_rows(quality.audit_tables(spark, medium), quality.AUDIT_TABLES_SQL, medium)
 
 
+def test_audit_reports_absent_tables(spark, medium, scratch):
+    write_catalog({"accounts": read_table(spark, medium, "accounts")}, f"{scratch}/part")
+    got = {r.table_name: r.ok for r in quality.audit_tables(spark, f"{scratch}/part").collect()}
+    assert got.pop("accounts") and not any(got.values())
+
+
 def test_health_report_flags_schema_and_counts(spark, medium):
     got = {r.check_name: (r.severity, r.value) for r in quality.health_report(spark, medium).collect()}
     assert set(got) == {"active_accounts", "total_videos", "missing_files", "review_queue",
                         "playlist_queue", "schema"}
-    assert got["schema"] == ("fail", 1)
+    assert got["schema"] == ("ok", 0)
     n = duck_rows("SELECT count(*) FROM videos", medium)[0][0]
     assert got["total_videos"] == ("ok", n)
     q = duck_rows("SELECT count(*) FROM presort_queue", medium)[0][0]
