@@ -16,7 +16,6 @@ from reelhouse.functions import formats as fmt
 from reelhouse.functions.names import name_key, order_key
 from reelhouse.functions.paths import media_path, sidecar_of_media
 from reelhouse.operators.accounts import account_directory
-from reelhouse.operators.numbering import materialize
 from reelhouse.operators.reports import per_account
 
 DOWNLOAD_QUOTA = 100
@@ -167,31 +166,19 @@ def fetch_manifest(feeds: DataFrame, accounts: DataFrame, videos: DataFrame, arc
                        sidecar_of_media(media).alias("sidecar_path"))
 
 
-# Below this estimate an account's distinct ids are counted exactly: a single
-# hash collision in a small group is a large relative error.
-EXACT_BELOW = 2000
+# A sketch keeps up to 2**14 hashes: counts are exact below that, and the
+# relative standard error is under 1 percent above.
+SKETCH_BITS = 14
 
 
-def listing_stats(feeds: DataFrame, rsd: float = 0.01) -> DataFrame:
+def listing_stats(feeds: DataFrame) -> DataFrame:
     """Per listed account: fetches, entries with an id and the approximate
-    number of distinct ids.
-
-    Large accounts use a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``; bounded memory per account, merged map-side).  Accounts whose
-    estimate is below ``EXACT_BELOW`` are recounted exactly from their
-    distinct ``(account, id)`` pairs, which bounds that work by the
-    threshold.
-    """
+    number of distinct ids, from one theta sketch an account, merged map-side."""
     listings = feeds.groupBy("account").agg(F.count(F.lit(1)).alias("listings"))
-    ids = materialize(feed_entries(feeds).select("account", F.col("e.id").alias("id"))
-                      .where(F.col("id").isNotNull() & (F.col("id") != "")))
-    sketch = ids.groupBy("account").agg(F.count(F.lit(1)).alias("entries"),
-                                        F.approx_count_distinct("id", rsd).alias("_hll"))
-    small = sketch.where(F.col("_hll") < EXACT_BELOW).select("account")
-    exact = ids.join(small, "account", "left_semi").groupBy("account").agg(
-        F.count_distinct("id").alias("_exact"))
-    counts = sketch.join(exact, "account", "left").select(
-        "account", "entries", F.coalesce("_exact", "_hll").cast("double").alias("approx_ids"))
+    ids = feed_entries(feeds).select("account", F.col("e.id").alias("id")).where(F.col("id") != "")
+    counts = ids.groupBy("account").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("id", F.lit(SKETCH_BITS))).cast("double").alias("approx_ids"))
     return listings.join(counts, "account", "left").select(
         "account", "listings", F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
         F.coalesce("approx_ids", F.lit(0.0)).alias("approx_ids"))

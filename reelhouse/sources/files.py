@@ -8,22 +8,33 @@ over ``<root>/*/`` finds them, where recursive lookup would skip them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.paths import relative_to_library
 
+# The scheme and host in front of a path, such as ``file:``, ``file://`` or ``hdfs://host:8020``.
+STORE = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _plain_path(path: Column) -> Column:
+    return F.regexp_replace(path, STORE, "")
+
 
 def read_sidecar_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``<root>/*/*.info.json`` file: ``file_path, modified_at, body``.
 
     Each file is read whole as one text value; parsing happens in the ingest
-    operators with an explicit schema.
+    operators with an explicit schema.  ``file_path`` has no scheme or host.
     """
     raw = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/*/*.info.json")
     meta = F.col("_metadata")
+    # Spark gives the path as an address, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(meta["file_path"], F.lit("+"), F.lit("%2B")))
     return raw.select(
-        meta["file_path"].alias("file_path"),
+        _plain_path(path).alias("file_path"),
         meta["file_modification_time"].cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("body"),
     )
@@ -38,9 +49,8 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     file checks count them as missing.
     """
     files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
     return files.select(
-        relative_to_library(path, root).alias("rel_path"),
+        relative_to_library(_plain_path(F.col("path")), re.sub(STORE, "", root)).alias("rel_path"),
         F.col("length"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )

@@ -111,6 +111,19 @@ def test_prediction_beats_majority_on_held_out_rows(spark, medium):
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
 
 
+def test_own_rating_changes_no_feature(spark, medium):
+    labelled = read_table(spark, medium, "videos").where(F.col("status").isin(*predict.LABELS))
+    one = labelled.agg(F.min("id")).first()[0]
+
+    def features(items):
+        rows = predict.with_features(items, predict.visible_counts(items), predict.own_fold(), ["id"])
+        return rows.where(F.col("id") == one).collect()
+
+    for status in predict.LABELS:
+        changed = labelled.withColumn("status", F.when(F.col("id") == one, F.lit(status)).otherwise(F.col("status")))
+        assert features(changed) == features(labelled)
+
+
 def test_predict_rating_covers_pending_items(spark, medium):
     got = browse.predict_rating(spark, medium)
     n = duck_rows("SELECT count(*) FROM videos WHERE status = 'pending'", medium)[0][0]

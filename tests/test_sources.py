@@ -12,7 +12,7 @@ from reelhouse.sources.tables import read_table, write_table
 def test_sidecar_files_feed_the_ingest(spark, scratch):
     root = os.path.join(scratch, "VIDEOS")
     # Made-up sidecar files for the test, one in a folder starting with "_".
-    for account, vid in (("ana", "101"), ("_ben", "202")):
+    for account, vid in (("ana", "101"), ("_ben", "202"), ("c d+e%20", "303")):
         os.makedirs(os.path.join(root, account), exist_ok=True)
         with open(os.path.join(root, account, f"{vid}.info.json"), "w") as fh:
             json.dump({"id": vid, "uploader": account, "duration": 3.5, "upload_date": "20250101"}, fh)
@@ -20,9 +20,12 @@ def test_sidecar_files_feed_the_ingest(spark, scratch):
             fh.write(b"\0" * 10)
     raw = files.read_sidecar_files(spark, root)
     got = {r.video_id: (r.account, r.duration) for r in ingest.normalize_sidecars(raw).collect()}
-    assert got == {"101": ("ana", 4), "202": ("_ben", 4)}
-    listing = {r.rel_path: r.length for r in files.scan_files(spark, root).collect()}
-    assert listing["VIDEOS/ana/101.mp4"] == 10 and "VIDEOS/_ben/202.info.json" in listing
+    assert got == {"101": ("ana", 4), "202": ("_ben", 4), "303": ("c d+e%20", 4)}
+    assert f"{root}/c d+e%20/303.info.json" in {r.file_path for r in raw.collect()}
+    for address in (root, f"file://{root}"):
+        listing = {r.rel_path: r.length for r in files.scan_files(spark, address).collect()}
+        assert listing["VIDEOS/ana/101.mp4"] == listing["VIDEOS/c d+e%20/303.mp4"] == 10
+        assert "VIDEOS/_ben/202.info.json" in listing
 
 
 def test_roster_and_archive_files(spark, scratch):
