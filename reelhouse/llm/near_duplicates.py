@@ -37,6 +37,14 @@ MARK_BITS = 22
 BLOCK_NODES = 512
 
 
+def sort_within(rows: np.ndarray, values: np.ndarray) -> None:
+    """Sort ``values`` in place within each text; ``rows`` ascend.  Short sorts
+    of plain numbers are far cheaper than one ordering of a whole slice."""
+    cuts = [0, *(np.flatnonzero(np.diff(rows)) + 1).tolist(), len(rows)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        values[a:b].sort()
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``(text, shingle hash)`` without repeats, sorted; a text of fewer words is one shingle."""
     words = find_words(data, bounds, lower=True)
@@ -50,8 +58,9 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
             has = count > k
             short[has] = short[has] * STEP + words.hashes[begin[has] + k]
         rows, hashes = np.concatenate((rows, words.rows[begin])), np.concatenate((hashes, mix(short ^ STEP)))
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
+        order = np.argsort(rows, kind="stable")
+        rows, hashes = rows[order], hashes[order]
+    sort_within(rows, hashes)
     new = np.ones(len(rows), dtype=bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
     return rows[new], hashes[new]
@@ -82,12 +91,13 @@ def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, p
     overlaps it by ``percent`` shares one of them."""
     key = (classes[(hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
            | mix(hashes ^ ORDER_SEEDS[0]) >> np.uint64(6))
-    order = np.lexsort((key, rows))
+    ordered = key.copy()
+    sort_within(rows, ordered)
     sizes = np.bincount(rows, minlength=n)
     full = np.flatnonzero(sizes)
     last = np.zeros(n, dtype=np.uint64)
     starts = np.cumsum(sizes) - sizes
-    last[full] = key[order][(starts + sizes - (percent * sizes + 99) // 100)[full]]
+    last[full] = ordered[(starts + sizes - (percent * sizes + 99) // 100)[full]]
     return key <= last[rows]
 
 
