@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import fresh_folder, open_folder, write_file
-from reelhouse.llm.words import mix, utf8
+from reelhouse.llm.storage import fresh_folder, open_folder, stage, write_file
+from reelhouse.llm.tokens import END, token_ids
+from reelhouse.llm.words import mix
 from reelhouse.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2_048
 SHARD_SEQUENCES = 8_192
 CHUNK_TOKENS = 1 << 24
-BYTE_END = 255  # no UTF-8 text holds this byte
 
 
 def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -138,7 +138,11 @@ def read_from(folder: str, slot: int, dtype: str = "uint8", length: int = SEQUEN
             return
 
 
+def write_tokens(docs: DataFrame, folder: str, **options: int) -> DataFrame:
+    """``write_in_order`` with the 16-bit token ids of ``docs`` (``doc_id``, ``text``), encoded once."""
+    return write_in_order(stage(token_ids(docs), "tokens"), folder, END, "uint16", **options)
+
+
 def order_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Write all documents as shuffled sequences of 2,048 UTF-8 byte ids, and list the slots."""
-    docs = spark.read.parquet(table_path(location, "documents"))
-    return write_in_order(docs.select("doc_id", utf8("text").alias("tokens")), fresh_folder(spark, "training"), BYTE_END)
+    """Write all documents as shuffled sequences of 2,048 token ids, and list the slots."""
+    return write_tokens(spark.read.parquet(table_path(location, "documents")), fresh_folder(spark, "training"))

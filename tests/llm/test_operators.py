@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelhouse.llm import boilerplate, credentials, length_buckets, mixing, near_duplicates, neighbours, quality, separators, toxicity, training_order
+from reelhouse.llm import boilerplate, credentials, length_buckets, mixing, near_duplicates, neighbours, quality, separators, tokens, toxicity, training_order
 from reelhouse.llm.storage import fresh_folder, write_file
 from reelhouse.llm.words import utf8
 
@@ -104,6 +104,24 @@ def test_training_order_round_trip(spark):
     assert stream[:len(want)] == want and set(stream[len(want):]) <= {255}
 
 
+def test_training_sequences_hold_the_tokenizers_ids(spark):
+    texts = ["The cat sat on the mat.", None, "", "\u732b\u304c\u5ea7\u3063\u305f " * 40]
+    folder, encoder = fresh_folder(spark, "ids"), tokens.encoding(tokens.read_vocabulary())
+    rows = training_order.write_tokens(make(spark, texts).coalesce(1), folder, length=16).orderBy("slot").collect()
+    read = list(training_order.read_from(folder, 0, "uint16", length=16))
+    stream = np.concatenate([s for _, s in sorted(zip([r.sequence for r in rows], read), key=lambda x: x[0])]).tolist()
+    want = [i for t in texts for i in (*encoder.encode_ordinary(t or ""), tokens.END)]
+    assert stream[:len(want)] == want and set(stream[len(want):]) <= {tokens.END}
+
+
+def test_long_blanks_are_encoded_like_short_ones(monkeypatch):
+    encoder = tokens.encoding(tokens.read_vocabulary())
+    assert encoder.decode(tokens.encode("a" + " " * 1_500_000 + "b", encoder)) == "a" + " " * 1_500_000 + "b"
+    monkeypatch.setattr(tokens, "LONG_BLANK", re.compile(tokens.LONG_BLANK.pattern.replace("100000", "3")))
+    for text in ("a     b", "a\n\n\n\nb", "    ", "a    ", "   \u3000 b   \t\tc    d"):
+        assert tokens.encode(text, encoder) == encoder.encode_ordinary(text)
+
+
 def test_token_counts_across_blocks(spark):
     folder, want = fresh_folder(spark, "flat"), []
     for i, ids in enumerate([[9, 1, 2, 9, 9, 3, 3, 3, 3, 3, 9], [1, 1, 1], [9]]):
