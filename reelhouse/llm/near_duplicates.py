@@ -11,7 +11,11 @@ the overlap implies.
 Texts with equal sets are one node.  A first round tests each node against the
 smallest node it shares an index entry with.  A second round compares crowds,
 nodes that the same long index entries hold, block by block inside tasks.  A
-third tests the remaining pairs whose nodes are still in different groups.  So
+third tests the remaining pairs whose nodes are still in different groups.
+
+A link that is still missing has an end outside its crowd's largest group, so
+only those outsiders meet all members.  Where they fill more than a block, they
+first meet a sample of the largest group, which most near copies link with.  So
 a large group of near copies emits a few links a member, never all its pairs,
 and no link between groups is lost.
 """
@@ -22,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
@@ -35,6 +39,7 @@ ORDER_SEEDS = np.array([0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0xCBBB9D5DC1059E
 BUCKET_ENTRIES = 250_000  # index entries that one task should hold
 MARK_BITS = 22
 BLOCK_NODES = 512
+SAMPLE_NODES = 64
 
 
 def sort_within(rows: np.ndarray, values: np.ndarray) -> None:
@@ -326,19 +331,47 @@ def _crowds(lists: DataFrame) -> DataFrame:
     return home.join(over, F.col("home.list") == F.col("list")).select("node", F.col("over.list").alias("crowd"))
 
 
-def _across(percent: int):
-    """Pairs of a list's nodes that are in different groups and crowds and of similar size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.column("members"):
-                members = np.array([(m["label"], m["node"], m["size"], m["crowd"]) for m in row.as_py()], dtype=np.int64)
-                label, node, size, crowd = members[np.argsort(members[:, 0], kind="stable")].T
-                for i, end in enumerate(np.searchsorted(label, label, side="right")):
-                    alike = 100 * np.minimum(size[i], size[end:]) >= percent * np.maximum(size[i], size[end:])
-                    other = node[end:][alike & (crowd[end:] != crowd[i])]
-                    if len(other):
-                        yield pa.record_batch([pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], ["a", "b"])
-    return run
+def _mixed(members: DataFrame, key: str, *classes: str) -> DataFrame:
+    """``key, main, n, outside``: the keys whose members differ in each of ``classes``.
+
+    ``main`` is the most frequent value of any class and ``outside`` counts the
+    members without it.  Of two members that differ in every class, one is outside.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in classes])).alias("of")
+    return (members.select(key, values).groupBy(key, "of").count()
+            .groupBy(key).agg(F.max(F.struct("count", "of")).alias("main"), (F.sum("count") / len(classes)).cast("long").alias("n"))
+            .select(key, "main.of", "n", (F.col("n") - F.col("main.count")).alias("outside")).where("outside > 0"))
+
+
+def _deal(members: DataFrame, mixed: DataFrame, key: str, *classes: str, sample: bool = False) -> DataFrame:
+    """``node, label, key, low, high``: blocks in which every outsider of a key meets all
+    its members, or with ``sample`` about ``SAMPLE_NODES`` of those that are no outsiders."""
+    value = F.coalesce(*[F.when(F.col("of.kind") == c, F.col(c)) for c in classes])
+    place = F.xxhash64("node")
+
+    def upto(n: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), n - 1)
+    high = F.ceil(F.col("outside") / BLOCK_NODES)
+    low = F.lit(1).cast("long") if sample else F.ceil(F.col("n") / BLOCK_NODES)
+    own_low, own_high = F.pmod(place, low), F.pmod(place, high)
+    as_member = F.transform(upto(high), lambda x: F.struct(own_low.alias("low"), x.alias("high")))
+    as_outsider = F.transform(upto(low), lambda x: F.struct(x.alias("low"), own_high.alias("high")))
+    told = members.join(mixed, key).withColumn("out", value != F.col("of.value"))
+    if sample:
+        told = told.where(F.col("out") | (F.pmod(place, F.ceil((F.col("n") - F.col("outside")) / SAMPLE_NODES)) == 0))
+        places = F.when(F.col("out"), as_outsider).otherwise(as_member)
+    else:
+        places = F.when(F.col("out"), F.array_union(as_member, as_outsider)).otherwise(as_member)
+    return told.withColumn("at", F.explode(places)).select("node", "label", F.col(key).alias("key"), "at.low", "at.high")
+
+
+def _links_in_blocks(dealt: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links between groups among the nodes that share a block of ``dealt``."""
+    blocks = ["key", "low", "high"]
+    near = stage(dealt.join(whole.select("node", "size", "second"), "node").groupBy(*blocks)
+                 .applyInArrow(_may_link_in_blocks(percent), "node long").distinct(), "near")
+    return (dealt.join(near, "node").join(_pick(whole.select("node", "whole"), near), "node").groupBy(*blocks)
+            .applyInArrow(_compare_blocks(percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -369,29 +402,38 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     links = _links(whole, first, percent)
     labels = smallest_reachable(links)
 
-    crowds = stage(_crowds(lists).join(labels, "node", "left").select("node", "crowd", F.coalesce("label", "node").alias("label")), "crowds")
-    mixed = (crowds.groupBy("crowd").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-             .where("low <> high").select("crowd", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = (crowds.join(mixed, "crowd").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("node", "label", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    blocks = ["crowd", "low", "high"]
-    near = stage(dealt.join(whole.select("node", "size", "second"), "node").groupBy(*blocks)
-                 .applyInArrow(_may_link_in_blocks(percent), "node long").distinct(), "near")
-    within = (dealt.join(near, "node").join(_pick(whole.select("node", "whole"), near), "node").groupBy(*blocks)
-              .applyInArrow(_compare_blocks(percent), "a long, b long"))
-    links = stage(links.union(within), "links")
+    def labelled(nodes: DataFrame) -> DataFrame:
+        return nodes.join(labels, "node", "left").select(*nodes.columns, F.coalesce("label", "node").alias("label"))
+
+    crowds = stage(_crowds(lists), "crowds")
+    before = float("inf")
+    while True:
+        members = stage(labelled(crowds), "members")
+        mixed = stage(_mixed(members, "crowd", "label"), "mixed")
+        wide = mixed.where(F.col("outside") > BLOCK_NODES)
+        outside = wide.agg(F.sum("outside")).first()[0] or 0
+        if not outside or outside > before / 2:
+            break
+        before = outside
+        links = stage(links.union(_links_in_blocks(_deal(members, wide, "crowd", "label", sample=True), whole, percent)), "links")
+        labels = smallest_reachable(links)
+    links = stage(links.union(_links_in_blocks(_deal(members, mixed, "crowd", "label"), whole, percent)), "links")
     labels = smallest_reachable(links)
 
-    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("size"))
-    named = (lists.join(crowds.drop("label"), "node").join(labels, "node", "left")
-             .select("list", "node", "crowd", F.coalesce("label", "node").alias("label")))
+    # Pairs within a crowd are done; long lists go by blocks, the many short ones by pairs.
+    named = labelled(lists.join(crowds, "node"))
     split = (named.groupBy("list").agg(*[f(c).alias(n + c) for c in ("label", "crowd") for n, f in (("low_", F.min), ("high_", F.max))])
              .where("low_label <> high_label and low_crowd <> high_crowd"))
-    pairs = (named.join(split.select("list"), "list").join(sizes, "node")
-             .groupBy("list").agg(F.collect_set(F.struct("label", "node", "size", "crowd")).alias("members"))
-             .select("members").mapInArrow(_across(percent), "a long, b long").distinct())
+    named = stage(named.join(split.select("list"), "list"), "named")
+    mixed = stage(_mixed(named, "list", "label", "crowd"), "mixed")
+    long = F.col("n") > BLOCK_NODES
+    links = links.union(_links_in_blocks(_deal(named, mixed.where(long), "list", "label", "crowd"), whole, percent))
+    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("size"))
+    short = named.join(mixed.where(~long).select("list"), "list").join(sizes, "node")
+    one, other = (short.select("list", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "crowd", "size")]) for x in "ab")
+    pairs = (one.join(other, "list").where("node_a < node_b and label_a <> label_b and crowd_a <> crowd_b")
+             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     labels = smallest_reachable(links.union(_links(whole, stage(pairs, "pairs"), percent)))
 
     grouped = (sets.join(labels, "node", "left")

@@ -41,6 +41,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(make(spark, texts).limit(0)).count() == 0
 
 
+def test_large_crowds_meet_only_their_outsiders(spark, monkeypatch):
+    # Near copies of one text: about half of all pairs overlap enough, so many miss the first node.
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{i}" if k in at else w for k, w in enumerate(base)) for i in range(300) for at in [set(rng.choice(200, 3 + i % 4))]]
+    sets = [{tuple(w[i:i + 5]) for i in range(196)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "SAMPLE_NODES", 4)
+    found = near_duplicates.near_duplicates(make(spark, texts)).collect()
+    assert [r.component_id for r in sorted(found)] == group
+
+    members = spark.range(8_000).selectExpr("id as node", "1L as crowd", "if(id < 8, id, 100L) as label")
+    dealt = near_duplicates._deal(members, near_duplicates._mixed(members, "crowd", "label"), "crowd", "label")
+    assert dealt.count() <= 8_000 + 8 * 1_000
+    blocks = dealt.groupBy("low", "high").agg(F.collect_set("node").alias("nodes")).collect()
+    assert all(set().union(*[b.nodes for b in blocks if i in b.nodes]) == set(range(8_000)) for i in range(8))
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = make(spark, [None, "", *("word " * (1 + i % 9) for i in range(600))])
     mixed = mixing.mix_sources(docs)
