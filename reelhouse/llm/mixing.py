@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import stage
+from reelhouse.llm.storage import stage, with_row_keys
 from reelhouse.llm.words import WORD
 from reelhouse.sources.tables import table_path
 
@@ -87,14 +87,15 @@ def _round_group(seed: int, level: int):
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, taken`` for every row of ``docs``.
 
     ``size`` counts the words of the text (NULL: 0) and ``taken`` is ``size``
     times ``copies``.  Texts without words have no copies.  The same rows and
-    seed give the same copies; repeated rows are rounded on their own.
+    seed give the same copies; repeated rows are rounded on their own.  Columns
+    named in ``keep`` come along.
     """
-    sized = stage(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sized = stage(docs.select("doc_id", *keep, F.col("source").cast("string").alias("source"),
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
@@ -104,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     place = F.xxhash64("doc_id", F.lit(seed))
     rows = (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("expected", copies)
-            .select("doc_id", "source", "source_no", "size", "source_size", "target", F.floor("expected").alias("whole"),
+            .select("doc_id", *keep, "source", "source_no", "size", "source_size", "target", F.floor("expected").alias("whole"),
                     (F.col("expected") - F.floor("expected")).alias("chance"), place.alias("place"),
                     F.pmod(place, F.lit(parts)).alias("part")))
     still_open = (F.col("chance") > 0) & (F.col("chance") < 1)
@@ -124,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     all_rows = done[0]
     for more in done[1:]:
         all_rows = all_rows.unionByName(more)
-    return all_rows.select("doc_id", "source", "size", "source_size", "target",
+    return all_rows.select("doc_id", *keep, "source", "size", "source_size", "target",
                            (F.col("whole") + F.col("chance")).cast("int").alias("copies"),
                            (F.col("size") * (F.col("whole") + F.col("chance"))).cast("long").alias("taken"))
 
@@ -138,8 +139,11 @@ def mix_documents(spark: SparkSession, location: str) -> DataFrame:
 def repeat_documents(docs: DataFrame, **options: object) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, none at all included.
 
-    Rows that share a ``doc_id`` are all taken as often as the least taken one.
+    Rows count on their own, whether or not they have a ``doc_id`` or share it.
     """
-    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns]))
+    rows = with_row_keys(docs)
+    # Rows without an id would all meet in one group, so the text tells them apart.
+    told = rows.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    copies = mix_sources(told, keep=["_row"], **options).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*docs.columns))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
-from reelhouse.llm.storage import stage
+from reelhouse.llm.storage import stage, with_row_keys
 from reelhouse.llm.words import STEP, add_arrays, find_words, fold_arrays, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
@@ -449,9 +449,11 @@ def document_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that of the
-    smallest ``doc_id``.  Texts without words all stay."""
-    found = near_duplicates(docs, size, percent)
-    kept = found.where("n_shingles > 0 and doc_id = component_id").select("doc_id").distinct()
-    blank = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return (docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(kept, "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]).unionByName(blank))
+    smallest ``doc_id`` (NULL last).  Texts without words all stay.  Rows count
+    on their own, whether or not they have a ``doc_id`` or share it."""
+    rows = with_row_keys(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
 
@@ -37,6 +38,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df``, written once, with a number in ``_row`` that no other row has."""
+    return stage(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's address, and the folder's path on it."""
     address = re.sub("^file:/+", "file:///", folder)

@@ -74,6 +74,17 @@ def test_mix_reaches_targets_and_repeats(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 9
 
 
+def test_rows_without_or_with_shared_ids_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdef"]
+    ids = [None, None, None, 7, 7, 8, 9]
+    docs = spark.createDataFrame(list(zip(ids, [*texts, texts[5]], "s" * 7)), "doc_id long, text string, source string")
+    kept = near_duplicates.keep_one_per_group(docs)
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, ids))
+    blank = spark.createDataFrame([(None, "", "s")], docs.schema)
+    mixed = mixing.repeat_documents(docs.limit(6).union(blank), share=2, most=2)
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts * 2)
+
+
 def test_widespread_lines_stay_once(spark):
     shared, rare = "all rights reserved here", "only two sites say this"
     texts = [f"{shared}\nown line number {i}\n{rare if i < 2 else 'x'}" for i in range(20)] + [None, ""]
