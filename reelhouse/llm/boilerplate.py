@@ -16,7 +16,7 @@ from reelhouse.llm.storage import stage
 from reelhouse.llm.words import WORD
 from reelhouse.sources.tables import table_path
 
-MIN_SITES = 8
+MIN_SITES = 4  # near copies in pairs share lines too, but seldom on so many sites
 MIN_WORDS = 3
 # The estimate's relative standard error is under 2 percent at 2**12 cells.
 SKETCH_BITS = 12
@@ -64,7 +64,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
 
 
 def clean_documents(spark: SparkSession, location: str) -> DataFrame:
-    """All documents without the lines that eight or more sources share."""
+    """All documents without the lines that four or more sources share."""
     docs = spark.read.parquet(table_path(location, "documents"))
     return remove_boilerplate(docs).select("doc_id", "text", "n_removed")
 

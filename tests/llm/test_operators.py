@@ -93,6 +93,12 @@ def test_widespread_lines_stay_once(spark):
     assert all(rare in cleaned[i].text for i in range(2)) and cleaned[20].text is None and cleaned[21].text == ""
 
 
+def test_long_passages_on_few_sites_stay_once(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    cleaned = boilerplate.remove_boilerplate(make(spark, [f"{passage}\nown line number {i}" for i in range(8)], "abcd")).collect()
+    assert [r.doc_id for r in cleaned if passage in r.text] == [0]
+
+
 def test_bounds_have_least_padding():
     lengths, counts = np.array([1, 2, 5, 9, 10, 30]), np.array([7, 1, 4, 2, 9, 1])
     def padded(bounds):
