@@ -21,7 +21,6 @@ from reelhouse.llm.words import IS_SPACE, Words, add_arrays, find_words, pack_ar
 from reelhouse.sources.tables import table_path
 
 CELL_BITS = 18
-TRUSTED_ROWS = 20_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -117,23 +116,24 @@ def _score(ratios: np.ndarray):
 def rate_quality(docs: DataFrame, trusted: DataFrame, slack: float = 3) -> DataFrame:
     """Statistics, ``ratio`` and verdict for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``trusted`` names trusted documents by ``doc_id``; the ``TRUSTED_ROWS`` of
-    lowest hash make up the target.  The threshold lies ``slack`` times as far
-    below their median ratio as their lowest hundredth does.  ``base_failed`` marks texts of fewer than 50 words
+    ``trusted`` names trusted documents by ``doc_id``; all of them make up the
+    target.  The threshold lies ``slack`` times as far below their median ratio
+    as their lowest hundredth does, both to four decimals.  ``base_failed`` marks texts of fewer than 50 words
     or with over half of their words in repeated three-word runs.  NULL and
     empty texts fail; without trusted texts the ratio decides nothing.
     """
-    known = (trusted.select("doc_id").where("doc_id is not null").distinct()
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS).withColumn("_trusted", F.lit(True)))
-    texts = (docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(stage(known, "trusted")), "doc_id", "left")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(True))
+    texts = (docs.select("doc_id", utf8("text").alias("text")).join(stage(known, "trusted"), "doc_id", "left")
              .select("doc_id", "text", F.coalesce("_trusted", F.lit(False)).alias("trusted")))
     ratios = log_ratios(add_arrays(stage(texts.mapInArrow(_count_cells, "counts binary"), "counts"), "counts"))
     scored = stage(texts.mapInArrow(_score(ratios), "doc_id long, trusted boolean, n_words long, word_chars long, n_symbols long, "
                                                     "n_dup_lines long, n_repeat_words long, ratio double"), "scored")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     scored = scored.withColumn("base_failed", failed)
+    # Rounded ratios have few distinct values, so the percentiles need little memory at any number of texts.
+    ratio = F.round("ratio", 4)
     usual, low = scored.where("trusted and not base_failed").agg(
-        F.percentile("ratio", F.lit(0.5)), F.percentile("ratio", F.lit(0.01))).first()
+        F.percentile(ratio, F.lit(0.5)), F.percentile(ratio, F.lit(0.01))).first()
     threshold = float("-inf") if usual is None else usual - slack * (usual - low)
     kept = ~F.col("base_failed") & (F.col("ratio") >= F.lit(threshold))
     return scored.withColumn("kept", kept)

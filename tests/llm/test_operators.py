@@ -185,6 +185,11 @@ def test_quality_statistics_of_odd_texts(spark):
     assert rows[0].n_repeat_words == 6 and rows[1].n_dup_lines == 1 and rows[1].n_symbols == 2
 
 
+def test_all_trusted_texts_count(spark):
+    docs = spark.range(20_100).select(F.col("id").alias("doc_id"), F.lit("a short text").alias("text"))
+    assert quality.rate_quality(docs, docs).where("trusted").count() == 20_100
+
+
 def test_toxicity_learns_a_word(spark):
     # The insult is made up for the test.
     rng = np.random.default_rng(2)
