@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The place of every document, or piece of a long one, in token-budget batches."""
-    return length_buckets.pack_words(docs)
+    return length_buckets.pack_tokens(docs)
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", clean_lines), ("near duplicates", drop_near_duplicates),

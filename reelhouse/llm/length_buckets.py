@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.storage import stage
-from reelhouse.llm.words import WORD
+from reelhouse.llm.tokens import token_counts
 from reelhouse.operators.numbering import rank_within
 from reelhouse.sources.tables import table_path
 
@@ -86,11 +86,11 @@ def pack_by_length(docs: DataFrame, length: str, batch_tokens: int = 65_536, max
     return batched.unionByName(nothing)
 
 
-def pack_words(docs: DataFrame, **options: int) -> DataFrame:
-    """``pack_by_length`` with the number of words as the length."""
-    return pack_by_length(docs.select("doc_id", F.regexp_count("text", F.lit(WORD)).alias("n_words")), "n_words", **options)
+def pack_tokens(docs: DataFrame, **options: int) -> DataFrame:
+    """``pack_by_length`` with the number of the tokenizer's tokens as the length."""
+    return pack_by_length(token_counts(docs), "tokens", **options)
 
 
 def pack_documents(spark: SparkSession, location: str) -> DataFrame:
-    """All documents packed by their number of words into batches of 65,536."""
-    return pack_words(spark.read.parquet(table_path(location, "documents")))
+    """All documents packed by their number of tokens into batches of 65,536."""
+    return pack_tokens(spark.read.parquet(table_path(location, "documents")))

@@ -117,6 +117,14 @@ def test_batches_hold_every_token_once(spark):
     assert all(len(b) * size <= 64 and max(r.n_tokens for r in b) <= size for (size, _), b in batches.items() if size)
 
 
+def test_texts_without_spaces_fill_batches_by_tokens(spark):
+    texts = ["\N{CJK UNIFIED IDEOGRAPH-732B}\N{CJK UNIFIED IDEOGRAPH-72AC}" * 500, "one two three", None]
+    encoder = tokens.encoding(tokens.read_vocabulary())
+    rows = length_buckets.pack_tokens(make(spark, texts), batch_tokens=256, max_length=128).collect()
+    assert [sum(r.n_tokens for r in rows if r.doc_id == i) for i in range(3)] == [len(encoder.encode_ordinary(t or "")) for t in texts]
+    assert max(r.n_tokens for r in rows) == 128
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     vectors = np.random.default_rng(1).normal(size=(3000, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16)]
