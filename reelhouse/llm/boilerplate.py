@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import stage
+from reelhouse.llm.storage import fold_columns, stage, unfold_columns
 from reelhouse.llm.words import WORD
 from reelhouse.sources.tables import table_path
 
@@ -46,8 +46,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     Lines are compared without outer spaces; lines of fewer than ``min_words``
     words stay.  No row goes: a text whose lines all go becomes empty, a NULL
     text stays NULL.  NULL and empty sites count as one site.  Rows that share
-    a ``doc_id`` are treated as one document.
+    a ``doc_id`` are treated as one document.  All other columns stay, whatever
+    their names; only an ``n_removed`` of the input is replaced.
     """
+    columns = [c for c in docs.columns if c != "n_removed"]
+    docs = fold_columns(docs, "doc_id", "text", site)
     lines = stage(docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                               F.explode(F.split("text", "\n")).alias("line"))
                   .where(F.regexp_count("line", F.lit(WORD)) >= min_words)
@@ -56,11 +59,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
     split = F.split("text", "\n")
     kept = F.filter(split, lambda x: ~F.array_contains("_gone", _key(x)) | (F.regexp_count(x, F.lit(WORD)) < min_words))
-    return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-            .select(*[F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c)
-                      if c == "text" else docs[c] for c in docs.columns if c != "n_removed"],
-                    F.coalesce(F.size(split) - F.size("_kept"), F.lit(0)).alias("n_removed")))
+    cleaned = (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+               .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+               .withColumn("_removed", F.coalesce(F.size(split) - F.size("_kept"), F.lit(0)))
+               .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text")))
+    return unfold_columns(cleaned, columns, F.col("_removed").alias("n_removed"))
 
 
 def clean_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -71,5 +74,5 @@ def clean_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` in their own columns, with boilerplate lines removed and ``n_chars`` counted anew."""
-    cleaned = remove_boilerplate(docs)
-    return cleaned.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    cleaned = unfold_columns(remove_boilerplate(fold_columns(docs, "doc_id", "text", "source")), docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

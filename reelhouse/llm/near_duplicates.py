@@ -23,6 +23,7 @@ and no link between groups is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
-from reelhouse.llm.storage import stage, with_row_keys
+from reelhouse.llm.storage import fold_columns, stage, unfold_columns, with_row_keys
 from reelhouse.llm.words import STEP, add_arrays, find_words, fold_arrays, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
@@ -40,6 +41,7 @@ BUCKET_ENTRIES = 250_000  # index entries that one task should hold
 MARK_BITS = 22
 BLOCK_NODES = 512
 SAMPLE_NODES = 64
+PLACES = 16
 
 
 def sort_within(rows: np.ndarray, values: np.ndarray) -> None:
@@ -108,11 +110,11 @@ def leading(rows: np.ndarray, hashes: np.ndarray, n: int, classes: np.ndarray, p
 
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SPREAD_BITS, dtype=np.uint32)
+        counts = np.zeros(1 << SPREAD_BITS, dtype=np.uint64)
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 rows, hashes = shingle_sets(data, bounds, size)
-                np.add.at(counts, (hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64), np.uint32(1))
+                np.add.at(counts, (hashes >> np.uint64(64 - SPREAD_BITS)).astype(np.int64), np.uint64(1))
                 sizes, nodes = set_ids(rows, hashes, b - a)
                 yield pa.record_batch([batch.column("doc_id")[a:b], pa.array(sizes), pa.array(nodes),
                                        pa.nulls(b - a, pa.binary())], ["doc_id", "n_shingles", "node", "counts"])
@@ -183,8 +185,9 @@ def _cells(ids: pa.Array) -> np.ndarray:
     return (mix(ids.fill_null(0).to_numpy().astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
-def _whole_sets(size: int, marks: np.ndarray):
-    """The sets of the documents marked in ``marks``, each with its leading tokens under the other orders."""
+def _set_columns(size: int, marks: np.ndarray, whole: bool):
+    """The sets of the documents marked in ``marks``: the ``whole`` ones, or their
+    sizes and leading tokens under the other orders."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text").filter(_is_marked(batch.column("doc_id"), marks))):
@@ -194,13 +197,15 @@ def _whole_sets(size: int, marks: np.ndarray):
                 def pack(values: np.ndarray, of: np.ndarray, n: int = b - a) -> pa.Array:
                     cuts = np.searchsorted(of, np.arange(n + 1))
                     return pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+                if whole:
+                    yield pa.record_batch([pa.array(ids), pack(hashes, rows)], ["node", "whole"])
+                    continue
                 leads = []
                 for seed in ORDER_SEEDS[1:]:
                     place = mix(hashes ^ seed)
                     lead = place < np.uint64(1 << 62)
                     leads.append(pack(place[lead].astype(np.uint16), rows[lead]))
-                yield pa.record_batch([pa.array(ids), pa.array(sizes), pack(hashes, rows), *leads],
-                                      ["node", "size", "whole", "second", "third"])
+                yield pa.record_batch([pa.array(ids), pa.array(sizes), *leads], ["node", "size", "second", "third"])
     return run
 
 
@@ -210,10 +215,25 @@ def _overlap(x: bytes, y: bytes, dtype: type) -> tuple[int, int, int]:
     return len(a), len(b), int(max(np.isin(a, b).sum(), np.isin(b, a).sum()))
 
 
-def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+class Sets(NamedTuple):
+    """The sets that may link: their sizes and leading tokens in a stored table.
+    Whole sets take far more room, so they are made from the texts when needed."""
+
+    leads: DataFrame
+    standing: DataFrame
+    texts: DataFrame
+    size: int
+
+    def whole(self, nodes: DataFrame) -> DataFrame:
+        """``node, whole`` for ``nodes`` and few others."""
+        docs = self.standing.join(nodes.distinct(), "node").select("doc_id")
+        return self.texts.mapInArrow(_set_columns(self.size, _marked(docs), whole=True), "node long, whole binary")
+
+
+def _links(sets: Sets, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets overlap by ``percent``."""
-    def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     def may_link(x: dict) -> bool:
         # The sets have at least `shared` tokens in common, so few leading tokens of either can be missing in the other.
@@ -236,10 +256,10 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         return run
 
     leads = ("size", "second", "third")
-    sized = (pairs.join(side(sets, "a", *leads), "a").join(side(sets, "b", *leads), "b")
+    sized = (pairs.join(side(sets.leads, "a", *leads), "a").join(side(sets.leads, "b", *leads), "b")
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
     near = stage(sized.mapInArrow(only(may_link), "a long, b long"), "near")
-    few = _pick(sets.select("node", "whole"), near.select("a").union(near.select("b")))
+    few = stage(sets.whole(near.select(F.col("a").alias("node")).union(near.select("b"))), "whole")
     return stage(near.join(side(few, "a", "whole"), "a").join(side(few, "b", "whole"), "b")
                  .mapInArrow(only(links), "a long, b long"), "links")
 
@@ -249,16 +269,6 @@ def _is_marked(ids: pa.Array, marks: np.ndarray) -> pa.Array:
     return pa.array((marks[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
 
 
-def _pick(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows of ``sets`` for ``nodes`` and few others, so that a join moves little else."""
-    marks = _marked(nodes)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(_is_marked(batch.column("node"), marks))
-    return sets.mapInArrow(run, sets.schema)
-
-
 def _marked(ids: DataFrame) -> np.ndarray:
     """A bit map of fixed size (512 KB) in which each id has a bit; others may share it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +276,7 @@ def _marked(ids: DataFrame) -> np.ndarray:
         for batch in batches:
             bits[_cells(batch.column(0))] = True
         marks = np.packbits(bits, bitorder="little")
-        yield pa.record_batch([pa.array([pack_array(marks.view(np.uint32))], pa.binary())], ["marks"])
+        yield pa.record_batch([pa.array([pack_array(marks.view(np.uint64))], pa.binary())], ["marks"])
     marks = fold_arrays(stage(ids.mapInArrow(run, "marks binary"), "marks"), "marks", np.bitwise_or)
     return np.zeros(1 << (MARK_BITS - 3), dtype=np.uint8) if marks is None else marks.view(np.uint8)
 
@@ -365,15 +375,22 @@ def _deal(members: DataFrame, mixed: DataFrame, key: str, *classes: str, sample:
     return told.withColumn("at", F.explode(places)).select("node", "label", F.col(key).alias("key"), "at.low", "at.high")
 
 
-def _links_in_blocks(dealt: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _links_in_blocks(dealt: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """Links between groups among the nodes that share a block of ``dealt``."""
     blocks = ["key", "low", "high"]
-    near = stage(dealt.join(whole.select("node", "size", "second"), "node").groupBy(*blocks)
+    near = stage(dealt.join(sets.leads.select("node", "size", "second"), "node").groupBy(*blocks)
                  .applyInArrow(_may_link_in_blocks(percent), "node long").distinct(), "near")
-    return (dealt.join(near, "node").join(_pick(whole.select("node", "whole"), near), "node").groupBy(*blocks)
+    return (dealt.join(near, "node").join(sets.whole(near), "node").groupBy(*blocks)
             .applyInArrow(_compare_blocks(percent), "a long, b long"))
 
 
+def _join_crowded(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, whose keys are unique.  A key may hold
+    most of the rows, so each row of ``table`` stands in ``PLACES`` places."""
+    spread = table.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    return rows.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(PLACES)).cast("int")).join(spread, [key, "place"], "left").drop("place")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -388,18 +405,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     described = stage(texts.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long, counts binary"), "shingles")
     counts = add_arrays(described.where("counts is not null"), "counts")
     classes = spread_class(counts)
-    sets = described.where("counts is null").drop("counts")
+    rows = described.where("counts is null").drop("counts")
     buckets = 1 if counts is None else int(counts.sum() * (100 - percent) / 100 / BUCKET_ENTRIES) + 8
     lists = stage(texts.mapInArrow(_index_entries(size, percent, classes, buckets), "bucket int, tokens binary, nodes binary")
                   .groupBy("bucket").applyInArrow(_sharing, "list long, node long"), "lists")
 
     # One document stands for all with an equal set.
-    standing = lists.select("node").distinct().join(sets, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    whole = stage(texts.mapInArrow(_whole_sets(size, _marked(standing.select("doc_id"))),
-                                   "node long, size long, whole binary, second binary, third binary"), "sets")
+    standing = stage(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+                     .join(lists.select("node").distinct(), "node"), "standing")
+    leads = texts.mapInArrow(_set_columns(size, _marked(standing.select("doc_id")), whole=False),
+                             "node long, size long, second binary, third binary")
+    sets = Sets(stage(leads, "leads"), standing, texts, size)
     smallest = lists.groupBy("list").agg(F.min("node").alias("a"))
     first = lists.join(smallest, "list").where("node <> a").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
-    links = _links(whole, first, percent)
+    links = _links(sets, first, percent)
     labels = smallest_reachable(links)
 
     def labelled(nodes: DataFrame) -> DataFrame:
@@ -415,9 +434,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         if not outside or outside > before / 2:
             break
         before = outside
-        links = stage(links.union(_links_in_blocks(_deal(members, wide, "crowd", "label", sample=True), whole, percent)), "links")
+        links = stage(links.union(_links_in_blocks(_deal(members, wide, "crowd", "label", sample=True), sets, percent)), "links")
         labels = smallest_reachable(links)
-    links = stage(links.union(_links_in_blocks(_deal(members, mixed, "crowd", "label"), whole, percent)), "links")
+    links = stage(links.union(_links_in_blocks(_deal(members, mixed, "crowd", "label"), sets, percent)), "links")
     labels = smallest_reachable(links)
 
     # Pairs within a crowd are done; long lists go by blocks, the many short ones by pairs.
@@ -427,19 +446,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     named = stage(named.join(split.select("list"), "list"), "named")
     mixed = stage(_mixed(named, "list", "label", "crowd"), "mixed")
     long = F.col("n") > BLOCK_NODES
-    links = links.union(_links_in_blocks(_deal(named, mixed.where(long), "list", "label", "crowd"), whole, percent))
-    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("size"))
-    short = named.join(mixed.where(~long).select("list"), "list").join(sizes, "node")
+    links = links.union(_links_in_blocks(_deal(named, mixed.where(long), "list", "label", "crowd"), sets, percent))
+    short = named.join(mixed.where(~long).select("list"), "list").join(standing.select("node", "size"), "node")
     one, other = (short.select("list", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "crowd", "size")]) for x in "ab")
     pairs = (one.join(other, "list").where("node_a < node_b and label_a <> label_b and crowd_a <> crowd_b")
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    labels = smallest_reachable(links.union(_links(whole, stage(pairs, "pairs"), percent)))
+    labels = smallest_reachable(links.union(_links(sets, stage(pairs, "pairs"), percent)))
 
-    grouped = (sets.join(labels, "node", "left")
+    grouped = (_join_crowded(rows, labels, "node")
                .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).alias("label")))
     least = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _join_crowded(grouped, least, "label").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -451,9 +469,9 @@ def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     """``docs`` with one row of each group of near duplicates, that of the
     smallest ``doc_id`` (NULL last).  Texts without words all stay.  Rows count
     on their own, whether or not they have a ``doc_id`` or share it."""
-    rows = with_row_keys(docs)
+    rows = with_row_keys(fold_columns(docs, "doc_id", "text"))
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
     kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
             .groupBy("component_id").agg(first).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return unfold_columns(rows.join(kept, "_row", "left_semi"), docs.columns)

@@ -78,21 +78,21 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray, words: Words) -> dict[
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, trusted = np.zeros((2, 1 << CELL_BITS), dtype=np.int64)
+    counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
     for batch in batches:
-        good = batch.column("trusted").to_numpy(zero_copy_only=False)
-        for a, b, data, bounds in slices(batch.column("text")):
-            rows, cells = ngram_cells(find_words(data, bounds, lower=True))
-            raw += np.bincount(cells, minlength=len(raw))
-            trusted += np.bincount(cells[good[a:b][rows]], minlength=len(raw))
-    yield pa.record_batch([pa.array([pack_array(np.concatenate((raw, trusted)))], pa.binary())], ["counts"])
+        for _, _, data, bounds in slices(batch.column("text")):
+            counts += np.bincount(ngram_cells(find_words(data, bounds, lower=True))[1], minlength=len(counts))
+    yield pa.record_batch([pa.array([pack_array(counts)], pa.binary())], ["counts"])
 
 
-def log_ratios(counts: np.ndarray | None) -> np.ndarray:
+def count_ngrams(texts: DataFrame) -> np.ndarray:
+    """How often the n-grams of each cell occur in ``texts`` (``text``: bytes)."""
+    counts = add_arrays(stage(texts.select("text").mapInArrow(_count_cells, "counts binary"), "counts"), "counts")
+    return np.zeros(1 << CELL_BITS) if counts is None else counts.astype(np.float64)
+
+
+def log_ratios(raw: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     """Per cell the log of its smoothed share in trusted texts over that in all texts."""
-    if counts is None:
-        return np.zeros(1 << CELL_BITS, dtype=np.float32)
-    raw, trusted = counts.reshape(2, -1).astype(np.float64)
     share = (raw + 1) / (raw.sum() + len(raw))
     # Trusted counts are smoothed towards the corpus, so a cell unseen in few trusted texts says little.
     weight = min(trusted.sum(), len(raw)) + 1
@@ -107,12 +107,27 @@ def _score(ratios: np.ndarray):
                 n = np.bincount(rows, minlength=b - a)
                 total = np.bincount(rows, weights=ratios[cells], minlength=b - a)
                 stats = text_statistics(data, bounds, find_words(data, bounds))
-                yield pa.record_batch([batch.column("doc_id")[a:b], batch.column("trusted")[a:b]]
+                yield pa.record_batch([batch.column("doc_id")[a:b]]
                                       + [pa.array(x.astype(np.int64)) for x in stats.values()]
-                                      + [pa.array(total / np.maximum(n, 1))], ["doc_id", "trusted", *stats, "ratio"])
+                                      + [pa.array(total / np.maximum(n, 1))], ["doc_id", *stats, "ratio"])
     return run
 
 
+def _known_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``known``.
+
+    A bit map of one fixed size (4 MB) first drops most others, so that the join
+    moves little but the texts it returns.
+    """
+    place = F.xxhash64("doc_id")
+    part, bit = F.shiftrightunsigned(place, 54), place.bitwiseAND(F.lit(32767))
+    bits = known.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(byte, cast(bit & 7 as int)) & 1 = 1")
+    likely = (texts.withColumns({"part": part, "bit": bit}).join(F.broadcast(bits), "part").withColumn("byte", byte).where(marked))
+    return likely.select("doc_id", "text").join(known.hint("merge"), "doc_id")
+
+
 def rate_quality(docs: DataFrame, trusted: DataFrame, slack: float = 3) -> DataFrame:
     """Statistics, ``ratio`` and verdict for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -122,12 +137,13 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, slack: float = 3) -> DataF
     or with over half of their words in repeated three-word runs.  NULL and
     empty texts fail; without trusted texts the ratio decides nothing.
     """
-    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(True))
-    texts = (docs.select("doc_id", utf8("text").alias("text")).join(stage(known, "trusted"), "doc_id", "left")
-             .select("doc_id", "text", F.coalesce("_trusted", F.lit(False)).alias("trusted")))
-    ratios = log_ratios(add_arrays(stage(texts.mapInArrow(_count_cells, "counts binary"), "counts"), "counts"))
-    scored = stage(texts.mapInArrow(_score(ratios), "doc_id long, trusted boolean, n_words long, word_chars long, n_symbols long, "
-                                                    "n_dup_lines long, n_repeat_words long, ratio double"), "scored")
+    known = stage(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct(), "trusted")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    ratios = log_ratios(count_ngrams(texts), count_ngrams(_known_texts(texts, known)))
+    rated = texts.mapInArrow(_score(ratios), "doc_id long, n_words long, word_chars long, n_symbols long, "
+                                             "n_dup_lines long, n_repeat_words long, ratio double")
+    scored = stage(rated.join(known.withColumn("trusted", F.lit(True)), "doc_id", "left")
+                   .withColumn("trusted", F.coalesce("trusted", F.lit(False))), "scored")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     scored = scored.withColumn("base_failed", failed)
     # Rounded ratios have few distinct values, so the percentiles need little memory at any number of texts.

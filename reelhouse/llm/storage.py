@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
@@ -32,12 +32,25 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     before = conf.get(BATCH_ROWS)
     conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
     try:
-        df.write.parquet(folder)
+        df.write.parquet(folder, compression="zstd")
     finally:
         conf.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def fold_columns(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` of ``df``, and all others inside one column ``others``,
+    where their names cannot clash with any that an operator adds."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+
+
+def unfold_columns(df: DataFrame, columns: list[str], *added: Column) -> DataFrame:
+    """The ``columns`` that ``df`` had before ``fold_columns``, and those ``added``."""
+    folded = df.schema["others"].dataType.names
+    return df.select(*[F.col("others")[c].alias(c) if c in folded else F.col(c) for c in columns], *added)
+
+
 def with_row_keys(df: DataFrame) -> DataFrame:
     """``df``, written once, with a number in ``_row`` that no other row has."""
     return stage(df.withColumn("_row", F.monotonically_increasing_id()), "rows")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import stage
+from reelhouse.llm.storage import fold_columns, stage, unfold_columns
 from reelhouse.llm.words import find_words, slices, span_hashes, utf8
 from reelhouse.sources.tables import table_path
 
@@ -145,10 +145,11 @@ def _score(model: Model):
 
 def score(docs: DataFrame, model: Model | None, keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (all by default) with ``score``, the
-    model's probability of toxicity (0 without a model)."""
+    model's probability of toxicity (0 without a model).  ``keep`` must not
+    name a column ``score``; NULL texts count as empty."""
     kept = docs.select(*(keep or docs.columns), utf8("text").alias("_bytes"))
     plain = kept.drop("_bytes").withColumn("score", F.lit(0.0))
-    return plain if model is None else stage(kept.mapInArrow(_score(model), plain.schema), "scores")
+    return plain if model is None else kept.mapInArrow(_score(model), plain.schema)
 
 
 def _held_out() -> Column:
@@ -169,5 +170,11 @@ def score_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """``docs`` without those that score as toxic."""
-    return score(docs, _model(spark, docs, location)).where(F.col("score") < THRESHOLD).drop("score")
+    """``docs`` without those that score as toxic.
+
+    NULL and empty texts score by the model's intercept alone.  Rows count on
+    their own, whether or not they repeat or share a ``doc_id``, and keep all
+    their columns, whatever their names.
+    """
+    scored = score(fold_columns(docs, "doc_id", "text"), _model(spark, docs, location))
+    return unfold_columns(scored.where(F.col("score") < THRESHOLD), docs.columns)

@@ -45,6 +45,10 @@ def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _packed(body: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(body, asbytes=True)
+
+
 def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
@@ -83,7 +87,7 @@ def write_in_order(docs: DataFrame, folder: str, end: int, dtype: str = "uint8",
             own = np.flatnonzero(slot // per_shard == shard)
             body = b"".join(stream[(begin[i] - at) * width:(stop[i] - at) * width] for i in own)
             yield int(shard), (slot[own], numbers[own], begin[own] % length, stop[own] - begin[own],
-                               [ids[low[i]:high[i]] for i in own], len(body), pa.compress(body, "zstd", asbytes=True))
+                               [ids[low[i]:high[i]] for i in own], len(body), _packed(body))
 
     def cut(part: int, docs: Iterable) -> Iterator[tuple[int, tuple]]:
         at = int(first[part])

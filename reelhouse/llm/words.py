@@ -116,13 +116,13 @@ def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_array(values: np.ndarray) -> bytes:
-    """An array of whole numbers as compressed bytes; see ``fold_arrays``."""
-    return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+    """An array of 64-bit numbers as compressed bytes; see ``fold_arrays``."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.uint64).tobytes(), "zstd", asbytes=True)
 
 
 def _unpack_array(body: bytes) -> np.ndarray:
-    size = 4 * int.from_bytes(body[:8], "little")
-    return np.frombuffer(pa.decompress(body[8:], size, "zstd", asbytes=True), dtype=np.uint32)
+    size = 8 * int.from_bytes(body[:8], "little")
+    return np.frombuffer(pa.decompress(body[8:], size, "zstd", asbytes=True), dtype=np.uint64)
 
 
 def fold_arrays(df: DataFrame, column: str, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
@@ -152,4 +152,4 @@ def fold_arrays(df: DataFrame, column: str, combine: Callable[[np.ndarray, np.nd
 
 def add_arrays(df: DataFrame, column: str) -> np.ndarray | None:
     """The sum of the arrays stored in ``column``; see ``fold_arrays``."""
-    return fold_arrays(df, column, lambda a, b: np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32))
+    return fold_arrays(df, column, np.add)

@@ -206,3 +206,16 @@ def test_toxicity_learns_a_word(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 200")
     rows = toxicity.score(docs.select("doc_id", "text"), toxicity.train(docs, labels)).where("doc_id between 200 and 399").collect()
     assert sum((r.score >= 0.7) == (r.doc_id % 4 == 0) for r in rows) >= 195
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    clashing = ["score", "_bytes", "_id", "_gone", "_kept", "_removed", "n_removed", "_copies", "_copy", "_row", "_source", "others", "a.b"]
+    texts = ["one two three four", "one two three four", "first line here\nmore words", None, ""]
+    docs = make(spark, texts, ["s"]).select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in clashing])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
+    scored = toxicity.score(toxicity.fold_columns(docs, "doc_id", "text"), toxicity.train(docs, labels))
+    assert scored.columns == ["doc_id", "text", "others", "score"] and scored.count() == 5
+    for kept in (boilerplate.without_boilerplate(docs), near_duplicates.keep_one_per_group(docs), mixing.repeat_documents(docs)):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows
+        assert all(r[c] == f"{c} {r.doc_id}" for r in rows for c in clashing)
