@@ -110,7 +110,7 @@ def apply_effects(videos: DataFrame, effects: DataFrame, *, ratings: bool = True
     if uses:
         used = F.coalesce(F.col("uses"), F.lit(0)) > 0
         out["used_count"] = F.when(used, F.col("used_count") + F.col("uses")).otherwise(F.col("used_count"))
-        out["last_used"] = F.when(used, F.col("last_use_ts")).otherwise(F.col("last_used"))
+        out["last_used"] = F.when(used, F.coalesce("last_use_ts", "last_used")).otherwise(F.col("last_used"))
     if rotations:
         out["is_transformed"] = F.when(F.coalesce(F.col("rotated"), F.lit(False)), F.lit(1)) \
             .otherwise(F.col("is_transformed"))

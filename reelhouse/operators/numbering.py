@@ -65,6 +65,25 @@ def exclusive_prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col:
     )
 
 
+def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                          partition_cols: Sequence[str] = (), block: int = PREFIX_BLOCK) -> DataFrame:
+    """Add ``out_col`` = the largest ``value_col`` over rows with a smaller
+    ``order_col`` (within the same ``partition_cols``), NULL where there is none.
+
+    ``order_col`` is integral and unique per partition.  As for the running sum,
+    each block of ``block`` consecutive values is one window partition, and the
+    blocks' own maxima are few.
+    """
+    parts = list(partition_cols)
+    d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    tops = d.groupBy(*parts, "_blk").agg(F.max(value_col).alias("_top"))
+    earlier = Window.partitionBy(*parts).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = tops.select(*parts, "_blk", F.max("_top").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*parts, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (d.withColumn("_inside", F.max(value_col).over(inside)).join(before, [*parts, "_blk"])
+            .withColumn(out_col, F.greatest("_inside", "_before")).drop("_blk", "_inside", "_before"))
+
+
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
                 bucket_cols: Sequence[Column | str], out_col: str) -> DataFrame:
     """Add ``out_col`` = ``row_number()`` within ``group_cols`` by ``order_cols``.

@@ -9,6 +9,7 @@ changes the order, never the members.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import order_key
 from reelhouse.operators.accounts import attach_accounts
-from reelhouse.operators.numbering import materialize, number_by_rounds, rank_within
+from reelhouse.operators.numbering import PREFIX_BLOCK, exclusive_running_max, materialize, number_by_rounds, rank_within
 
 # Statuses a playlist can draw from, each with the setting that switches it on.
 STATUS_SWITCHES = {
@@ -27,12 +28,6 @@ STATUS_SWITCHES = {
 }
 # Per-account cap when ``max_per_acc`` is NULL.
 UNCAPPED_PER_ACCOUNT = 999
-# Largest literal cap for which Spark applies a per-partition top-k before the
-# shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).  Larger caps
-# number each account's items with the bucketed ``rank_within`` instead.
-WINDOW_GROUP_LIMIT = 1000
-# Settings tables up to this many rows are broadcast to the item scan.
-BROADCAST_CONFIG_ROWS = 10_000
 # Width of the id ranges that split one account's items during numbering.
 ID_BUCKET = 1 << 16
 
@@ -138,17 +133,18 @@ def account_order(accounts: DataFrame, seed: int = 0) -> DataFrame:
         "account_id", "username", order_key(seed, "username").alias("order_key"))
 
 
-def rank_in_account(items: DataFrame, order_by: list, cap: int | None = None,
+def rank_in_account(items: DataFrame, cap: Column | int, keys: Sequence[str] = ("account_id",),
                     out_col: str = "round") -> DataFrame:
-    """Number each account's items 1, 2, ... by ``order_by``; keep the first
-    ``cap`` when given.  A literal cap up to ``WINDOW_GROUP_LIMIT`` is
-    applied per map partition before the shuffle; larger caps and no cap
-    split each account into id ranges."""
-    if cap is not None and cap <= WINDOW_GROUP_LIMIT:
-        window = Window.partitionBy("account_id").orderBy(*order_by)
-        return items.withColumn(out_col, F.row_number().over(window)).where(F.col(out_col) <= cap)
-    ranked = rank_within(items, ["account_id"], order_by, [F.floor(F.col("id") / ID_BUCKET)], out_col)
-    return ranked if cap is None else ranked.where(F.col(out_col) <= cap)
+    """Number each account's items 1, 2, ... by ``id`` and keep those up to ``cap``.
+
+    One account may own a large share of the catalog.  Items are first ranked
+    within id ranges, where all beyond ``cap`` drop out, and then over what is
+    left; no task receives a whole account, whatever the cap.
+    """
+    id_range = F.floor(F.col("id") / ID_BUCKET)
+    in_range = Window.partitionBy(*keys, id_range).orderBy("id")
+    left = items.withColumn(out_col, F.row_number().over(in_range)).where(F.col(out_col) <= cap).drop(out_col)
+    return rank_within(materialize(left), keys, ["id"], [id_range], out_col).where(F.col(out_col) <= cap)
 
 
 def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfig,
@@ -158,11 +154,10 @@ def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfi
     Returns ``video_id`` (``videos.id``), ``account_id``, ``username``,
     ``rel_path`` and a gapless ``sort_order`` from 1.  Options become
     literals, so Catalyst folds the unused ones away and pushes the rest into
-    the Parquet scan; a cap up to ``WINDOW_GROUP_LIMIT`` is applied per map
-    partition before the shuffle, which bounds what a hot account sends.
+    the Parquet scan.
     """
     items = eligible(videos, accounts, config).select("id", "rel_path", "account_id", "username")
-    ranked = rank_in_account(items, [F.col("id")], config.cap)
+    ranked = rank_in_account(items, config.cap)
     keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "sort_order", tiebreak=["account_id"])
     return numbered.select(
@@ -171,17 +166,12 @@ def build_playlist(videos: DataFrame, accounts: DataFrame, config: PlaylistConfi
 
 
 def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: DataFrame,
-                              seed: int = 0, max_cap: int | None = None,
-                              broadcast_configs: bool = False) -> DataFrame:
+                              seed: int = 0) -> DataFrame:
     """One playlist per ``playlist_config`` row, each under its own options.
 
-    Items are joined to the config rows under the predicate (a theta join;
-    ``broadcast_configs`` when the caller measured the settings table as
-    small), numbered per
+    Items are joined to the config rows under the predicate, numbered per
     ``(config_id, account)`` and interleaved per config.  ``sort_order``
-    restarts at 1 in each config.  ``max_cap``, when known, is the largest
-    cap of any row; it lets Spark limit each account's rows before the
-    shuffle.
+    restarts at 1 in each config.
     """
     cfg_df = configs.select(*[F.col(f.name).alias(f"cfg_{f.name}") for f in fields(PlaylistConfig)])
     cfg = config_columns(cfg_df)
@@ -189,14 +179,9 @@ def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: D
         "id", "account", "rel_path", "status", "mode1", "mode2", "duration", "width",
         "used_count", "is_transformed")
     items = _active_items(items, accounts)
-    side = F.broadcast(cfg_df) if broadcast_configs else cfg_df
-    joined = items.join(side, playlist_predicate(F.col("status"), cfg))
-    by_id = Window.partitionBy("cfg_id", "account_id").orderBy("id")
-    ranked = joined.withColumn("round", F.row_number().over(by_id))
-    if max_cap is not None and max_cap <= WINDOW_GROUP_LIMIT:
-        ranked = ranked.where(F.col("round") <= F.lit(max_cap))
+    joined = items.join(cfg_df, playlist_predicate(F.col("status"), cfg))
     cap = F.coalesce(F.col("cfg_max_per_acc"), F.lit(UNCAPPED_PER_ACCOUNT))
-    ranked = ranked.where(F.col("round") <= cap)
+    ranked = rank_in_account(joined, cap, ["cfg_id", "account_id"])
     keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "sort_order",
                                 tiebreak=["account_id"], partition_cols=["cfg_id"])
@@ -226,3 +211,21 @@ def build_review_queue(videos: DataFrame, accounts: DataFrame, seed: int = 0) ->
     keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))
     numbered = number_by_rounds(keyed, "round", "order_key", "queue_pos", tiebreak=["account_id"])
     return numbered.select(F.col("id").alias("video_id"), "queue_pos")
+
+
+def turn_taking(rows: DataFrame) -> DataFrame:
+    """How evenly accounts take turns in queues of ``queue, pos, account_id``.
+
+    Returns ``queue, account_id, items, first_pos, last_pos, max_gap,
+    out_of_turn``.  An item's turn is its rank among its account's items; it is
+    out of turn when an item of a later turn stands before it.  Neither a whole
+    queue nor a whole account meets in one task.
+    """
+    spans = ["queue", "account_id"]
+    turns = materialize(rank_within(materialize(rows), spans, ["pos"], [F.floor(F.col("pos") / PREFIX_BLOCK)], "turn"))
+    last = exclusive_running_max(turns, "pos", "pos", "before", spans)
+    ahead = exclusive_running_max(last, "pos", "turn", "highest", ["queue"])
+    return ahead.groupBy(*spans).agg(
+        F.count(F.lit(1)).alias("items"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"),
+        F.max(F.col("pos") - F.col("before")).alias("max_gap"),
+        F.count_if(F.col("highest") > F.col("turn")).alias("out_of_turn"))

@@ -102,31 +102,31 @@ def apply_decision_log(spark: SparkSession, location: str, out: str | None = Non
 
 
 # Reference SQL (DuckDB) of the decision-log queries.
-_DEDUP = "d AS (SELECT DISTINCT * FROM decisions)"
+DECISION_ROWS = "d AS (SELECT DISTINCT * FROM decisions)"
 _VIDEO_COLS = ("id, init_ytdlp, id_zeitpunkt_ytdlp, video_id, duration, width, height, view_count, "
                "upload_date, description, rel_path, account, added_at, {status}, {mode1}, {mode2}, "
                "{is_transformed}, {used_count}, {last_used}, is_valid, is_physical")
 
 
-def _video_select(**over) -> str:
+def select_videos(**over) -> str:
     base = {k: k for k in ("status", "mode1", "mode2", "is_transformed", "used_count", "last_used")}
     base.update(over)
     return _VIDEO_COLS.format(**base)
 
 
 APPLY_CLASSIFICATIONS_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 r AS (SELECT id, arg_max(action, seq) AS rating FROM d
       WHERE queue = 'presort' AND action IN ('sehr_gut', 'gut', 'e3', 'unbrauchbar') GROUP BY id)
-SELECT {_video_select(status="coalesce(r.rating, v.status) AS status").replace("id,", "v.id,", 1)}
+SELECT {select_videos(status="coalesce(r.rating, v.status) AS status").replace("id,", "v.id,", 1)}
 FROM videos v LEFT JOIN r ON r.id = v.id
 """
 
 APPLY_TOGGLES_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 t AS (SELECT id, count(*) FILTER (WHERE action = 'toggle_mode1') AS k1,
              count(*) FILTER (WHERE action = 'toggle_mode2') AS k2 FROM d GROUP BY id)
-SELECT {_video_select(
+SELECT {select_videos(
     mode1="CAST(CASE WHEN coalesce(t.k1, 0) = 0 THEN v.mode1 WHEN t.k1 % 2 = 1 THEN "
           "(CASE WHEN v.mode1 = 1 THEN 0 ELSE 1 END) ELSE (CASE WHEN v.mode1 = 1 THEN 1 ELSE 0 END) END "
           "AS TINYINT) AS mode1",
@@ -137,32 +137,32 @@ FROM videos v LEFT JOIN t ON t.id = v.id
 """
 
 RECORD_USAGE_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 u AS (SELECT id, count(*) AS n, arg_max(ts, seq) AS last_ts FROM d
       WHERE queue = 'playlist' AND action IN ('pick', 'pass') GROUP BY id)
-SELECT {_video_select(
+SELECT {select_videos(
     used_count="CASE WHEN u.n > 0 THEN v.used_count + u.n ELSE v.used_count END AS used_count",
     last_used="CASE WHEN u.n > 0 THEN u.last_ts ELSE v.last_used END AS last_used").replace("id,", "v.id,", 1)}
 FROM videos v LEFT JOIN u ON u.id = v.id
 """
 
 MARK_TRANSFORMED_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 r AS (SELECT DISTINCT id FROM d WHERE action IN ('rotate_left', 'rotate_right'))
-SELECT {_video_select(
+SELECT {select_videos(
     is_transformed="CASE WHEN r.id IS NOT NULL THEN 1 ELSE v.is_transformed END AS is_transformed"
 ).replace("id,", "v.id,", 1)}
 FROM videos v LEFT JOIN r ON r.id = v.id
 """
 
 CONFIRMED_BLOCKS_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 b AS (SELECT seq, session_id, id, row_number() OVER (PARTITION BY session_id ORDER BY seq) AS n
       FROM d WHERE action = 'block')
 SELECT b.seq, b.session_id, b.id, v.account FROM b LEFT JOIN videos v ON v.id = b.id WHERE b.n % 2 = 0
 """
 
-_CURSORS = f"""{_DEDUP},
+_CURSORS = f"""{DECISION_ROWS},
 b AS (SELECT seq, queue, id, row_number() OVER (PARTITION BY session_id ORDER BY seq) AS n
       FROM d WHERE action = 'block'),
 moves AS (
@@ -221,13 +221,13 @@ FROM cur c LEFT JOIN rows r ON r.queue = c.queue GROUP BY c.queue, c.cursor
 """
 
 PICKED_ITEMS_SQL = f"""
-WITH {_DEDUP}
+WITH {DECISION_ROWS}
 SELECT d.session_id, row_number() OVER (PARTITION BY d.session_id ORDER BY d.seq) AS pick_no, v.id, v.rel_path
 FROM d JOIN videos v ON v.id = d.id WHERE d.queue = 'playlist' AND d.action = 'pick'
 """
 
 EXPORT_PICKS_SQL = f"""
-WITH {_DEDUP}
+WITH {DECISION_ROWS}
 SELECT d.session_id, row_number() OVER (PARTITION BY d.session_id ORDER BY d.seq) AS line_no,
        v.rel_path AS line
 FROM d JOIN videos v ON v.id = d.id
@@ -235,7 +235,7 @@ WHERE d.queue = 'playlist' AND d.action = 'pick' AND v.rel_path IS NOT NULL
 """
 
 CASCADE_BLOCK_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 b AS (SELECT seq, id, row_number() OVER (PARTITION BY session_id ORDER BY seq) AS n
       FROM d WHERE action = 'block'),
 named AS (SELECT DISTINCT lower(rtrim(v.account)) AS k FROM b JOIN videos v ON v.id = b.id
@@ -249,7 +249,7 @@ SELECT * FROM rows WHERE video_id IS NULL OR video_id NOT IN (SELECT id FROM rem
 """
 
 APPLY_DECISION_LOG_SQL = f"""
-WITH {_DEDUP},
+WITH {DECISION_ROWS},
 e AS (SELECT id,
              arg_max(action, seq) FILTER (WHERE queue = 'presort'
                  AND action IN ('sehr_gut', 'gut', 'e3', 'unbrauchbar')) AS rating,
@@ -259,7 +259,7 @@ e AS (SELECT id,
              arg_max(ts, seq) FILTER (WHERE queue = 'playlist' AND action IN ('pick', 'pass')) AS last_ts,
              bool_or(action IN ('rotate_left', 'rotate_right')) AS rotated
       FROM d GROUP BY id)
-SELECT {_video_select(
+SELECT {select_videos(
     status="coalesce(e.rating, v.status) AS status",
     mode1="CAST(CASE WHEN coalesce(e.k1, 0) = 0 THEN v.mode1 WHEN e.k1 % 2 = 1 THEN "
           "(CASE WHEN v.mode1 = 1 THEN 0 ELSE 1 END) ELSE (CASE WHEN v.mode1 = 1 THEN 1 ELSE 0 END) END "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import queues
-from reelhouse.sources.tables import read_table, table_exists, write_table
+from reelhouse.sources.tables import read_cursors, read_table, table_exists, write_table
 from reelhouse.sources.exports import write_m3u
 
 PLAYLIST_SCHEMA = T.StructType([
@@ -43,18 +43,11 @@ def build_playlist(spark: SparkSession, location: str, seed: int = 0,
 
 
 def build_playlist_by_config(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
-    """One playlist per stored settings row.
-
-    The settings table is measured first (one small aggregate): its row
-    count decides whether it is broadcast, and its largest cap lets Spark
-    limit each account's rows before the shuffle.
-    """
+    """One playlist per stored settings row."""
     configs = read_table(spark, location, "playlist_config")
-    stats = configs.agg(F.count(F.lit(1)).alias("n"),
-                        F.max(F.coalesce("max_per_acc", F.lit(queues.UNCAPPED_PER_ACCOUNT))).alias("cap")).first()
     return queues.build_playlists_by_config(
         read_table(spark, location, "videos"), read_table(spark, location, "accounts"),
-        configs, seed, max_cap=stats["cap"], broadcast_configs=stats["n"] <= queues.BROADCAST_CONFIG_ROWS)
+        configs, seed)
 
 
 def build_review_queue(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
@@ -63,6 +56,16 @@ def build_review_queue(spark: SparkSession, location: str, seed: int = 0) -> Dat
         read_table(spark, location, "videos"), read_table(spark, location, "accounts"), seed)
 
 
+def playlist_table(playlist: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """A new playlist in the form of the stored ``playlist_queue``, created at ``as_of`` (now by default)."""
+    created = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return playlist.select(
+        F.col("sort_order").alias("id"), "video_id", "account_id", "rel_path", "sort_order",
+        F.lit(0).cast("tinyint").alias("is_processed"),
+        F.lit(created).cast("timestamp_ntz").alias("created_at"),
+    )
+
+
 def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0,
                      as_of: dt.datetime | None = None) -> DataFrame:
     """Job: write the new playlist queue (replacing the old one), reset the
@@ -71,14 +74,8 @@ def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0
     Writes ``<out>/playlist_queue.parquet``, ``<out>/cursors.parquet`` and
     ``<out>/playlist.m3u``.  Returns the written queue.
     """
-    created = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     playlist = build_playlist(spark, location, seed)
-    table = playlist.select(
-        F.col("sort_order").alias("id"), "video_id", "account_id", "rel_path", "sort_order",
-        F.lit(0).cast("tinyint").alias("is_processed"),
-        F.lit(created).cast("timestamp_ntz").alias("created_at"),
-    )
-    write_table(table, out, "playlist_queue")
+    write_table(playlist_table(playlist, as_of), out, "playlist_queue")
     written = read_table(spark, out, "playlist_queue")
     write_table(reset_cursors(spark, location, ["playlist"]), out, "cursors")
     write_m3u(written, "sort_order", f"{out}/playlist.m3u")
@@ -88,7 +85,7 @@ def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0
 def reset_cursors(spark: SparkSession, location: str, reset: list[str]) -> DataFrame:
     """Both queues' cursors with the ``reset`` queues at 1; the others keep
     their stored cursor (1 when the catalog has no cursors table)."""
-    stored = (read_table(spark, location, "cursors") if table_exists(spark, location, "cursors")
+    stored = (read_cursors(spark, location) if table_exists(spark, location, "cursors")
               else spark.createDataFrame([], "queue string, cursor bigint"))
     both = spark.createDataFrame([("presort",), ("playlist",)], "queue string")
     kept = both.join(stored.groupBy("queue").agg(F.max("cursor").alias("_c")), "queue", "left")

@@ -77,6 +77,8 @@ PRESORT_QUEUE = T.StructType([
     T.StructField("video_id", T.LongType()),
 ])
 
+APPLIED_DECISIONS = T.StructType([T.StructField("seq", T.LongType())])
+
 CURSORS = T.StructType([
     T.StructField("queue", T.StringType()),
     T.StructField("cursor", T.LongType()),
@@ -131,6 +133,7 @@ TABLES: dict[str, T.StructType] = {
     "feeds": FEEDS,
     "ratings": RATINGS,
     "decisions": DECISIONS,
+    "applied_decisions": APPLIED_DECISIONS,
     "media_files": MEDIA_FILES,
     "roster_lines": TEXT_LINES,
     "archive_lines": TEXT_LINES,

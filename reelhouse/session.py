@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ def build_session(app_name: str = "reelhouse", master: str | None = None,
     return builder.getOrCreate()
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name in the session's checkpoint folder, for jobs that are given no place to write to."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -39,6 +39,13 @@ def read_table(spark: SparkSession, location: str, name: str, kind: str | None =
     return raw.select(*cols)
 
 
+def read_cursors(spark: SparkSession, location: str) -> DataFrame:
+    """``queue, cursor`` as stored: where each queue is resumed, under either of the column's names."""
+    stored = spark.read.parquet(table_path(location, "cursors"))
+    at = "current_pos" if "current_pos" in stored.columns else "cursor"
+    return stored.select("queue", F.col(at).cast("long").alias("cursor"))
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast ``df`` to the schema of table ``name``."""
     schema = schemas.TABLES[name]

@@ -31,12 +31,13 @@ def test_review_queue_on_odd_rows(spark, odd):
 def test_rebuild_jobs_write_queue_cursor_and_export(spark, small, scratch):
     import os
 
-    from reelhouse.sources.tables import read_table
+    from reelhouse.sources.tables import read_cursors, read_table
 
     out = os.path.join(scratch, "pl")
     written = plans.rebuild_playlist(spark, small, out)
     cursors = {r.queue: r.cursor for r in read_table(spark, out, "cursors").collect()}
-    assert cursors == {"presort": 1, "playlist": 1}
+    # The playlist starts anew; the review queue keeps its stored cursor.
+    assert cursors == {r.queue: r.cursor for r in read_cursors(spark, small).collect()} | {"playlist": 1}
     lines = [r.value for r in spark.read.text(os.path.join(out, "playlist.m3u")).collect()]
     want = [r.rel_path for r in written.where("rel_path IS NOT NULL").orderBy("sort_order").collect()]
     assert lines == want
