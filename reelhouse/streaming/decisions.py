@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from reelhouse.operators import decisions as ops
 from reelhouse.session import checkpoint_dir
 from reelhouse.sources.tables import read_table
-from reelhouse.streaming.ingest import table_stream
+from reelhouse.streaming.ingest import publish, table_stream
 from reelhouse.streaming.state import VersionedState
 
 EFFECTS = T.StructType([
@@ -88,6 +88,17 @@ class DecisionStream:
     def accounts(self) -> DataFrame:
         return ops.block_accounts(read_table(self.spark, self.base, "accounts"), self.confirmed())
 
+    def publish(self) -> str:
+        """Write the catalog after the last batch (``videos``, ``accounts``, both
+        queues and ``cursors``) in a folder of its own, and return that folder."""
+        presort, playlist = self._queues()
+        gone = ops.cascaded_items(read_table(self.spark, self.base, "accounts"), self.accounts(),
+                                  read_table(self.spark, self.base, "videos"))
+        return publish(self.state, "effects", {
+            "videos": self.videos, "accounts": self.accounts, "cursors": self.cursors,
+            "presort_queue": lambda: ops.without_items(presort, gone),
+            "playlist_queue": lambda: ops.without_items(playlist, gone)})
+
     def queues(self) -> DataFrame:
         presort, playlist = self._queues()
         return ops.cascade_block(read_table(self.spark, self.base, "accounts"), self.accounts(),
@@ -103,19 +114,20 @@ class DecisionStream:
 def run_stream_decisions(spark: SparkSession, base: str, source: str, root: str | None = None,
                          max_files: int | None = None) -> DecisionStream:
     """Apply every decision file now in ``source`` to the catalog at ``base``,
-    resuming from ``root`` when it holds an earlier run."""
+    resuming from ``root`` when it holds an earlier run, and write the new catalog."""
     root = root or f"{checkpoint_dir(spark).rstrip('/')}/decisions-{uuid.uuid4().hex}"
     job = DecisionStream(spark, base, root)
     events = table_stream(spark, source, "decisions", max_files).dropDuplicates(["seq"])
     query = (events.writeStream.foreachBatch(job.process)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    job.publish()
     return job
 
 
 def stream_decisions(spark: SparkSession, location: str) -> DataFrame:
     """The catalog after streaming the whole decision log."""
-    return run_stream_decisions(spark, location, location).videos()
+    return read_table(spark, run_stream_decisions(spark, location, location).publish(), "videos")
 
 
 def _reference_sql():

@@ -10,6 +10,8 @@ applying the ratings and then the records to the base catalog in one batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from reelhouse.functions.names import name_key
 from reelhouse.operators import ingest, ratings
 from reelhouse.operators.numbering import global_rank
 from reelhouse.session import checkpoint_dir
-from reelhouse.sources.tables import read_table, table_path
+from reelhouse.sources.tables import read_table, table_exists, table_path, write_table
 from reelhouse.streaming.state import VersionedState
 
 RECORD = T.StructType([
@@ -56,6 +58,7 @@ NAME_STATE = T.StructType([
         T.StructField("file_path", T.StringType()), T.StructField("body", T.StringType())])),
     T.StructField("account_id", T.LongType()),
 ])
+REQUESTED = T.StructType([T.StructField("seq", T.LongType())])
 # A row of the combined input: a sidecar file version or a live rating.
 EVENT = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -100,37 +103,27 @@ def _merge_items(prev: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _give_ids(merged: DataFrame, base_videos: DataFrame, top_new_id) -> DataFrame:
-    """Give ids to ids first seen in this batch that the base catalog lacks,
-    above the base and every id the stream gave before (``top_new_id``)."""
-    known = base_videos.where(F.col("video_id").isNotNull()).select(F.col("video_id").alias("_kv"))
-    need = merged.where(F.col("new_id").isNull()).join(known, F.col("video_id") == F.col("_kv"), "left_anti")
-    have = merged.join(need.select(F.col("video_id").alias("_nv")), F.col("video_id") == F.col("_nv"), "left_anti")
-    top = base_videos.agg(F.max("id").alias("_a")).select(
-        F.greatest(F.coalesce("_a", F.lit(0)), F.lit(top_new_id or 0).cast("long")).alias("_base"))
-    ranked = global_rank(need, ["video_id"], _spread("video_id"), "_rank")
-    fresh = ranked.crossJoin(F.broadcast(top)).withColumn("new_id", F.col("_base") + F.col("_rank")) \
-        .drop("_rank", "_base")
-    return have.unionByName(fresh.select(*have.columns))
+# Ids that one batch may give; batch ``n`` starts after ``n`` times as many.
+BATCH_IDS = 1 << 32
 
 
-def _merge_names(prev: DataFrame, batch_records: DataFrame, base_accounts: DataFrame, top_id) -> DataFrame:
+def _give_ids(merged: DataFrame, key: str, column: str, top: int, batch_id: int) -> DataFrame:
+    """Give ids in ``column`` to the keys first seen in this batch, above ``top``
+    and every id given before.  Keys that the base tables know get one too and
+    never use it, so no batch has to read those tables."""
+    need = global_rank(merged.where(F.col(column).isNull()), [key], _spread(key), "_rank")
+    given = need.withColumn(column, F.lit(top + batch_id * BATCH_IDS) + F.col("_rank")).select(*merged.columns)
+    return merged.where(F.col(column).isNotNull()).unionByName(given)
+
+
+def _merge_names(prev: DataFrame, batch_records: DataFrame) -> DataFrame:
     order = F.struct("first.modified_at", "first.file_path", "first.body")
     batch = batch_records.select(
         name_key("account").alias("name_key"),
         F.struct("account", "modified_at", "file_path", "body").alias("first"),
         F.lit(None).cast("long").alias("account_id"))
-    merged = prev.unionByName(batch).groupBy("name_key").agg(
+    return prev.unionByName(batch).groupBy("name_key").agg(
         F.min_by("first", order).alias("first"), F.max("account_id").alias("account_id"))
-    known = base_accounts.select(name_key("username").alias("_k")).distinct()
-    merged = merged.join(known, F.col("name_key") == F.col("_k"), "left_anti")
-    need = merged.where(F.col("account_id").isNull())
-    have = merged.where(F.col("account_id").isNotNull())
-    top = base_accounts.agg(F.max("account_id").alias("_a")).select(
-        F.greatest(F.coalesce("_a", F.lit(0)), F.lit(top_id or 0).cast("long")).alias("_base"))
-    fresh = global_rank(need, ["name_key"], _spread("name_key"), "_rank").crossJoin(F.broadcast(top)) \
-        .withColumn("account_id", F.col("_base") + F.col("_rank")).select(*have.columns)
-    return have.unionByName(fresh)
 
 
 class CatalogStream:
@@ -142,11 +135,23 @@ class CatalogStream:
         self.state = VersionedState(spark, root)
         self.root = root
 
+    @cached_property
+    def _top_ids(self) -> tuple[int, int]:
+        """The largest item and account id of the base tables, which do not change under a stream."""
+        return tuple(read_table(self.spark, self.base, name).agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+                     for name, key in (("videos", "id"), ("accounts", "account_id")))
+
+    def _request_fetches(self, rates: DataFrame, batch_id: int) -> None:
+        """Write the batch's fetch requests: one per rating, though it may be delivered again in a later batch."""
+        wanted = ratings.rating_outcomes(rates).where("fetch").persist()
+        sent = self.state.current("requested", REQUESTED, ["seq"], before=batch_id, only=wanted)
+        self.state.write_log(wanted.join(sent, "seq", "left_anti"), "fetch_requests", batch_id)
+        self.state.write(wanted.select("seq"), "requested", REQUESTED, ["seq"], batch_id)
+        wanted.unpersist()
+
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of ``EVENT`` rows into the state."""
         spark = self.spark
-        base_videos = read_table(spark, self.base, "videos")
-        base_accounts = read_table(spark, self.base, "accounts")
         events = events.persist()
         side = events.where(F.col("kind") == "sidecar").select("file_path", "modified_at", "body")
         rates = events.where(F.col("kind") == "rating").select(
@@ -154,7 +159,7 @@ class CatalogStream:
 
         classified = ingest.classify_sidecars(side).persist()
         self.state.write_log(ingest.rejected_records(classified), "rejects", batch_id)
-        self.state.write_log(ratings.rating_outcomes(rates).where("fetch"), "fetch_requests", batch_id)
+        self._request_fetches(rates, batch_id)
 
         records = ingest.accepted_records(classified, keep_body=True)
         per_item = ingest.first_and_last(records, "video_id").select(
@@ -170,14 +175,13 @@ class CatalogStream:
         # Only the state rows of ids this batch touched are read and rewritten.
         prev = self.state.current("items", ITEM_STATE, ["video_id"], before=batch_id, only=touched)
         merged = _merge_items(prev, touched).persist()
-        top = self.state.column_max("items", ITEM_STATE, "new_id", before=batch_id)
-        self.state.write(_give_ids(merged, base_videos, top), "items", ITEM_STATE, ["video_id"], batch_id)
+        top_item, top_account = self._top_ids
+        self.state.write(_give_ids(merged, "video_id", "new_id", top_item, batch_id), "items", ITEM_STATE, ["video_id"], batch_id)
 
         batch_names = records.select(name_key("account").alias("name_key"))
         names_prev = self.state.current("names", NAME_STATE, ["name_key"], before=batch_id, only=batch_names)
-        top_account = self.state.column_max("names", NAME_STATE, "account_id", before=batch_id)
-        self.state.write(_merge_names(names_prev, records, base_accounts, top_account),
-                         "names", NAME_STATE, ["name_key"], batch_id)
+        names = _give_ids(_merge_names(names_prev, records), "name_key", "account_id", top_account, batch_id)
+        self.state.write(names, "names", NAME_STATE, ["name_key"], batch_id)
         for df in (merged, touched, classified, events):
             df.unpersist()
 
@@ -194,7 +198,8 @@ class CatalogStream:
     def accounts(self) -> DataFrame:
         """Base accounts plus every uploader registered by the stream."""
         base_accounts = read_table(self.spark, self.base, "accounts")
-        names = self.state.current("names", NAME_STATE, ["name_key"])
+        known = base_accounts.select(name_key("username").alias("name_key"))
+        names = self.state.current("names", NAME_STATE, ["name_key"]).join(known, "name_key", "left_anti")
         zero = F.lit(0)
         new = names.select(
             "account_id", F.col("first.account").alias("username"), F.lit(1).alias("is_valid"),
@@ -204,6 +209,22 @@ class CatalogStream:
         return base_accounts.unionByName(
             new.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ACCOUNTS.fields]))
 
+    def publish(self) -> str:
+        """Write the catalog after the last batch as ``videos`` and ``accounts``
+        tables in a folder of its own, and return that folder."""
+        return publish(self.state, "items", {"videos": self.catalog, "accounts": self.accounts})
+
+
+def publish(state: VersionedState, name: str, tables: dict[str, Callable[[], DataFrame]]) -> str:
+    """Write ``tables`` as they stand after the last batch of state ``name``,
+    unless an earlier run has; ``_complete`` marks a whole folder."""
+    out = f"{state.root}/catalog/after-batch={state.last_batch(name)}"
+    if not table_exists(state.spark, out, "_complete"):
+        for table, rows in tables.items():
+            write_table(rows(), out, table, mode="overwrite")
+        write_table(state.spark.range(1), out, "_complete", mode="overwrite")
+    return out
+
 
 def table_stream(spark: SparkSession, location: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` (a Parquet file or folder of files)."""
@@ -240,8 +261,9 @@ def run_stream_ingest(spark: SparkSession, base: str, source: str, root: str | N
                       with_ratings: bool = False, max_files: int | None = None) -> CatalogStream:
     """Process every file now in ``source`` (``sidecars`` and, with
     ``with_ratings``, ``ratings``) against the catalog at ``base``; resumes
-    from ``root`` when it holds an earlier run.  Returns the job, whose
-    ``catalog()`` and ``accounts()`` give the results."""
+    from ``root`` when it holds an earlier run.  Writes the new ``videos`` and
+    ``accounts`` tables at the end.  Returns the job, whose ``catalog()`` and
+    ``accounts()`` give the results and ``publish()`` the tables' folder."""
     root = root or f"{checkpoint_dir(spark).rstrip('/')}/stream-{uuid.uuid4().hex}"
     job = CatalogStream(spark, base, root)
     events = sidecar_events(table_stream(spark, source, "sidecars", max_files))
@@ -249,6 +271,7 @@ def run_stream_ingest(spark: SparkSession, base: str, source: str, root: str | N
         events = events.unionByName(rating_events(table_stream(spark, source, "ratings", max_files)))
     query = start(job, events, f"{root}/_checkpoint")
     query.awaitTermination()
+    job.publish()
     return job
 
 
@@ -258,13 +281,13 @@ CATALOG_COLUMNS = [f.name for f in schemas.VIDEOS.fields if f.name != "id"]
 def stream_ingest_sidecars(spark: SparkSession, location: str) -> DataFrame:
     """Catalog items (with an external id) after streaming every sidecar record."""
     job = run_stream_ingest(spark, location, location)
-    return job.catalog().where(F.col("video_id").isNotNull()).select(*CATALOG_COLUMNS)
+    return read_table(spark, job.publish(), "videos").where(F.col("video_id").isNotNull()).select(*CATALOG_COLUMNS)
 
 
 def stream_ratings(spark: SparkSession, location: str) -> DataFrame:
     """Catalog items (with an external id) after streaming ratings and sidecars together."""
     job = run_stream_ingest(spark, location, location, with_ratings=True)
-    return job.catalog().where(F.col("video_id").isNotNull()).select(*CATALOG_COLUMNS)
+    return read_table(spark, job.publish(), "videos").where(F.col("video_id").isNotNull()).select(*CATALOG_COLUMNS)
 
 
 def _reference_sql():
