@@ -2,58 +2,97 @@
 
 Both readers return the shape of the stored tables (``sidecars`` and
 ``media_files``), so every ingest and file check also runs on a live folder.
-Folders are named after uploaders and may start with ``_`` or ``.``; a glob
-over ``<root>/*/`` finds them, where recursive lookup would skip them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.paths import relative_to_library
+from reelhouse.operators.numbering import materialize
 
 # The scheme and host in front of a path, such as ``file:``, ``file://`` or ``hdfs://host:8020``.
 STORE = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _plain_path(path: Column) -> Column:
-    return F.regexp_replace(path, STORE, "")
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address (``file:``, ``hdfs:``, ``s3:``, ...), and the folder's path on it."""
+    address = re.sub("^file:/+", "file:///", folder.rstrip("/"))
+    return fs.FileSystem.from_uri(address) if re.match(STORE, address) else (fs.LocalFileSystem(), address)
 
 
-def read_sidecar_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per ``<root>/*/*.info.json`` file: ``file_path, modified_at, body``.
+LISTING = "path string, length long, modified_at timestamp_ntz"
 
-    Each file is read whole as one text value; parsing happens in the ingest
-    operators with an explicit schema.  ``file_path`` has no scheme or host.
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``: ``path`` (without scheme and host), ``length``, ``modified_at``.
+
+    Tasks list the uploaders' folders side by side.  Unlike Spark's own file
+    sources this keeps empty files and names that start with ``_`` or ``.``.
+    The listing is written once, so that all its readers see the same files.
     """
-    raw = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/*/*.info.json")
-    meta = F.col("_metadata")
-    # Spark gives the path as an address, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(meta["file_path"], F.lit("+"), F.lit("%2B")))
-    return raw.select(
-        _plain_path(path).alias("file_path"),
-        meta["file_modification_time"].cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+    def entries(folder: str, recursive: bool) -> list[fs.FileInfo]:
+        return _open(root)[0].get_file_info(fs.FileSelector(folder, recursive=recursive, allow_not_found=True))
+
+    def rows(infos: Iterable[fs.FileInfo]) -> pa.RecordBatch:
+        files = [(i.path, i.size, i.mtime and i.mtime.replace(tzinfo=None)) for i in infos if i.type == fs.FileType.File]
+        return pa.record_batch([pa.array([f[k] for f in files], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.timestamp("us")))],
+                               ["path", "length", "modified_at"])
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                yield rows(entries(folder, recursive=True))
+
+    top = entries(_open(root)[1], recursive=False)
+    folders = [(i.path,) for i in top if i.type == fs.FileType.Directory]
+    loose = [(i.path, i.size, i.mtime and i.mtime.replace(tzinfo=None)) for i in top if i.type == fs.FileType.File]
+    found = spark.createDataFrame(folders, "path string").repartition(spark.sparkContext.defaultParallelism * 4).mapInArrow(inside, LISTING)
+    return materialize(found.unionByName(spark.createDataFrame(loose, LISTING)))
+
+
+def _bodies(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = _open(root)[0]
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                part, texts = batch.slice(first, 1000), []
+                for path in part.column("path").to_pylist():
+                    try:
+                        with store.open_input_file(path) as file:
+                            texts.append(file.read().decode("utf-8", "replace"))
+                    except FileNotFoundError:
+                        texts.append(None)
+                yield pa.record_batch([part.column("path"), part.column("modified_at"), pa.array(texts, pa.string())],
+                                      ["file_path", "modified_at", "body"])
+    return run
+
+
+def read_sidecar_files(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
+    """One row per ``*.info.json`` file below ``root``: ``file_path, modified_at, body``.
+
+    ``files`` is a listing by ``list_files`` that was made before.  Each file is
+    read whole as one text value, undecodable bytes replaced; parsing happens in
+    the ingest operators.  Files removed since the listing are left out.
+    ``file_path`` has no scheme or host.
+    """
+    found = (files or list_files(spark, root)).where(F.col("path").endswith(".info.json"))
+    # One uploader may hold most files, so they are dealt anew.
+    dealt = found.select("path", "modified_at").repartition("path")
+    return dealt.mapInArrow(_bodies(root), "file_path string, modified_at timestamp_ntz, body string").where("body is not null")
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
+def scan_files(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Listing of the library folder: ``rel_path`` (relative to the root's
-    parent, ``VIDEOS/...``), ``length`` and ``modified_at``.
-
-    File contents are not read: only the listing columns are selected.
-    Zero-length files are not listed by Spark's binary file source, so the
-    file checks count them as missing.
-    """
-    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
-    return files.select(
-        relative_to_library(_plain_path(F.col("path")), re.sub(STORE, "", root)).alias("rel_path"),
-        F.col("length"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
+    parent, ``VIDEOS/...``), ``length`` and ``modified_at``, empty files included."""
+    return (files or list_files(spark, root)).select(
+        relative_to_library("path", _open(root)[1]).alias("rel_path"), "length", "modified_at")
 
 
 def read_feed_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
