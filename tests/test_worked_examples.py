@@ -47,6 +47,11 @@ def test_purge_preview(spark, catalog):
     assert rows == {("TOTAL", 2, 2), ("Unbrauchbar (alle)", 2, 1), ("Pending (geblockt)", 2, 1)}
 
 
+def test_purge_summary(spark, catalog):
+    rows = retention.purge_summary(spark, catalog).orderBy("ordinal").collect()
+    assert [(r.ordinal, r.anzahl) for r in rows] == [(1, 17), (2, 14), (3, 3), (4, 1), (5, 1), (6, 9)]
+
+
 def test_appended_rows_are_read(spark, catalog):
     before = read_table(spark, catalog, "videos")
     before.limit(1).write.mode("append").parquet(f"{catalog}/videos.parquet")
