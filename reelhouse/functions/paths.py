@@ -15,6 +15,11 @@ def media_path(account: Column | str, video_id: Column | str) -> Column:
     return F.concat(F.lit("VIDEOS/"), _c(account), F.lit("/"), _c(video_id), F.lit(".mp4"))
 
 
+def page_address(account: Column | str, video_id: Column | str) -> Column:
+    """The public page of an item; NULL without an account or id."""
+    return F.concat(F.lit("https://www.tiktok.com/@"), _c(account), F.lit("/video/"), _c(video_id))
+
+
 def sidecar_of_media(path: Column | str) -> Column:
     """The sidecar beside a media file: a final ``.mp4`` becomes ``.info.json``."""
     return F.regexp_replace(_c(path), r"\.mp4$", ".info.json")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import order_key
+from reelhouse.functions.paths import page_address
 
 BROWSE_COLUMNS = ("id", "video_id", "account", "status", "mode1", "mode2", "rel_path", "duration",
                   "width", "height")
@@ -52,7 +53,7 @@ def shuffle_sample(items: DataFrame, n: int = PAGE_SIZE, seed: int = 0) -> DataF
 
 def item_links(videos: DataFrame) -> DataFrame:
     """Per item: public page address and web-player playback address."""
-    page = F.concat(F.lit("https://www.tiktok.com/@"), F.col("account"), F.lit("/video/"), F.col("video_id"))
+    page = page_address("account", "video_id")
     rel = F.col("rel_path")
     playback = F.when(rel.startswith("VIDEOS/"), F.concat(F.lit("/videos/"), F.substring(rel, 8, 1 << 30))) \
         .otherwise(F.concat(F.lit("/"), rel))

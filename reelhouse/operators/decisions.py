@@ -40,11 +40,11 @@ def distinct_decisions(decisions: DataFrame) -> DataFrame:
     return decisions.dropDuplicates(["seq"])
 
 
-def _is_rating() -> Column:
+def is_review_rating() -> Column:
     return (F.col("queue") == "presort") & F.col("action").isin(*RATINGS)
 
 
-def _is_use() -> Column:
+def is_use() -> Column:
     return (F.col("queue") == "playlist") & F.col("action").isin(*USES)
 
 
@@ -60,8 +60,8 @@ def decision_effects(decisions: DataFrame) -> DataFrame:
     relevant = F.col("id").isNotNull() & F.col("action").isin(
         *RATINGS, "toggle_mode1", "toggle_mode2", *USES, *ROTATIONS)
     d = distinct_decisions(decisions.where(relevant))
-    rating = F.when(_is_rating(), F.col("action"))
-    use = _is_use()
+    rating = F.when(is_review_rating(), F.col("action"))
+    use = is_use()
     return d.groupBy("id").agg(
         F.max_by(rating, F.when(rating.isNotNull(), F.col("seq"))).alias("rating"),
         F.max(F.when(rating.isNotNull(), F.col("seq"))).alias("rating_seq"),

@@ -68,9 +68,13 @@ def _number(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast("double").try_cast(kind), F.lit(0).cast(kind))
 
 
+def _account(j: Column) -> Column:
+    return F.when(_nonempty(j["uploader"]), j["uploader"]).otherwise(j["uploader_id"])
+
+
 def _normalized_columns(keep_body: bool) -> list[Column]:
     j = F.col("j")
-    account = F.when(_nonempty(j["uploader"]), j["uploader"]).otherwise(j["uploader_id"])
+    account = _account(j)
     cols = [
         F.col("file_path"),
         F.col("modified_at"),
@@ -99,6 +103,19 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("file_path", "modified_at", "reason")
 
 
+def uploader_records(classified: DataFrame) -> DataFrame:
+    """The first accepted record of each pair of uploader name and id: struct
+    ``j`` with both, ``account`` and the record's place in the order.
+
+    Account registration and alias links need no more of the records, so they
+    can share this small table instead of parsing the bodies twice.
+    """
+    first = F.min(F.struct(*RECORD_ORDER)).alias("r")
+    pairs = classified.where(F.col("reason").isNull()).groupBy("j.uploader", "j.uploader_id").agg(first)
+    return pairs.select(F.struct("uploader", "uploader_id").alias("j"), "r.*") \
+        .withColumn("account", _account(F.col("j")))
+
+
 def normalize_sidecars(sidecars: DataFrame, keep_body: bool = False) -> DataFrame:
     """Accepted records as typed catalog fields, one row per accepted row.
 
