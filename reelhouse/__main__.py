@@ -10,26 +10,27 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reelhouse.plans import (browse, daily, decisions, feeds, ingest, quality, queues, ratings, reports,
-                             retention, roster)
+from reelhouse.plans import (activity, browse, catch_up, daily, decisions, downloads, feeds, ingest, media_folder,
+                             publishers, quality, queues, ratings, reports, retention, roster, sessions, write_back)
 from reelhouse.session import build_session
 from reelhouse.streaming import decisions as decision_stream
 from reelhouse.streaming import ingest as ingest_stream
 
-MODULES = (browse, daily, decisions, feeds, ingest, quality, queues, ratings, reports, retention, roster,
-           decision_stream, ingest_stream)
+MODULES = (activity, browse, catch_up, daily, decisions, downloads, feeds, ingest, media_folder, publishers, quality,
+           queues, ratings, reports, retention, roster, sessions, write_back, decision_stream, ingest_stream)
 
 
 def available() -> dict:
-    """Public functions of the plan modules whose first two parameters are
-    ``spark`` and ``location``."""
+    """Public functions of the plan modules that need no more than ``spark``
+    and ``location``."""
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "location"]:
+            params = inspect.signature(fn).parameters
+            optional = all(p.default is not p.empty for p in list(params.values())[2:])
+            if list(params)[:2] == ["spark", "location"] and optional:
                 out[name] = fn
     return out
 

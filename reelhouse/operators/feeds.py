@@ -166,6 +166,20 @@ def fetch_manifest(feeds: DataFrame, accounts: DataFrame, videos: DataFrame, arc
                        sidecar_of_media(media).alias("sidecar_path"))
 
 
+def download_outcomes(manifest: DataFrame, arrived: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per planned download: ``username, video_id, entry_pos, outcome``.
+
+    ``missing`` when none of the ``arrived`` records is of the item, else
+    ``refreshed`` when ``videos`` (the catalog before the run) had it, else ``new``.
+    """
+    came = arrived.select(F.col("video_id").alias("_came")).distinct()
+    known = _known_ids(videos).distinct()
+    return (manifest.join(came, F.col("video_id") == F.col("_came"), "left")
+            .join(known, F.col("video_id") == F.col("_known"), "left")
+            .select("username", "video_id", "entry_pos", F.when(F.col("_came").isNull(), "missing")
+                    .when(F.col("_known").isNotNull(), "refreshed").otherwise("new").alias("outcome")))
+
+
 # A sketch keeps up to 2**14 hashes: counts are exact below that, and the
 # relative standard error is under 1 percent above.
 SKETCH_BITS = 14

@@ -1,10 +1,11 @@
-"""Syncing a live media folder into the catalog."""
+"""Keeping the catalog in line with the media folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import ingest, reports
+from reelhouse.operators import ingest, relink, reports
+from reelhouse.operators.numbering import materialize
 from reelhouse.session import output_folder
 from reelhouse.sources.exports import write_json
 from reelhouse.sources.files import list_files, read_sidecar_files, scan_files
@@ -34,3 +35,29 @@ def sync_media_folder(spark: SparkSession, location: str, folder: str, out: str
     videos = read_table(spark, out, "videos")
     write_json(reports.file_totals(videos, read_table(spark, out, "media_files")), f"{out}/file_totals")
     return videos
+
+
+def relink_moved_files(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Job: point items at the place where their media file lies now.
+
+    Writes ``videos``, the ``playlist_queue`` with the same new paths, and
+    ``relinked`` (id, old and new path) to ``out`` (a new folder by default);
+    returns the new videos.  Items without any file stay as they are.
+    """
+    out = out or output_folder(spark, "relink")
+    videos = read_table(spark, location, "videos")
+    moved = materialize(relink.moved_items(videos, read_table(spark, location, "media_files")))
+    write_json(moved, f"{out}/relinked")
+    write_table(relink.with_new_paths(videos, moved, "id"), out, "videos")
+    write_table(relink.with_new_paths(read_table(spark, location, "playlist_queue"), moved, "video_id"), out, "playlist_queue")
+    return read_table(spark, out, "videos")
+
+
+# Reference SQL (DuckDB) for the relinked videos.
+RELINK_MOVED_FILES_SQL = """
+WITH f AS (SELECT string_split(rel_path, '/')[-1] AS name, min(rel_path) AS place FROM media_files GROUP BY 1)
+SELECT v.* REPLACE (CASE WHEN is_physical = 1 AND video_id <> '' AND f.place IS NOT NULL
+                          AND NOT EXISTS (SELECT 1 FROM media_files m WHERE m.rel_path = v.rel_path)
+                         THEN f.place ELSE v.rel_path END AS rel_path)
+FROM videos v LEFT JOIN f ON f.name = v.video_id || '.mp4'
+"""

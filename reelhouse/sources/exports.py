@@ -31,8 +31,8 @@ def write_m3u_per_group(lines: DataFrame, group_col: str, order_col: str, path:
 
 
 def write_lines_per_group(lines: DataFrame, group_col: str, path: str, line_col: str = "line") -> None:
-    """Write one text list per ``group_col`` value, in parallel."""
-    (lines.select(group_col, F.col(line_col).alias("value"))
+    """Write one text file per ``group_col`` value, in parallel."""
+    (lines.select(group_col, F.col(line_col).alias("value")).repartition(group_col)
      .write.mode("errorifexists").partitionBy(group_col).text(path))
 
 
