@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +43,13 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
         spans += [(m.start(), 0, m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
+    # Of the spans that start before a value ends, the one that reaches furthest tells whether any overlaps it.
+    spans.sort()
+    starts, reach = [s[0] for s in spans], list(accumulate((s[2] for s in spans), max))
     for m in BARE.finditer(text):
-        value = m[0]
+        value, before = m[0], bisect_left(starts, m.end())
         mixed = re.search("[0-9]", value) and re.search("[a-z]", value) and re.search("[A-Z]", value)
-        if mixed and not any(s < m.end() and m.start() < e for s, k, e, _ in spans if k < 3):
+        if mixed and not (before and reach[before - 1] > m.start()):
             spans.append((m.start(), 3, m.end(), value))
     return sorted(spans)
 
