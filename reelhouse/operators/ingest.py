@@ -129,6 +129,17 @@ def normalize_sidecars(sidecars: DataFrame, keep_body: bool = False) -> DataFram
         .select(*_normalized_columns(keep_body))
 
 
+def sort_records(sidecars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted records (typed fields and ``body``) and rejected ones
+    (``file_path, modified_at, reason``) of ``sidecars``.
+
+    For jobs that use both or read the records more than once: bodies are
+    read and parsed once, and the typed outcome is stored.
+    """
+    typed = materialize(classify_sidecars(sidecars).select("reason", *_normalized_columns(keep_body=True)))
+    return typed.where(F.col("reason").isNull()).drop("reason"), rejected_records(typed)
+
+
 def first_and_last(records: DataFrame, key: str) -> DataFrame:
     """Per ``key``: struct ``first`` and ``last`` record by ``RECORD_ORDER``.
 
@@ -152,9 +163,10 @@ def upsert_videos(videos: DataFrame, records: DataFrame, backfill: bool = True)
     ``backfill``, a row whose ``rel_path`` is NULL (a stub made by a live
     rating) also takes path, duration, size and date from the first record.
     New ids: one row each, numbered after ``max(videos.id)`` in the order of
-    their first records, as pending, physical items.
+    their first records, as pending, physical items.  ``records`` are read
+    once: their first and last one per item are stored before the merge.
     """
-    return merge_items(videos, first_and_last(records, "video_id"), backfill)
+    return merge_items(videos, materialize(first_and_last(records, "video_id")), backfill)
 
 
 def merge_items(videos: DataFrame, per_item: DataFrame, backfill: bool = True) -> DataFrame:

@@ -107,7 +107,7 @@ def health_report(accounts: DataFrame, videos: DataFrame, presort_queue: DataFra
     ``audit_tables``.  Warnings never turn into failures; only schema
     problems fail.
     """
-    active = accounts.agg(F.count_if(F.col("is_valid") == 1).alias("v"))
+    active = accounts.agg(F.count_if(F.col("is_valid") == 1).alias("active"))
     # One pass over the catalog: totals per matching name, then the account
     # state of each name for the pending items of active accounts.
     names = per_name(videos, F.count(F.lit(1)).alias("_n"),
@@ -115,28 +115,25 @@ def health_report(accounts: DataFrame, videos: DataFrame, presort_queue: DataFra
                      F.count_if((F.col("status") == "pending") & (F.col("is_physical") == 1)).alias("_p"))
     directory = account_directory(accounts).select("name_key", "is_valid")
     vids = names.join(directory, "name_key", "left").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("v"), F.coalesce(F.sum("_g"), F.lit(0)).alias("_good"),
-        F.coalesce(F.sum(F.when(F.col("is_valid") == 1, F.col("_p"))), F.lit(0)).alias("_pv"))
-    review = presort_queue.agg(F.count(F.lit(1)).alias("v"))
-    plist = playlist_queue.agg(F.count(F.lit(1)).alias("v"))
-    schema = audit.agg(F.count_if(~F.col("ok")).alias("v"))
-
-    def check(name, df, warn):
-        return df.select(F.lit(name).alias("check_name"),
-                         F.when(warn, "warn").otherwise("ok").alias("severity"),
-                         F.col("v").cast("long").alias("value"))
-
-    rows = [
-        check("active_accounts", active, F.col("v") == 0),
-        check("total_videos", vids, F.col("v") == 0),
-        check("missing_files", missing_total.select(F.col("missing_total").alias("v")), F.col("v") > 0),
-        check("review_queue", review.crossJoin(vids.select("_pv")), (F.col("v") == 0) & (F.col("_pv") > 0)),
-        check("playlist_queue", plist.crossJoin(vids.select("_good")), (F.col("v") == 0) & (F.col("_good") > 0)),
-        schema.select(F.lit("schema").alias("check_name"),
-                      F.when(F.col("v") > 0, "fail").otherwise("ok").alias("severity"),
-                      F.col("v").cast("long").alias("value")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total"), F.coalesce(F.sum("_g"), F.lit(0)).alias("good"),
+        F.coalesce(F.sum(F.when(F.col("is_valid") == 1, F.col("_p"))), F.lit(0)).alias("waiting"))
+    review = presort_queue.agg(F.count(F.lit(1)).alias("review"))
+    plist = playlist_queue.agg(F.count(F.lit(1)).alias("playlist"))
+    schema = audit.agg(F.count_if(~F.col("ok")).alias("broken"))
+
+    # Each input is one row, so they join to one row that every check reads.
+    totals = vids
+    for one in (active, missing_total.select("missing_total"), review, plist, schema):
+        totals = totals.crossJoin(one)
+
+    def check(name, value, bad, severity="warn"):
+        return F.struct(F.lit(name).alias("check_name"), F.when(bad, severity).otherwise("ok").alias("severity"),
+                        F.col(value).cast("long").alias("value"))
+
+    return totals.select(F.inline(F.array(
+        check("active_accounts", "active", F.col("active") == 0),
+        check("total_videos", "total", F.col("total") == 0),
+        check("missing_files", "missing_total", F.col("missing_total") > 0),
+        check("review_queue", "review", (F.col("review") == 0) & (F.col("waiting") > 0)),
+        check("playlist_queue", "playlist", (F.col("playlist") == 0) & (F.col("good") > 0)),
+        check("schema", "broken", F.col("broken") > 0, "fail"))))

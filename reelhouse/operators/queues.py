@@ -26,6 +26,8 @@ STATUS_SWITCHES = {
     "e3": "use_e3_status",
     "pending": "use_pending",
 }
+# Item columns that playlist options ask for.
+PROFILE = ("status", "mode1", "mode2", "duration", "width", "used_count", "is_transformed")
 # Per-account cap when ``max_per_acc`` is NULL.
 UNCAPPED_PER_ACCOUNT = 999
 # Width of the id ranges that split one account's items during numbering.
@@ -169,17 +171,21 @@ def build_playlists_by_config(videos: DataFrame, accounts: DataFrame, configs: D
                               seed: int = 0) -> DataFrame:
     """One playlist per ``playlist_config`` row, each under its own options.
 
-    Items are joined to the config rows under the predicate, numbered per
-    ``(config_id, account)`` and interleaved per config.  ``sort_order``
-    restarts at 1 in each config.
+    Settings are tested against item profiles (the distinct combinations of
+    the columns that options ask for), which hardly grow with the catalog;
+    each item then meets only the settings it qualifies for.  Items are
+    numbered per ``(config_id, account)`` and interleaved per config;
+    ``sort_order`` restarts at 1 in each config.
     """
     cfg_df = configs.select(*[F.col(f.name).alias(f"cfg_{f.name}") for f in fields(PlaylistConfig)])
     cfg = config_columns(cfg_df)
-    items = videos.where(F.col("is_physical") == 1).select(
-        "id", "account", "rel_path", "status", "mode1", "mode2", "duration", "width",
-        "used_count", "is_transformed")
-    items = _active_items(items, accounts)
-    joined = items.join(cfg_df, playlist_predicate(F.col("status"), cfg))
+    physical = videos.where((F.col("is_physical") == 1) & F.col("status").isin(*STATUS_SWITCHES))
+    items = _active_items(physical.select("id", "account", *PROFILE), accounts)
+    profiles = physical.select(*PROFILE).distinct().join(
+        cfg_df, playlist_predicate(F.col("status"), cfg))
+    settings = profiles.select(F.struct(*PROFILE).alias("profile"), "cfg_id", "cfg_max_per_acc")
+    joined = items.select("id", "account_id", "username", F.struct(*PROFILE).alias("item")) \
+        .join(settings, F.col("item").eqNullSafe(F.col("profile"))).drop("item", "profile")
     cap = F.coalesce(F.col("cfg_max_per_acc"), F.lit(UNCAPPED_PER_ACCOUNT))
     ranked = rank_in_account(joined, cap, ["cfg_id", "account_id"])
     keyed = materialize(ranked.withColumn("order_key", order_key(seed, "username")))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import decisions, ingest, quality, queues, ratings, reports
 from reelhouse.plans.queues import load_playlist_config
-from reelhouse.session import checkpoint_dir
+from reelhouse.session import output_folder
 from reelhouse.sources.exports import write_json, write_m3u
 from reelhouse.sources.tables import read_table, write_table
 
@@ -25,17 +23,16 @@ def daily_curation_run(spark: SparkSession, location: str, out: str | None = Non
     ``playlist_config``, ``cursors``, ``playlist.m3u``, ``rejects`` and
     ``health``; returns the health report of the new catalog.
     """
-    out = out or f"{checkpoint_dir(spark).rstrip('/')}/daily-{uuid.uuid4().hex}"
+    out = out or output_folder(spark, "daily")
     stage = f"{out}/_stages"
     videos = read_table(spark, location, "videos")
     accounts = read_table(spark, location, "accounts")
-    sidecars = read_table(spark, location, "sidecars")
 
     # 1. Live ratings first (they may create stubs), then the sidecar records.
     rated = ratings.apply_ratings(videos, read_table(spark, location, "ratings"))
     write_table(rated, stage, "rated")
-    records = ingest.normalize_sidecars(sidecars, keep_body=True)
-    write_json(ingest.sidecar_rejects(sidecars), f"{out}/rejects")
+    records, rejects = ingest.sort_records(read_table(spark, location, "sidecars"))
+    write_json(rejects, f"{out}/rejects")
     write_table(ingest.upsert_videos(read_table(spark, stage, "rated", "videos"), records),
                 stage, "synced")
     write_table(ingest.register_accounts(accounts, records), stage, "registered")

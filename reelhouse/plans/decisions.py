@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import decisions as ops
 from reelhouse.operators import queue_state
+from reelhouse.operators.numbering import materialize
+from reelhouse.session import output_folder
 from reelhouse.sources.exports import write_m3u_per_group
 from reelhouse.sources.tables import read_table, write_table
 
@@ -56,10 +58,11 @@ def picked_items(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_picks(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """M3U lines per playlist session; with ``out``, one file per session."""
-    lines = ops.export_lines(ops.picked_items(*_read(spark, location, "decisions", "videos")))
-    if out is not None:
-        write_m3u_per_group(lines, "session_id", "line_no", out)
+    """Job: write one M3U file per playlist session, under
+    ``<out>/picks/session_id=<id>`` (a new folder by default), and return the lines."""
+    out = out or output_folder(spark, "picks")
+    lines = materialize(ops.export_lines(ops.picked_items(*_read(spark, location, "decisions", "videos"))))
+    write_m3u_per_group(lines, "session_id", "line_no", f"{out}/picks")
     return lines
 
 
@@ -81,19 +84,18 @@ def apply_decision_log(spark: SparkSession, location: str, out: str | None = Non
     """Job: apply a whole decision log to the catalog.
 
     Returns the new catalog (ratings, toggles, uses and rotations applied).
-    With ``out``, also writes ``videos``, ``accounts`` (confirmed blocks set
-    to 0), both queues after the cascade, and ``cursors``.  Replayed ``seq``
-    values are ignored, so applying a log that holds copies changes nothing.
+    Writes ``videos``, ``accounts`` (confirmed blocks set to 0), both queues
+    after the cascade, and ``cursors`` to ``out`` (a new folder by default).
+    Copies of a decision within the log count once; ``apply_new_decisions``
+    also leaves out those that earlier runs applied.
     """
+    out = out or output_folder(spark, "decisions")
     videos, accounts, decisions, presort, playlist = _read(
         spark, location, "videos", "accounts", "decisions", "presort_queue", "playlist_queue")
-    new_videos = ops.apply_decisions(videos, decisions)
-    if out is None:
-        return new_videos
     blocks = ops.confirmed_blocks(decisions, videos)
     new_accounts = ops.block_accounts(accounts, blocks)
     removed = ops.cascaded_items(accounts, new_accounts, videos)
-    write_table(new_videos, out, "videos")
+    write_table(ops.apply_decisions(videos, decisions), out, "videos")
     write_table(new_accounts, out, "accounts")
     write_table(ops.without_items(presort, removed), out, "presort_queue")
     write_table(ops.without_items(playlist, removed), out, "playlist_queue")

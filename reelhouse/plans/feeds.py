@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.functions.names import name_key
 from reelhouse.operators import feeds as ops
 from reelhouse.plans.sqlparts import ACCOUNT_DIRECTORY
+from reelhouse.session import output_folder
 from reelhouse.sources.exports import write_lines_per_group
 from reelhouse.sources.tables import read_table
 
@@ -42,15 +43,18 @@ def fetch_plan(spark: SparkSession, location: str) -> DataFrame:
 
 
 def skip_list(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Skip-list lines; with ``out``, one text file per account under
-    ``out/own/account=<name>`` (its name in lower case, without trailing spaces) and the shared archive once under
-    ``out/shared`` (every account's list is its own lines plus the shared
-    ones; the shared lines are not copied per account)."""
+    """Job: write the skip lists and return their lines.
+
+    ``out`` (a new folder by default) gets one text file per account under
+    ``own/account=<name>`` (its name in lower case, without trailing spaces)
+    and the shared archive once under ``shared``: every account's list is its
+    own lines plus the shared ones, which are not copied per account.
+    """
+    out = out or output_folder(spark, "skip-lists")
     lines = ops.skip_list(read_table(spark, location, "videos"), read_table(spark, location, "archive_lines"))
-    if out is not None:
-        own = lines.where("account IS NOT NULL").withColumn("account", name_key("account"))
-        write_lines_per_group(own, "account", f"{out}/own")
-        lines.where("account IS NULL").select("line").coalesce(1).write.text(f"{out}/shared")
+    own = lines.where("account IS NOT NULL").withColumn("account", name_key("account"))
+    write_lines_per_group(own, "account", f"{out}/own")
+    lines.where("account IS NULL").select("line").coalesce(1).write.text(f"{out}/shared")
     return lines
 
 

@@ -27,9 +27,8 @@ def sync_media_folder(spark: SparkSession, location: str, folder: str, out: str
     files = list_files(spark, folder)
     write_table(scan_files(spark, folder, files), out, "media_files")
     write_table(read_sidecar_files(spark, folder, files), out, "sidecars")
-    sidecars = read_table(spark, out, "sidecars")
-    write_json(ingest.sidecar_rejects(sidecars), f"{out}/rejects")
-    records = ingest.normalize_sidecars(sidecars, keep_body=True)
+    records, rejects = ingest.sort_records(read_table(spark, out, "sidecars"))
+    write_json(rejects, f"{out}/rejects")
     write_table(ingest.upsert_videos(read_table(spark, location, "videos"), records), out, "videos")
     write_table(ingest.register_accounts(read_table(spark, location, "accounts"), records), out, "accounts")
     videos = read_table(spark, out, "videos")

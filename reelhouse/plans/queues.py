@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import queues
+from reelhouse.session import output_folder
 from reelhouse.sources.tables import read_cursors, read_table, table_exists, write_table
 from reelhouse.sources.exports import write_m3u
 
@@ -66,20 +67,23 @@ def playlist_table(playlist: DataFrame, as_of: dt.datetime | None = None) -> Dat
     )
 
 
-def rebuild_playlist(spark: SparkSession, location: str, out: str, seed: int = 0,
+def rebuild_playlist(spark: SparkSession, location: str, out: str | None = None, seed: int = 0,
                      as_of: dt.datetime | None = None) -> DataFrame:
     """Job: write the new playlist queue (replacing the old one), reset the
     playlist cursor to 1 and export the queue as an M3U file.
 
     Writes ``<out>/playlist_queue.parquet``, ``<out>/cursors.parquet`` and
-    ``<out>/playlist.m3u``.  Returns the written queue.
+    ``<out>/playlist.m3u`` (``out`` is a new folder by default).  Returns the
+    written queue with the accounts' names.
     """
+    out = out or output_folder(spark, "playlist")
     playlist = build_playlist(spark, location, seed)
     write_table(playlist_table(playlist, as_of), out, "playlist_queue")
     written = read_table(spark, out, "playlist_queue")
     write_table(reset_cursors(spark, location, ["playlist"]), out, "cursors")
     write_m3u(written, "sort_order", f"{out}/playlist.m3u")
-    return written
+    names = read_table(spark, location, "accounts").select("account_id", "username")
+    return written.join(names, "account_id").select("video_id", "account_id", "username", "rel_path", "sort_order")
 
 
 def reset_cursors(spark: SparkSession, location: str, reset: list[str]) -> DataFrame:
@@ -93,13 +97,14 @@ def reset_cursors(spark: SparkSession, location: str, reset: list[str]) -> DataF
                        .otherwise(F.coalesce("_c", F.lit(1))).cast("long").alias("cursor"))
 
 
-def rebuild_review_queue(spark: SparkSession, location: str, out: str, seed: int = 0) -> DataFrame:
+def rebuild_review_queue(spark: SparkSession, location: str, out: str | None = None, seed: int = 0) -> DataFrame:
     """Job: write the new review queue (replacing the old one) and reset the
-    review cursor to 1."""
+    review cursor to 1.  ``out`` is a new folder by default."""
+    out = out or output_folder(spark, "review")
     queue = build_review_queue(spark, location, seed).select("queue_pos", "video_id")
     write_table(queue, out, "presort_queue")
     write_table(reset_cursors(spark, location, ["presort"]), out, "cursors")
-    return read_table(spark, out, "presort_queue")
+    return read_table(spark, out, "presort_queue").select("video_id", "queue_pos")
 
 
 # Reference SQL of the review queue, seed 0.

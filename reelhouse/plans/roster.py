@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.names import name_key
 from reelhouse.operators import decisions, roster
+from reelhouse.operators.numbering import materialize
+from reelhouse.session import output_folder
 from reelhouse.sources.exports import write_json
 from reelhouse.sources.tables import read_table, write_table
 
@@ -14,37 +16,42 @@ def roster_names(spark: SparkSession, location: str) -> DataFrame:
     return roster.roster_names(read_table(spark, location, "roster_lines"))
 
 
-def _changes(spark: SparkSession, location: str, valid: int) -> DataFrame:
-    return roster.validity_changes(read_table(spark, location, "accounts"),
-                                   roster_names(spark, location), valid)
+def _set_validity(spark: SparkSession, location: str, valid: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Allow or block the listed names and write what changes to ``out``.
+    Returns the outcome per name and the accounts after the run."""
+    accounts = read_table(spark, location, "accounts")
+    changes = materialize(roster.validity_changes(accounts, roster_names(spark, location), valid))
+    outcomes = changes.select("name_key", "outcome", "account_id")
+    after = materialize(roster.apply_validity(accounts, changes, valid))
+    write_json(outcomes, f"{out}/outcomes")
+    write_table(after.drop("is_new"), out, "accounts")
+    if valid == 0:
+        removed = decisions.cascaded_items(accounts, read_table(spark, out, "accounts"),
+                                           read_table(spark, location, "videos"))
+        for queue in ("presort_queue", "playlist_queue"):
+            write_table(decisions.without_items(read_table(spark, location, queue), removed), out, queue)
+    return outcomes, after
+
 
+def set_account_validity(spark: SparkSession, location: str, valid: int = 1, out: str | None = None) -> DataFrame:
+    """Job: allow (or block, with ``valid`` 0) every account named in the list.
 
-def set_account_validity(spark: SparkSession, location: str, valid: int = 1) -> DataFrame:
-    return _changes(spark, location, valid).select("name_key", "outcome", "account_id")
+    Returns the outcome per name; writes the same files as ``sync_roster``.
+    Blocking takes the items of accounts that were active out of both queues.
+    """
+    return _set_validity(spark, location, valid, out or output_folder(spark, "validity"))[0]
 
 
 def sync_roster(spark: SparkSession, location: str, valid: int = 1, out: str | None = None) -> DataFrame:
     """Job: allow (or block) every account named in the list.
 
     Returns the accounts after the run keyed by ``name_key`` with ``is_new``.
-    With ``out``, writes the per-name outcomes (JSON), the new ``accounts``
-    table and, when blocking, both queues without the items of accounts that
-    went from active to blocked.
+    Writes the per-name ``outcomes`` (JSON), the new ``accounts`` table and,
+    when blocking, both queues without the items of accounts that went from
+    active to blocked, to ``out`` (a new folder by default).
     """
-    accounts = read_table(spark, location, "accounts")
-    changes = _changes(spark, location, valid)
-    after = roster.apply_validity(accounts, changes, valid)
-    result = after.select(name_key("username").alias("name_key"), "account_id", "username", "is_valid", "is_new")
-    if out is None:
-        return result
-    write_json(changes.select("name_key", "outcome", "account_id"), f"{out}/outcomes")
-    write_table(after.drop("is_new"), out, "accounts")
-    if valid == 0:
-        removed = decisions.cascaded_items(accounts, read_table(spark, out, "accounts"),
-                                           read_table(spark, location, "videos"))
-        for queue in ("presort_queue", "playlist_queue"):
-            write_table(decisions.without_items(read_table(spark, location, queue), removed), out, queue)
-    return result
+    after = _set_validity(spark, location, valid, out or output_folder(spark, "roster"))[1]
+    return after.select(name_key("username").alias("name_key"), "account_id", "username", "is_valid", "is_new")
 
 
 # Reference SQL (DuckDB) of the account-list queries.

@@ -37,14 +37,14 @@ def write_back_changes(spark: SparkSession, location: str, out: str | None = Non
     pressed = ops.apply_effects(videos, catch_up.new_effects(log, fresh), ratings=False)
     # The merge reads its input several times, so the rated catalog is written first.
     write_table(ratings.settle_ratings(pressed, read_table(spark, location, "ratings"), log), f"{out}/_stages", "rated")
-    records = ingest.normalize_sidecars(sidecars, keep_body=True)
+    records, rejects = ingest.sort_records(sidecars)
     after = ingest.upsert_videos(read_table(spark, f"{out}/_stages", "rated", "videos"), records)
     changes = write_table(changed_rows(videos, after, "id"), out, "changes")
 
     blocks = catch_up.only(ops.confirmed_blocks(log, videos), fresh)
-    known = ops.block_accounts(ingest.register_accounts(accounts, ingest.uploader_records(ingest.classify_sidecars(sidecars))), blocks)
+    known = ops.block_accounts(ingest.register_accounts(accounts, records), blocks)
     write_table(changed_rows(accounts, known, "account_id"), out, "account_changes")
-    write_json(ingest.sidecar_rejects(sidecars), f"{out}/rejects")
+    write_json(rejects, f"{out}/rejects")
     write_table(ledger.unionByName(fresh), out, "applied_decisions")
     return spark.read.parquet(changes).select("id", "video_id", "op", "changed")
 

@@ -10,11 +10,12 @@ def write_m3u(items: DataFrame, order_col: str, path: str, path_col: str = "rel_
     """Write one M3U playlist: one path per line, no header, in ``order_col``
     order; NULL paths are skipped.
 
-    A playlist is one file, so its lines go through one task; its size is
-    bounded by the queue it exports.
+    Lines are range-partitioned and sorted in parallel.  Adaptive execution
+    keeps a list of ordinary size in one part file; the parts of a larger one,
+    joined in name order (``hadoop fs -getmerge``), are the playlist.
     """
     (items.where(F.col(path_col).isNotNull())
-     .repartition(1)
+     .repartitionByRange(order_col)
      .sortWithinPartitions(order_col)
      .select(F.col(path_col).alias("value"))
      .write.mode("errorifexists").text(path))
