@@ -63,21 +63,27 @@ def _list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("toxic")[a:b], pa.array(lists, pa.list_(pa.int64()))], ["toxic", "cells"])
 
 
-def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: float = 0.05, decay: float = 0.003,
+def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: float = 0.05, decay: float = 0.05,
                 seed: int = 5) -> np.ndarray:
     """Fit intercept, weights and ``FACTORS`` factors per term, in the rows of one
-    array, to a table of 0 and 1, by gradient steps with Adam's step sizes."""
+    array, to a table of 0 and 1, by gradient steps with Adam's step sizes.
+
+    The rarer class weighs more, by the root of how much rarer it is, and the
+    pull towards zero falls with the root of the number of texts from ``decay``.
+    Both were chosen by likelihood across folds of labelled texts."""
     held = np.random.default_rng(seed).normal(scale=0.01, size=(FACTORS + 2, known.shape[1]))
     held[:2] = 0
     mean, square = np.zeros_like(held), np.zeros_like(held)
+    share = np.where(toxic == 1, np.sqrt((toxic == 0).sum()), np.sqrt((toxic == 1).sum()))
+    share /= share.sum()
     for step in range(1, steps + 1):
         # Products in the table's own precision need no wider copy of it.
         weights, factors = held[1].astype(known.dtype), held[2:].T.astype(known.dtype)
         sums = known @ factors
         margin = held[0, 0] + known @ weights + (sums**2 - known @ factors**2).sum(axis=1) / 2
-        miss = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) / len(toxic)
+        miss = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) * share
         miss = miss.astype(known.dtype)
-        pull = decay * held
+        pull = decay / np.sqrt(len(toxic)) * held
         pull[0] = 0
         pull[0, 0] = miss.sum()
         pull[1] += miss @ known
