@@ -70,7 +70,7 @@ def fit_machine(known: np.ndarray, toxic: np.ndarray, steps: int = 200, rate: fl
 
     The rarer class weighs more, by the root of how much rarer it is, and the
     pull towards zero falls with the root of the number of texts from ``decay``.
-    Both were chosen by likelihood across folds of labelled texts."""
+    Small sets of texts need the stronger pull."""
     held = np.random.default_rng(seed).normal(scale=0.01, size=(FACTORS + 2, known.shape[1]))
     held[:2] = 0
     mean, square = np.zeros_like(held), np.zeros_like(held)
