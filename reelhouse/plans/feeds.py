@@ -54,7 +54,7 @@ def skip_list(spark: SparkSession, location: str, out: str | None = None) -> Dat
     lines = ops.skip_list(read_table(spark, location, "videos"), read_table(spark, location, "archive_lines"))
     own = lines.where("account IS NOT NULL").withColumn("account", name_key("account"))
     write_lines_per_group(own, "account", f"{out}/own")
-    lines.where("account IS NULL").select("line").coalesce(1).write.text(f"{out}/shared")
+    lines.where("account IS NULL").select("line").hint("rebalance").write.text(f"{out}/shared")
     return lines
 
 

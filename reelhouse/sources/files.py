@@ -21,7 +21,7 @@ from reelhouse.operators.numbering import materialize
 STORE = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's address (``file:``, ``hdfs:``, ``s3:``, ...), and the folder's path on it."""
     address = re.sub("^file:/+", "file:///", folder.rstrip("/"))
     return fs.FileSystem.from_uri(address) if re.match(STORE, address) else (fs.LocalFileSystem(), address)
@@ -38,7 +38,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     The listing is written once, so that all its readers see the same files.
     """
     def entries(folder: str, recursive: bool) -> list[fs.FileInfo]:
-        return _open(root)[0].get_file_info(fs.FileSelector(folder, recursive=recursive, allow_not_found=True))
+        return open_store(root)[0].get_file_info(fs.FileSelector(folder, recursive=recursive, allow_not_found=True))
 
     def rows(infos: Iterable[fs.FileInfo]) -> pa.RecordBatch:
         files = [(i.path, i.size, i.mtime and i.mtime.replace(tzinfo=None)) for i in infos if i.type == fs.FileType.File]
@@ -50,7 +50,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             for folder in batch.column(0).to_pylist():
                 yield rows(entries(folder, recursive=True))
 
-    top = entries(_open(root)[1], recursive=False)
+    top = entries(open_store(root)[1], recursive=False)
     folders = [(i.path,) for i in top if i.type == fs.FileType.Directory]
     loose = [(i.path, i.size, i.mtime and i.mtime.replace(tzinfo=None)) for i in top if i.type == fs.FileType.File]
     found = spark.createDataFrame(folders, "path string").repartition(spark.sparkContext.defaultParallelism * 4).mapInArrow(inside, LISTING)
@@ -59,7 +59,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _bodies(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _open(root)[0]
+        store = open_store(root)[0]
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part, texts = batch.slice(first, 1000), []
@@ -92,7 +92,7 @@ def scan_files(spark: SparkSession, root: str, files: DataFrame | None = None) -
     """Listing of the library folder: ``rel_path`` (relative to the root's
     parent, ``VIDEOS/...``), ``length`` and ``modified_at``, empty files included."""
     return (files or list_files(spark, root)).select(
-        relative_to_library("path", _open(root)[1]).alias("rel_path"), "length", "modified_at")
+        relative_to_library("path", open_store(root)[1]).alias("rel_path"), "length", "modified_at")
 
 
 def read_feed_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import queues as ops
 from reelhouse.plans import decisions, feeds, ingest, queues, retention, roster
 from reelhouse.session import checkpoint_dir
-from reelhouse.sources.exports import write_m3u
+from reelhouse.sources.exports import write_lines_per_group, write_m3u
 from reelhouse.sources.tables import read_table
 
 JOBS = {
@@ -72,3 +72,20 @@ def test_a_long_playlist_is_written_in_ordered_parts(spark, scratch):
     parts = sorted(p for p in os.listdir(f"{scratch}/long.m3u") if p.startswith("part-"))
     lines = [line for p in parts for line in open(f"{scratch}/long.m3u/{p}").read().splitlines()]
     assert len(parts) > 1 and lines == [f"VIDEOS/a/{i}" for i in range(40_000)]
+
+
+def test_short_lists_are_written_by_many_tasks_and_read_back(spark, scratch):
+    # Made-up names with every kind of character that a folder name can't hold as it is.
+    names = ["a=b/c", "50%25", "caf\N{LATIN SMALL LETTER E WITH ACUTE} #1", "tab\there", "{x}[y]^", "C:\\d?*'\"", "plain.", None]
+    rows = [(name, f"line {i}" if i % 7 else "") for name in names for i in range(20)]
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("short-lists", "short lists")
+    write_lines_per_group(spark.createDataFrame(rows, "account string, line string"), "account", f"{scratch}/own")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("short-lists") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) > spark.sparkContext.defaultParallelism
+    back = spark.read.text(f"{scratch}/own").select("account", "value").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+    assert len([f for _, _, files in os.walk(f"{scratch}/own") for f in files if f.endswith(".txt")]) == len(names)
+    with pytest.raises(FileExistsError):
+        write_lines_per_group(spark.createDataFrame(rows, "account string, line string"), "account", f"{scratch}/own")
