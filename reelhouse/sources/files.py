@@ -27,6 +27,7 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(address) if re.match(STORE, address) else (fs.LocalFileSystem(), address)
 
 
+BATCH_FILES = 10_000
 LISTING = "path string, length long, modified_at timestamp_ntz"
 
 
@@ -41,14 +42,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         return open_store(root)[0].get_file_info(fs.FileSelector(folder, recursive=recursive, allow_not_found=True))
 
     def rows(infos: Iterable[fs.FileInfo]) -> pa.RecordBatch:
-        files = [(i.path, i.size, i.mtime and i.mtime.replace(tzinfo=None)) for i in infos if i.type == fs.FileType.File]
+        files = [(i.path, i.size, i.mtime_ns and i.mtime_ns // 1000) for i in infos if i.type == fs.FileType.File]
         return pa.record_batch([pa.array([f[k] for f in files], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.timestamp("us")))],
                                ["path", "length", "modified_at"])
 
     def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[fs.FileInfo] = []
         for batch in batches:
             for folder in batch.column(0).to_pylist():
-                yield rows(entries(folder, recursive=True))
+                held += entries(folder, recursive=True)
+                if len(held) >= BATCH_FILES:
+                    yield rows(held)
+                    held = []
+        yield rows(held)
 
     top = entries(open_store(root)[1], recursive=False)
     folders = [(i.path,) for i in top if i.type == fs.FileType.Directory]
@@ -83,8 +89,8 @@ def read_sidecar_files(spark: SparkSession, root: str, files: DataFrame | None =
     ``file_path`` has no scheme or host.
     """
     found = (files or list_files(spark, root)).where(F.col("path").endswith(".info.json"))
-    # One uploader may hold most files, so they are dealt anew.
-    dealt = found.select("path", "modified_at").repartition("path")
+    # One uploader may hold most files, so they are dealt anew; paths are short, so tasks are not merged by size.
+    dealt = found.select("path", "modified_at").repartition(4 * spark.sparkContext.defaultParallelism, "path")
     return dealt.mapInArrow(_bodies(root), "file_path string, modified_at timestamp_ntz, body string").where("body is not null")
 
 

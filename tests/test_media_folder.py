@@ -3,7 +3,9 @@
 import json
 import os
 
-from reelhouse.operators import reports
+from pyspark.sql import functions as F
+
+from reelhouse.operators import ingest, reports
 from reelhouse.plans.media_folder import sync_media_folder
 from reelhouse.sources.tables import read_table, write_catalog
 
@@ -30,3 +32,9 @@ def test_every_file_is_seen(spark, scratch):
     assert spark.read.json(f"{out}/rejects").count() == 1 and read_table(spark, out, "accounts").count() == 5
     after = reports.mark_missing_files(read_table(spark, out, "videos"), read_table(spark, out, "media_files"))
     assert {r.video_id for r in after.collect() if r.is_physical == 0} == {"lost"}
+
+
+def test_records_that_arrive_in_one_minute_are_numbered_in_many_parts(spark):
+    arrived = spark.range(120).select("id", F.expr("timestamp_ntz'2024-05-01 10:00:00' + make_dt_interval(0, 0, 0, id / 2.0)").alias("ts"))
+    buckets = [r.b for r in arrived.select("id", ingest._arrival_bucket(F.col("ts")).alias("b")).orderBy("id").collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) == 60
