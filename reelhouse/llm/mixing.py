@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import fold_columns, stage, unfold_columns, with_row_keys
+from reelhouse.llm.storage import fold_columns, join_by_row, stage, unfold_columns, with_row_keys
 from reelhouse.llm.words import WORD
 from reelhouse.sources.tables import table_path
 
@@ -145,4 +145,4 @@ def repeat_documents(docs: DataFrame, **options: object) -> DataFrame:
     # Rows without an id would all meet in one group, so the text tells them apart.
     told = rows.withColumn("doc_id", F.xxhash64("doc_id", "text"))
     copies = mix_sources(told, keep=["_row"], **options).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return unfold_columns(rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))), docs.columns)
+    return unfold_columns(join_by_row(rows, copies, "_copies").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))), docs.columns)

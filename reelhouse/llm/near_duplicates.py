@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import smallest_reachable
-from reelhouse.llm.storage import fold_columns, stage, unfold_columns, with_row_keys
+from reelhouse.llm.storage import fold_columns, join_by_row, stage, unfold_columns, with_row_keys
 from reelhouse.llm.words import STEP, add_arrays, find_words, fold_arrays, mix, pack_array, runs, slices, utf8
 from reelhouse.sources.tables import table_path
 
@@ -473,5 +473,5 @@ def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
     kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(first).select("first._row"))
-    return unfold_columns(rows.join(kept, "_row", "left_semi"), docs.columns)
+            .groupBy("component_id").agg(first).select("first._row", F.lit(True).alias("_kept")))
+    return unfold_columns(join_by_row(rows, kept, "_kept"), docs.columns)
